@@ -27,5 +27,5 @@ def digits(text: Column) -> Column:
 
 
 def shape(text: Column) -> Column:
-    """The layout of a phone number or postcode: every ASCII digit becomes 9 and every letter A."""
-    return F.regexp_replace(F.translate(text, "012345678", "999999999"), r"\p{L}", "A")
+    """The layout of a phone number or postcode: every digit becomes 9 and every cased letter A."""
+    return F.mask(text, F.lit("A"), F.lit("A"), F.lit("9"))

@@ -8,38 +8,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.addresses import UNKNOWN_PIECE, country_of
-from rollcall.functions.text import digits, shape
+from rollcall.functions.text import shape
 from rollcall.schemas import text_record
-
-# Features are hashed and the commonest labels are learned, more than there are countries. That bounds the model,
-# which every task needs whole, at 4 x 4096 x 256 counts, or 32 MB.
-BUCKETS_PER_FAMILY = 4_096
+from rollcall.workspace import materialize
+
+# The weight of each feature. Those that partly repeat another get less than 1.
+FEATURE_WEIGHTS = {
+    "phone_shape": 1.0,
+    "phone_length": 0.3,
+    "post_code_shape": 1.0,
+    "first_name_ending": 0.5,
+    "last_name_ending": 0.5,
+    "special_letter": 0.5,
+}
+
+# Values are hashed and the commonest labels are learned, more of them than there are countries. That bounds the model,
+# which every task needs whole, at 6 x 4096 x 256 counts, or 50 MB.
+BUCKETS_PER_FEATURE = 4_096
 MAX_COUNTRIES = 256
 
-# The weight of each family of features. The many letter pairs of one name are far from independent, so each gets little.
-FAMILY_WEIGHTS = {"phone_shape": 1.0, "phone_length": 0.3, "post_code_shape": 1.0, "name_letters": 0.15}
-
-# Each country's counts are blended with this many features drawn from all countries together.
-_SMOOTHING = 3.0
-_EVERYONE = -1
+# Every count is raised by this much, so that a value which a country hasn't shown yet doesn't rule it out.
+_SMOOTHING = 0.02
 
 
 def train_country_model(users: DataFrame) -> DataFrame:
-    """`n_users` for each `country` and hashed `feature`. Feature -1 is one that everybody has."""
-    labelled = _with_features(users).where(F.col("known_country").isNotNull())
-    countries = labelled.groupBy("known_country").count().orderBy(F.desc("count"), "known_country").limit(MAX_COUNTRIES)
-    features = F.explode(F.concat(F.array(F.lit(_EVERYONE)), *FAMILY_WEIGHTS))
-    return (
-        labelled.select("known_country", features.alias("feature"))
-        .groupBy("known_country", "feature")
+    """`n_users` for each `country`, `feature` and `bucket` of the feature's values."""
+    counts = materialize(
+        _with_features(users)
+        .select(F.col("known_country").alias("country"), F.posexplode("buckets").alias("feature", "bucket"))
+        .groupBy("country", "feature", "bucket")
         .agg(F.count("*").alias("n_users"))
-        .join(countries, "known_country", "left_semi")
-        .withColumnRenamed("known_country", "country")
+        .where(F.col("country").isNotNull())
     )
+    commonest = counts.groupBy("country").agg(F.sum("n_users").alias("size")).orderBy(F.desc("size"), "country")
+    return counts.join(commonest.limit(MAX_COUNTRIES), "country", "left_semi")
 
 
 def predict_countries(users: DataFrame, model: DataFrame, *, trained_on_users: bool) -> DataFrame:
@@ -47,30 +54,28 @@ def predict_countries(users: DataFrame, model: DataFrame, *, trained_on_users: b
 
     If the model was trained on these very users, each one's own counts are left out of their prediction.
     """
-    table = model.toPandas()
-    countries = sorted(table["country"].unique())
+    table = model.toArrow()
+    countries = sorted(table["country"].unique().to_pylist())
     if not countries:
         return users.select("id", _known_country(), F.lit(None).cast("string").alias("predicted_country"))
-    counts = np.zeros((len(FAMILY_WEIGHTS) * BUCKETS_PER_FAMILY + 1, len(countries)))
-    counts[table["feature"], table["country"].map(countries.index)] = table["n_users"]
+    counts = np.zeros((len(FEATURE_WEIGHTS), BUCKETS_PER_FEATURE, len(countries)))
+    cells = (table["feature"], table["bucket"], pc.index_in(table["country"], pa.array(countries)))
+    counts[tuple(column.to_numpy() for column in cells)] = table["n_users"].to_numpy()
     shared_counts = users.sparkSession.sparkContext.broadcast(counts)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_users, labels = shared_counts.value, pa.array(countries)
-        family_totals = n_users[:_EVERYONE].reshape(len(FAMILY_WEIGHTS), BUCKETS_PER_FAMILY, -1).sum(axis=1)
+        sizes = n_users[0].sum(axis=0)
         for batch in batches:
-            known = batch["known_country"].to_numpy(zero_copy_only=False)
-            own = (known[:, None] == np.array(countries, dtype=object)) * float(trained_on_users)
-            other_users = n_users[_EVERYONE] - own
-            scores = np.log(other_users, out=np.full_like(own, -np.inf), where=other_users > 0)
-            for (family, weight), totals in zip(FAMILY_WEIGHTS.items(), family_totals):
-                sizes = batch[family].value_lengths().to_numpy()
-                owner = np.repeat(np.arange(len(batch)), sizes)
-                seen = n_users[batch[family].flatten().to_numpy()] - own[owner]
-                out_of = (totals - own * sizes[:, None])[owner]
-                overall = (seen.sum(axis=1, keepdims=True) + 1) / (out_of.sum(axis=1, keepdims=True) + 1)
-                np.add.at(scores, owner, weight * np.log((seen + _SMOOTHING * overall) / (out_of + _SMOOTHING)))
-            best = pa.array(scores.argmax(axis=1), mask=~other_users.any(axis=1))
+            own_label = pc.index_in(batch["known_country"], labels).fill_null(-1).to_numpy()
+            own = (own_label[:, None] == np.arange(len(labels))) & trained_on_users
+            others = sizes - own
+            log_size = np.log(others + _SMOOTHING)
+            scores = np.where(others > 0, log_size, -np.inf)
+            buckets = batch["buckets"].flatten().to_numpy().reshape(-1, len(FEATURE_WEIGHTS))
+            for feature, weight in enumerate(FEATURE_WEIGHTS.values()):
+                scores += weight * (np.log(n_users[feature, buckets[:, feature]] - own + _SMOOTHING) - log_size)
+            best = pa.array(scores.argmax(axis=1), mask=~others.any(axis=1))
             yield batch.select(["id", "known_country"]).append_column("predicted_country", labels.take(best))
 
     return _with_features(users).mapInArrow(predict, text_record(["id", "known_country", "predicted_country"]))
@@ -82,21 +87,14 @@ def _known_country() -> Column:
 
 
 def _with_features(users: DataFrame) -> DataFrame:
-    """`id`, `known_country`, and for each family the array of the user's distinct feature numbers."""
-    name = F.col("name")
-    families = {
-        "phone_shape": F.array(shape(F.col("phone"))),
-        "phone_length": F.array(F.length(digits(F.col("phone")))),
-        "post_code_shape": F.array(shape(F.col("post_code"))),
-        "name_letters": F.regexp_extract_all(name, F.lit("(?s)(?=(..))."), 1),
+    """`id`, `known_country`, and the array of the user's bucket for each feature."""
+    values = {
+        "phone_shape": shape(F.col("phone")),
+        "phone_length": F.length("phone"),
+        "post_code_shape": shape(F.col("post_code")),
+        "first_name_ending": F.right("first_name", F.lit(2)),
+        "last_name_ending": F.right("last_name", F.lit(2)),
+        "special_letter": F.regexp_extract(F.concat_ws(" ", "first_name", "last_name"), r"\P{ASCII}", 0),
     }
-
-    def numbered(values: Column, first: int) -> Column:
-        numbers = F.transform(values, lambda value: first + F.pmod(F.hash(value), F.lit(BUCKETS_PER_FAMILY)))
-        return F.array_distinct(numbers)
-
-    return users.withColumn("name", F.lower(F.concat_ws(" ", "first_name", "last_name", F.lit("")))).select(
-        "id",
-        _known_country(),
-        *(numbered(families[family], i * BUCKETS_PER_FAMILY).alias(family) for i, family in enumerate(FAMILY_WEIGHTS)),
-    )
+    buckets = (F.pmod(F.hash(values[name]), F.lit(BUCKETS_PER_FEATURE)) for name in FEATURE_WEIGHTS)
+    return users.select("id", _known_country(), F.array(*buckets).alias("buckets"))

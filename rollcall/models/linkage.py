@@ -7,11 +7,12 @@ is measured on random pairs, and the other two classes are fitted by expectation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import comparable, digits
-from rollcall.operators.groups import lookup, with_key_values
+from rollcall.operators.groups import lookup, with_shared_key
 from rollcall.schemas import DOUBLE, TEXT, record
 from rollcall.workspace import materialize
 
@@ -50,7 +51,7 @@ def duplicate_scores(users: DataFrame) -> DataFrame:
     patterns["probability"] = fit_probabilities(patterns, chance_patterns, n_users * (n_users - 1) / 2)
 
     schema = record(**dict.fromkeys(COMPARED_FIELDS, TEXT), probability=DOUBLE)
-    scores = users.sparkSession.createDataFrame(patterns[schema.names], schema)
+    scores = users.sparkSession.createDataFrame(pa.Table.from_pandas(patterns[schema.names]), schema)
     return similar.join(F.broadcast(scores), list(COMPARED_FIELDS)).select("id_a", "id_b", *schema.names)
 
 
@@ -86,17 +87,11 @@ def _likelihoods(indicators: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 def _similar_pairs(cleaned: DataFrame, records: DataFrame) -> DataFrame:
     keys = (F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(i), *names)) for i, names in enumerate(BLOCKS))
-    members = with_key_values(
-        cleaned.select("id", F.explode(F.array(*keys)).alias("block")).where(F.col("block").isNotNull()),
-        ["block"],
-        F.min("id").alias("first_id"),
-        F.count("*").alias("n_users"),
-        spread_by=["id"],
-        refine=lambda blocks: blocks.where(F.col("n_users") > 1),
-        how="inner",
-    )
+    blocked = cleaned.select("id", F.explode(F.array(*keys)).alias("block")).where(F.col("block").isNotNull())
+    members = with_shared_key(blocked, ["block"], F.min("id").alias("first_id"), spread_by=["id"])
     pairs = materialize(members.where(F.col("id") != F.col("first_id")).select("first_id", "id").distinct())
-    return lookup(pairs, records.toDF("first_id", "a"), ["first_id"], spread_by=["id"]).join(records.toDF("id", "b"), "id")
+    with_first = lookup(pairs, records.toDF("first_id", "a"), ["first_id"], spread_by=["id"])
+    return with_first.join(records.toDF("id", "b"), "id")
 
 
 def _random_pairs(records: DataFrame, n_users: int) -> DataFrame:

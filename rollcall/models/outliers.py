@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.addresses import UNKNOWN_PIECE, country_of, is_complete
 from rollcall.functions.dates import utc_year
 from rollcall.functions.text import is_blank, shape
-from rollcall.operators.groups import join_small, with_key_values
+from rollcall.operators.groups import lookup, with_key_values
 from rollcall.operators.ordered import number_rows
 from rollcall.operators.users import registration_time
 from rollcall.schemas import DETAIL_FIELDS
@@ -24,28 +24,33 @@ def unusual_profiles(users: DataFrame) -> DataFrame:
 
     A trait adds log2 of how many times rarer the user's value is than the commonest, so a wholly ordinary user has 0.
     """
-    country = country_of(F.col("address"))
-    entries = (
-        F.struct(
-            F.lit(name).alias("trait"),
-            F.xxhash64(F.lit(name), *([country] if name in NATIONAL_TRAITS else [])).alias("peers"),
-            F.xxhash64(value).alias("value"),
+    traits = _traits(users)
+    hashed = materialize(
+        users.select(
+            "id",
+            F.xxhash64(country_of(F.col("address"))).alias("country"),
+            *(F.xxhash64(value).alias(name) for name, value in traits.items()),
         )
-        for name, value in _traits(users).items()
     )
-    traits = materialize(users.select("id", F.array(*entries).alias("traits"))).select("id", F.inline("traits"))
+    trait = F.col("trait")
+    is_national = trait.isin([list(traits).index(name) for name in NATIONAL_TRAITS])
+    entries = hashed.select("id", "country", F.posexplode(F.array(*traits)).alias("trait", "value")).withColumn(
+        "peers", F.xxhash64(trait, F.when(is_national, F.col("country")))
+    )
 
-    histogram = traits.groupBy("peers", "value").count()
+    histogram = materialize(entries.groupBy("value", "peers").count())
     rarities = with_key_values(histogram, ["peers"], F.max("count").alias("top_count"), spread_by=["value"])
     # Whole thousandths add up exactly, so the ranking doesn't depend on the order of addition.
     millibits = (1000 * F.log2(F.col("top_count") / F.col("count"))).cast("long")
-    rarities = materialize(rarities.select("peers", "value", millibits.alias("millibits")))
+    rarities = materialize(rarities.select("value", "peers", millibits.alias("millibits")))
 
-    oddest_trait = F.max_by("trait", F.when(F.col("millibits") > 0, F.struct("millibits", "trait")))
+    # A rarity and its trait are packed into one number, whose maximum Spark can take without sorting.
+    oddest = (F.max(F.col("millibits") * len(traits) + trait) % len(traits)).cast("int")
     scores = (
-        join_small(traits, rarities, ["peers", "value"], spread_by=["id"])
+        lookup(entries, rarities, ["value", "peers"], spread_by=["id"])
         .groupBy("id")
-        .agg((F.sum("millibits") / 1000).alias("score"), oddest_trait.alias("oddest_trait"))
+        .agg((F.sum("millibits") / 1000).alias("score"), F.get(F.lit(list(traits)), oddest).alias("oddest_trait"))
+        .withColumn("oddest_trait", F.when(F.col("score") > 0, F.col("oddest_trait")))
     )
     return number_rows(scores, "place", [F.desc("score"), "id"])
 

@@ -1,7 +1,7 @@
 """Per-key operators that stay balanced when one key holds a large share of all rows.
 
-A window or a plain join would send all rows of such a key to one task. These aggregate before they shuffle, and
-join on the key together with a salt.
+A window or a plain shuffle join would send all rows of such a hot key to one task. These operators aggregate before
+they shuffle, and salt hot keys when they join. Name the most selective key first: Spark sorts fastest on that one.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,10 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
+from rollcall.operators.sizing import is_broadcastable
+from rollcall.workspace import materialize
+
+# Hot keys are found in a sample of this share of the rows. A key with fewer rows than the minimum is never hot.
+HOT_KEY_SAMPLE = 0.01
+MIN_HOT_KEY_ROWS = 5_000
 
 _SALT = "_salt"
-_SALTS_PER_PARTITION = 4
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,53 +29,71 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.max_by)
 
 
-def with_key_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    *aggregates: Column,
-    spread_by: Sequence[str],
-    refine: Callable[[DataFrame], DataFrame] = lambda per_key: per_key,
-    how: str = "left",
-) -> DataFrame:
-    """Give every row the `aggregates` of its key, as a window over the key would.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-    `spread_by` names columns that differ among the rows of a key; their hash is the salt. Each key's values are copied
-    only to the salts that its rows have, so rare keys are not multiplied. `refine` may filter or extend the table of
-    one row per key before it is joined back. Null keys match nothing. `rows` is read twice.
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on `keys` that holds for the hot keys of `rows`, or None if there are none.
+
+    The commonest keys count as hot, up to two per shuffle partition, so no other key can fill half a partition. The
+    answer only steers where rows go; no result depends on the sample.
     """
-    n_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)).cast("int"))
-    per_key = refine(salted.groupBy(*keys).agg(*aggregates, F.collect_set(_SALT).alias(_SALT)))
-    return salted.join(per_key.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT], how).drop(_SALT)
+    key_hash = F.xxhash64(*keys)
+    commonest = (
+        rows.sample(HOT_KEY_SAMPLE, seed=0)
+        .groupBy(key_hash.alias("key_hash"))
+        .count()
+        .where(F.col("count") >= MIN_HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+        .orderBy(F.desc("count"))
+        .take(2 * shuffle_partitions(rows))
+    )
+    return key_hash.isin([key.key_hash for key in commonest]) if commonest else None
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows` to a `table` of any size that has at most one row per key. See `with_key_values`."""
-    return with_key_values(rows, keys, spread_by=spread_by, refine=lambda used: used.join(table, list(keys)), how=how)
+    """Join `rows` to a `table` of any size that has at most one row per key, with keys of the same types.
+
+    A table below the broadcast threshold is broadcast. Otherwise the rows of each hot key are dealt over all tasks by
+    their `spread_by` columns, and the table's row for that key is copied to each. Finding hot keys scans `rows` once.
+    """
+    is_hot = None if is_broadcastable(table) else hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.join(table, list(keys), how)
+    n_salts = 4 * shuffle_partitions(rows)
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def join_small(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Like `lookup`, for a narrow `table` that should be small. It is counted, and broadcast only if it is."""
-    if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, spread_by=spread_by, how=how)
+def with_key_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Give every row the `aggregates` of its key, as a window over the key would. Null keys get nulls."""
+    return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, spread_by=spread_by)
+
+
+def with_shared_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Only the rows whose key another row has too, with the key's `n_rows` and `aggregates`."""
+    shared = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates).where(F.col("n_rows") > 1)
+    return lookup(rows, materialize(shared), keys, spread_by=spread_by, how="inner")
 
 
-def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large `table` whose key occurs in `batch`.
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows of a large `table` whose key occurs in `batch`.
 
-    If the batch is a written table below Spark's broadcast threshold, the large table is scanned but not shuffled.
+    If the batch's keys can be broadcast, the other rows are dropped as the table is scanned. If not, dropping them
+    would take the very shuffle that it is meant to save, so the table is returned whole.
     """
-    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    wanted = batch.select(*keys)
+    return table.join(wanted, list(keys), "left_semi") if is_broadcastable(wanted) else table
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key isn't in a large `table`. Keys must not repeat heavily on either side."""
-    return batch.join(matching(table.select(*keys), batch, keys), list(keys), "left_anti")
+    known = table.select(*keys)
+    return batch.join(known if is_broadcastable(known) else narrowed_to(known, batch, keys), list(keys), "left_anti")
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import comparable, digits, is_blank
 from rollcall.operators.components import EDGES_PER_TASK, connected_components
-from rollcall.operators.groups import lookup, with_key_values
+from rollcall.operators.groups import lookup, with_key_values, with_shared_key
 from rollcall.operators.users import with_typed_dates
 from rollcall.workspace import materialize
 
@@ -32,15 +32,8 @@ def linked_users(users: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Data
     represented by its least user, its anchor. The graph then needs an edge only where one user has two different
     anchors, so an email that very many users give adds no edge by itself.
     """
-    shared = with_key_values(
-        identifiers(users, "email", "phone"),
-        ["kind", "identifier"],
-        F.min("id").alias("anchor"),
-        F.count("*").alias("n_users"),
-        spread_by=["id"],
-        refine=lambda groups: groups.where(F.col("n_users") > 1),
-        how="inner",
-    )
+    anchor = F.min("id").alias("anchor")
+    shared = with_shared_key(identifiers(users, "email", "phone"), ["identifier", "kind"], anchor, spread_by=["id"])
     anchored = materialize(shared.groupBy("id").agg(F.min("anchor").alias("a"), F.max("anchor").alias("b")))
     components = connected_components(anchored.select("a", "b"), edges_per_task).withColumnRenamed("node", "a")
     clustered = lookup(anchored, components, ["a"], spread_by=["id"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import join_small, last_per_key
+from rollcall.operators.groups import last_per_key, lookup
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def committed_positions(commits: DataFrame) -> DataFrame:
 
 def with_pending(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Add `is_pending`: whether a message lies beyond its partition's position, or the partition has none."""
-    placed = join_small(messages, positions, ["msg_partition"], spread_by=["msg_offset"])
+    placed = lookup(messages, positions, ["msg_partition"], spread_by=["msg_offset"])
     is_pending = F.coalesce(F.col("msg_offset") > F.col("committed_offset"), F.lit(True))
     return placed.select(*messages.columns, is_pending.alias("is_pending"))
 

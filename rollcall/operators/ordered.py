@@ -6,9 +6,10 @@ second window over one total per slice carries values from each slice to the lat
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rollcall.operators.groups import hot_key_test
 from rollcall.workspace import materialize
 
 SLICE = "_slice"
@@ -18,7 +19,7 @@ _STEP = "_step"
 _AGGREGATES = {
     "min": (F.min, F.least),
     "max": (F.max, F.greatest),
-    "sum": (F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right)),
+    "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
 }
 
 
@@ -37,23 +38,27 @@ def counter_slices(rows: DataFrame, counter: Column, width_bits: int = 14) -> Da
 
 
 def with_preceding(
-    sliced: DataFrame, name: str, how: str, value: Column, *, keys: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, name: str, how: str, value: Column, *, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add the min, max or sum of `value` over all earlier rows of the same key.
+    """Add the min, max or sum of `value` over all earlier rows of the same key, or null if there are none.
 
-    For a key's first row the sum is 0 and the others are null. Keys must not be null, and slices must follow `order`.
+    Keys must not be null. Unless all groups are known to be small, the rows must have slices that follow `order`.
     """
     aggregate, combine = _AGGREGATES[how]
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier(partition: Sequence[str], by: Sequence[Column | str]) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    if SLICE not in rows.columns:
+        return rows.withColumn(name, aggregate(value).over(earlier(keys, order)))
     carried = (
-        sliced.groupBy(*keys, SLICE)
+        rows.groupBy(*keys, SLICE)
         .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate("_carried").over(earlier_slices))
+        .withColumn("_carried", aggregate("_carried").over(earlier(keys, [SLICE])))
         .where(F.col("_carried").isNotNull())
     )
     return (
-        sliced.withColumn(name, aggregate(value).over(earlier_rows))
+        rows.withColumn(name, aggregate(value).over(earlier([*keys, SLICE], order)))
         .join(carried, [*keys, SLICE], "left")
         .withColumn(name, combine(F.col(name), F.col("_carried")))
         .drop("_carried")
@@ -74,19 +79,29 @@ def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], value: Column
 
     Besides the key and `value` it has `run_no`, from 1 within the key; `n_rows`; and the `order` columns, as structs,
     of the run's `first` and `last` row and of the `next` run's first row, which is null after a key's last run.
+    Copies of a row count once. Only hot keys are sliced; all others take a single shuffle.
     """
+    steps = materialize(rows.select(key, F.struct(*order).alias("at"), value.alias("value")))
+    is_hot = hot_key_test(steps, [key])
+    if is_hot is None:
+        return _runs(steps.repartition(key).distinct(), key)
+    hot = range_slices(steps.where(is_hot).distinct(), [key, "at"])
+    return _runs(steps.where(~is_hot).repartition(key).distinct(), key).union(_runs(hot, key))
+
+
+def _runs(steps: DataFrame, key: str) -> DataFrame:
     along = {"keys": [key], "order": ["at"]}
-    sliced = range_slices(rows.select(key, F.struct(*order).alias("at"), value.alias("value")), [key, "at"])
-    linked = with_preceding(sliced.drop(_STEP), "previous", "max", F.struct("at", "value"), **along)
+    linked = with_preceding(steps, "previous", "max", F.struct("at", "value"), **along)
     changes = F.col("previous").isNotNull() & ~F.col("previous.value").eqNullSafe(F.col("value"))
     marked = linked.withColumn("changes", changes.cast("long")).drop("previous")
     counted = with_preceding(marked, "earlier_changes", "sum", F.col("changes"), **along)
 
     # The row that starts a run is also handed to the run before, which it ends.
-    own_run = F.col("earlier_changes") + F.col("changes") + 1
+    previous_run = F.zeroifnull("earlier_changes") + 1
+    own_run = previous_run + F.col("changes")
     is_member = F.col("run_no") == own_run
     return (
-        counted.withColumn("run_no", F.explode(F.sequence(F.col("earlier_changes") + 1, own_run)))
+        counted.withColumn("run_no", F.explode(F.sequence(previous_run, own_run)))
         .groupBy(key, "run_no")
         .agg(
             F.any_value(F.when(is_member, F.col("value")), True).alias("value"),
@@ -113,7 +128,7 @@ def summarize_exactly(rows: DataFrame, key: str, value: str, quantiles: Mapping[
     placed = with_preceding(sliced, "n_below", "sum", F.col("weight"), keys=[key], order=[value])
 
     def value_at(place: Column) -> Column:
-        return F.max(F.when(F.col("n_below") <= place, F.col(value)))
+        return F.max(F.when(F.zeroifnull("n_below") <= place, F.col(value)))
 
     def quantile(fraction: float) -> Column:
         place = (F.col("n_rows") - 1) * fraction

@@ -1,37 +1,40 @@
-"""An exact join of texts that are at most one typo apart, without comparing all pairs."""
+"""An exact join of texts that are at most one typo apart, without comparing all pairs.
+
+An edit inserts, deletes or replaces one code point, so two such texts agree everywhere but in one place.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import lookup
+from rollcall.operators.groups import shuffle_partitions, with_key_values, with_shared_key
 from rollcall.workspace import materialize
 
 ROWS_PER_TILE = 500
 
+# Texts are screened by thirds, and where that leaves doubt by quarters of the third.
+_SPLITS = (3, 4)
+
 
 def similar_text_pairs(rows: DataFrame, block: str, text: str, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """Each pair of rows (`id_a` < `id_b`) in one `block` whose texts are at `distance` 0 or 1, once.
 
-    Distinct texts are matched first, and only matched texts are expanded to their rows. The rows of a very common text
-    are dealt into tiles, and each pair of tiles is a join key of its own, so that many tasks share its result.
+    Distinct texts are matched first and only then expanded to their rows. The rows of a very common text are dealt
+    into tiles, and each pair of tiles is a piece of work of its own, so that many tasks share its result.
     """
-    texts = materialize(rows.groupBy(block, text).agg(F.count("*").alias("n_rows")))
-    repeated = texts.where(F.col("n_rows") > 1).select(block, F.col(text).alias("text_a"), F.col(text).alias("text_b"))
-    matches = materialize(repeated.union(one_edit_pairs(texts, block, text)))
+    suspects = materialize(_possibly_similar(rows, block, text))
+    tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_rows") / rows_per_tile))
+    members = with_key_values(suspects, [text, block], F.count("*").alias("n_rows"), spread_by=["id"])
+    members = materialize(members.withColumn("tile", tile))
 
-    matched = matches.select(block, F.explode(F.array("text_a", "text_b")).alias(text))
-    tiling = texts.join(matched, [block, text], "left_semi").select(
-        block, text, F.ceil(F.col("n_rows") / rows_per_tile).alias("n_tiles")
-    )
-    members = lookup(rows, tiling, [block, text], spread_by=["id"], how="inner")
-    members = materialize(members.select(block, text, F.pmod(F.xxhash64("id"), "n_tiles").alias("tile"), "id"))
-
-    a, b = (members.toDF(block, f"text_{side}", f"tile_{side}", f"id_{side}") for side in "ab")
+    repeated = members.where(F.col("n_rows") > 1).select(block, text, text).distinct()
+    matches = one_edit_pairs(members.select(block, text).distinct(), block, text).union(repeated)
+    a, b = (members.select(block, text, "tile", "id").toDF(block, f"text_{s}", f"tile_{s}", f"id_{s}") for s in "ab")
     return (
-        matches.join(a.drop("id_a").distinct(), [block, "text_a"])
-        .join(b.drop("id_b").distinct(), [block, "text_b"])
-        .join(a, [block, "text_a", "tile_a"])
-        .join(b, [block, "text_b", "tile_b"])
+        matches.join(a.drop("id_a").distinct(), ["text_a", block])
+        .join(b.drop("id_b").distinct(), ["text_b", block])
+        .repartition(shuffle_partitions(rows), "text_a", block, "tile_a")
+        .join(a, ["text_a", block, "tile_a"])
+        .join(b, ["text_b", block, "tile_b"])
         .where((F.col("text_a") != F.col("text_b")) | (F.col("id_a") < F.col("id_b")))
         .select(
             F.least("id_a", "id_b").alias("id_a"),
@@ -45,23 +48,24 @@ def similar_text_pairs(rows: DataFrame, block: str, text: str, rows_per_tile: in
 def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     """Among distinct (`block`, `text`) rows, each pair (`block`, `text_a`, `text_b`) exactly one edit apart, once.
 
-    An edit inserts, deletes or replaces one code point. Two such texts differ in one place. So either both leave the
-    same rest when that place is cut out, or cutting it out of the longer leaves the shorter. Both cases are equality
-    joins whose matches are all results, which keeps the work in step with input and output in any size of block.
+    Either both texts leave the same rest when the place of the edit is cut out, or cutting it out of the longer leaves
+    the shorter. Both are equality joins whose matches are all results, so no size of block wastes any work.
     """
     whole, place = F.col(text), F.col("place")
     rest = F.concat(F.substr(whole, F.lit(1), place - 1), F.substr(whole, place + 1))
+    # Spark's size estimate ignores that every text becomes many rows, so it is told not to broadcast them.
     cuts = (
         texts.where(whole != "")
         .select(block, text, F.explode(F.sequence(F.lit(1), F.length(whole))).alias("place"))
-        .select(block, "place", rest.alias("rest"), F.substr(whole, place, F.lit(1)).alias("cut"))
+        .select(rest.alias("rest"), block, "place", F.substr(whole, place, F.lit(1)).alias("cut"))
+        .hint("merge")
     )
 
     def restored(cut: str) -> Column:
         return F.overlay("rest", cut, place, F.lit(0))
 
     replaced = (
-        cuts.join(cuts.withColumnRenamed("cut", "other_cut"), [block, "place", "rest"])
+        cuts.join(cuts.withColumnRenamed("cut", "other_cut"), ["rest", block, "place"])
         .where(F.col("cut") < F.col("other_cut"))
         .select(block, restored("cut").alias("text_a"), restored("other_cut").alias("text_b"))
     )
@@ -69,7 +73,29 @@ def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     starts_run = (place == 1) | (F.substr(F.col("rest"), place - 1, F.lit(1)) != F.col("cut"))
     deleted = (
         cuts.where(starts_run)
-        .join(texts.select(block, whole.alias("rest")), [block, "rest"])
+        .join(texts.select(whole.alias("rest"), block), ["rest", block])
         .select(block, F.col("rest").alias("text_a"), restored("cut").alias("text_b"))
     )
     return replaced.union(deleted)
+
+
+def _possibly_similar(rows: DataFrame, block: str, text: str) -> DataFrame:
+    """Drops rows that can't have a partner, at the cost of a few hashes each; every row that has one stays.
+
+    Divide the shorter text of a pair into segments. The edit lies in one of them, so both texts agree on all that
+    comes before it and all that comes after. Each text is hashed that way both as the shorter and as the longer.
+    Segments whose hash no other row has are dropped, and the rest are divided again.
+    """
+    shorter, start, end, piece = map(F.col, ("shorter", "start", "end", "piece"))
+    segments = rows.select("id", block, text, F.explode(F.array(F.length(text), F.length(text) - 1)).alias("shorter"))
+    segments = segments.withColumns({"start": F.lit(0), "end": shorter})
+    for level, n_pieces in enumerate(_SPLITS):
+        lower, upper = (start + ((end - start) * n / n_pieces).cast("int") for n in (piece, piece + 1))
+        signed = (
+            (materialize(segments) if level else segments)
+            .withColumn("piece", F.explode(F.lit(list(range(n_pieces)))))
+            .withColumns({"start": lower, "end": upper})
+            .withColumn("hash", F.xxhash64(block, shorter, start, F.left(text, start), F.right(text, shorter - end)))
+        )
+        segments = with_shared_key(signed, ["hash"], spread_by=["id"]).select(*segments.columns)
+    return segments.select("id", block, text).distinct()

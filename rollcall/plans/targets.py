@@ -19,7 +19,7 @@ def table_starting_as(users: DataFrame, folder: str) -> UsersTable:
 def typed_catalog_table(spark: SparkSession, folder: str) -> UsersTable:
     """An empty typed table, registered in a new database of the catalog."""
     users = UsersTable(spark, f"{folder}/database/users", TYPED_USER)
-    users.register(f"rollcall_{uuid.uuid4().hex[:12]}", "users", f"{folder}/database")
+    users.register(f"rollcall_{uuid.uuid4().hex[:12]}.users", f"{folder}/database")
     return users
 
 

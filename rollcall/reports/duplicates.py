@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import comparable
-from rollcall.operators.groups import first_per_key, lookup
+from rollcall.operators.groups import lookup, narrowed_to
 from rollcall.operators.identity import identifiers
 from rollcall.operators.typos import similar_text_pairs
+from rollcall.workspace import materialize
+
+# The ways to match a contact, in order of preference.
+_MATCH_KEYS = {"email": ["email"], "name_address": ["address", "last_name", "first_name"]}
 
 
 def shared_identifiers(users: DataFrame) -> DataFrame:
     """Emails, usernames and phones that several users have, with their number and the least of their ids."""
     return (
         identifiers(users, "email", "username", "phone")
-        .groupBy("kind", "identifier")
+        .groupBy("identifier", "kind")
         .agg(F.count("*").alias("n_users"), F.min("id").alias("least_id"))
         .where(F.col("n_users") > 1)
+        .select("kind", "identifier", "n_users", "least_id")
     )
 
 
@@ -24,20 +29,18 @@ def match_contacts_to_users(contacts: DataFrame, users: DataFrame) -> DataFrame:
 
     Gives the number of these candidates, the least of their ids as `user_id`, and what they were `matched_on`.
     """
-    candidates = (
-        _match_keys(users)
-        .where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.min("id").alias("user_id"), F.count("*").alias("n_candidates"))
-    )
-    tried = lookup(_match_keys(contacts).distinct(), candidates, ["key"], spread_by=["id"])
-    best = first_per_key(tried.withColumn("missed", F.col("user_id").isNull()), ["id"], ["missed", "preference"])
-    matched_on = F.when(F.col("missed"), "none").when(F.col("preference") == 0, "email").otherwise("name_address")
-    return best.select(
-        F.col("id").alias("contact_id"),
-        "user_id",
-        matched_on.alias("matched_on"),
-        F.zeroifnull("n_candidates").alias("n_candidates"),
+    compared = {name: comparable(F.col(name)) for names in _MATCH_KEYS.values() for name in names}
+    stored = users.withColumns(compared)
+    matched = contacts.withColumns(compared).select("id", *compared).distinct()
+    for way, keys in _MATCH_KEYS.items():
+        found = (F.min("id").alias("user_id"), F.lit(way).alias("matched_on"), F.count("*").alias("n_candidates"))
+        matched = materialize(matched)
+        candidates = narrowed_to(stored, matched, keys).groupBy(*keys).agg(F.struct(*found).alias(f"by_{way}"))
+        matched = lookup(matched, candidates, keys, spread_by=["id"])
+    return (
+        matched.select(F.col("id").alias("contact_id"), F.coalesce(*(f"by_{way}" for way in _MATCH_KEYS)).alias("best"))
+        .select("contact_id", "best.*")
+        .fillna({"matched_on": "none", "n_candidates": 0})
     )
 
 
@@ -46,12 +49,3 @@ def similar_name_pairs(users: DataFrame) -> DataFrame:
     named = users.where((F.col("first_name") != "") & (F.col("last_name") != "") & (F.col("post_code") != ""))
     full_name = F.lower(F.concat_ws(" ", "first_name", "last_name"))
     return similar_text_pairs(named.select("id", "post_code", full_name.alias("name")), "post_code", "name")
-
-
-def _match_keys(people: DataFrame) -> DataFrame:
-    """Each person's two keys in order of `preference`. A key is an array of values, or null if one is missing."""
-    keys = []
-    for names in (["email"], ["first_name", "last_name", "address"]):
-        values = F.array_compact(F.array(*(comparable(F.col(name)) for name in names)))
-        keys.append(F.when(F.array_size(values) == len(names), values))
-    return people.select("id", F.posexplode(F.array(*keys)).alias("preference", "key"))

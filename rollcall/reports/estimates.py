@@ -54,11 +54,12 @@ def frequent_post_codes(users: DataFrame) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("post_code"), F.lit(_TRACKED_VALUES)).alias("sketch"),
             F.count("*").alias("n_users"),
         )
+        # With a constant key there is no row for empty input, which Spark can't combine.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_VALUES)).alias("sketch"),
             F.sum("n_users").alias("n_users"),
         )
-        .where(F.col("n_users") > 0)
     )
     # No more than 1,000 values can each have 0.1% of the users.
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(1_000))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.groups import last_per_key
 from rollcall.schemas import LONG, extended
-from rollcall.workspace import child_names, exists
+from rollcall.workspace import child_names, exists, reads_from
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -22,8 +22,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types; those that `rows` lack are null."""
-    return rows.select(
-        *((F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+    values = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        *(f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
     )
 
 
@@ -69,6 +70,8 @@ class ParquetTable:
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` by `rows` and return them as read back."""
+    if reads_from(rows, path):
+        raise ValueError(f"Won't replace {path}: the new rows are computed from it.")
     return ParquetTable(rows.sparkSession, path, rows.schema.toNullable(), partition_by).overwrite(rows)
 
 

@@ -5,71 +5,52 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import MICROS_PER_SECOND, floor_div
 from rollcall.functions.text import comparable
-from rollcall.operators.groups import lookup, matching, with_key_values
+from rollcall.operators.groups import lookup
 from rollcall.operators.messages import user_messages
 from rollcall.operators.snapshots import user_records
 from rollcall.schemas import LONG, POSITION, TEXT
 from rollcall.streaming.batches import StreamJob, within_span
-from rollcall.workspace import scratch_tables
+from rollcall.workspace import materialize, scratch_tables
 
 
 class EmailConflicts(StreamJob):
-    """Raises one alert for each message whose email belongs to stored users with other ids."""
+    """Raises one alert for each message whose email belongs to stored users with other ids.
+
+    The `users` are summed up per email when the job is made, so a message looks up one row however many share its email.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
-        self._stored = users.select("id", comparable(F.col("email")).alias("email"))
         self._alerts = self.batch_log(
             "alerts", msg_partition=LONG, msg_offset=LONG, id=TEXT, email=TEXT, n_others=LONG, other_id=TEXT
         )
+        owners = users.select("id", comparable(F.col("email")).alias("email"))
+        self._emails = materialize(owners.groupBy("email").agg(F.count("*").alias("n_owners"), F.min("id").alias("least")))
+        self._co_owners = _co_owners(owners, self._emails.where(F.col("n_owners") > 1))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        sent = user_messages(messages, "email").select(*POSITION, "id", comparable(F.col("email")).alias("email"))
-        return sent.where(F.col("email").isNotNull())
+        return user_messages(messages, "email").select(*POSITION, "id", comparable(F.col("email")).alias("email"))
 
     def update(self, batch: DataFrame, number: int) -> None:
         with scratch_tables(self.spark) as keep:
-            sent = keep(batch.distinct())
-            claims = (
-                matching(self._stored, sent, ["email"])
-                .withColumn("is_stored", F.lit(True))
-                .unionByName(sent.select("id", "email", F.lit(False).alias("is_stored")))
-                .groupBy("email", "id")
-                .agg(F.bool_or("is_stored").alias("is_owner"))
+            owned = lookup(keep(batch.distinct()), self._emails, ["email"], spread_by=POSITION, how="inner")
+            conflicts = keep(owned.where((F.col("n_owners") > 1) | (F.col("id") != F.col("least"))))
+            alerts = (
+                lookup(conflicts, self._co_owners, ["id", "email"], spread_by=POSITION)
+                .withColumn("n_others", F.col("n_owners") - F.col("least_other").isNotNull().cast("long"))
+                .withColumn("other_id", F.coalesce("least_other", "least"))
             )
-            conflicts = _other_owners(keep(_contested(claims)))
-            alerts = lookup(sent, conflicts, ["email", "id"], spread_by=POSITION, how="inner")
             self._alerts.write(alerts.join(self._alerts.before(number), list(POSITION), "left_anti"), number)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims (`email`, `id`, `is_owner`) on owned emails that several ids claim, with facts on the owners."""
-    return with_key_values(
-        claims,
-        ["email"],
-        F.count("*").alias("n_claims"),
-        F.count_if("is_owner").alias("n_owners"),
-        F.min(F.when(F.col("is_owner"), F.col("id"))).alias("least_owner"),
-        spread_by=["id"],
-        refine=lambda emails: emails.where((F.col("n_claims") > 1) & (F.col("n_owners") > 0)),
-        how="inner",
-    )
-
-
-def _other_owners(contested: DataFrame) -> DataFrame:
-    """For each contested claim, the number and the least id of the email's owners other than the claimant."""
-    is_least = F.col("id") == F.col("least_owner")
-    second_owner = F.min(F.when(F.col("is_owner") & ~is_least, F.col("id"))).alias("second_owner")
-    others = with_key_values(contested, ["email"], second_owner, spread_by=["id"]).select(
-        "email",
-        "id",
-        (F.col("n_owners") - F.col("is_owner").cast("long")).alias("n_others"),
-        F.when(is_least, F.col("second_owner")).otherwise(F.col("least_owner")).alias("other_id"),
-    )
-    return others.where(F.col("n_others") > 0)
+def _co_owners(owners: DataFrame, shared_emails: DataFrame) -> DataFrame:
+    """Each owner (`id`, `email`) of a shared email with the `least_other` id among its owners."""
+    sharing = lookup(owners, shared_emails, ["email"], spread_by=["id"], how="inner")
+    later = materialize(sharing.where(F.col("id") != F.col("least")).select("id", "email", "least"))
+    return later.union(later.groupBy("least", "email").agg(F.min("id"))).withColumnRenamed("least", "least_other")
 
 
 class DeliveryCheck(StreamJob):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.jobs.saved_counts import SavedCounts, first_valid_messages
-from rollcall.operators.groups import first_per_key, matching
+from rollcall.operators.groups import first_per_key, narrowed_to
 from rollcall.reports.dashboard import COUNTED_FIELDS, count_labels, shown_counts
 from rollcall.schemas import ARRIVAL, INSTANT, LONG, TEXT
 from rollcall.streaming.batches import StreamJob
@@ -27,7 +27,7 @@ class LiveDashboard(StreamJob):
 
     def update(self, batch: DataFrame, number: int) -> None:
         arrived = self._users.write(first_valid_messages(batch), number)
-        counted = first_per_key(matching(self._users.before(number), arrived, ["id"]), ["id"], ARRIVAL)
+        counted = first_per_key(narrowed_to(self._users.before(number), arrived, ["id"]), ["id"], ARRIVAL)
         to_count = first_per_key(arrived.unionByName(counted), ["id"], ARRIVAL)
         changes = to_count.withColumn("sign", F.lit(1)).unionByName(counted.withColumn("sign", F.lit(-1)))
         self._counts.apply(count_labels(changes, F.col("sign")), number)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import MICROS_PER_SECOND
-from rollcall.operators.groups import matching, with_key_values
+from rollcall.operators.groups import lookup, with_key_values
 from rollcall.operators.responses import request_failed, with_outcome
 from rollcall.schemas import BOOL, DOUBLE, INSTANT, LONG
 from rollcall.sources.service import POLL_BUDGET_SECONDS
@@ -66,7 +66,9 @@ class PollYield(StreamJob):
 
     def update(self, batch: DataFrame, number: int) -> None:
         fresh = self._requests.write(batch, number)
-        touched = fresh.unionByName(matching(self._requests.before(number), fresh, ["poll_id"]))
+        touched_polls = fresh.select("poll_id").distinct()
+        earlier = lookup(self._requests.before(number), touched_polls, ["poll_id"], spread_by=["request_id"], how="semi")
+        touched = fresh.unionByName(earlier)
         started_at = F.min("requested_at").alias("started_at")
         in_budget = F.unix_micros("requested_at") - F.unix_micros("started_at") <= self._budget_micros
         polls = (

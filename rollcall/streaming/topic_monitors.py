@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import MICROS_PER_SECOND, floor_div, utc_hour
-from rollcall.operators.groups import absent_from, matching
+from rollcall.operators.groups import absent_from, narrowed_to
 from rollcall.operators.messages import with_user_fields
 from rollcall.schemas import INSTANT, LONG, POSITION, TEXT
 from rollcall.streaming.batches import StreamJob, within_span
@@ -43,7 +43,7 @@ class HourlyTraffic(_MessageMonitor):
 
     def update(self, batch: DataFrame, number: int) -> None:
         fresh = self.first_deliveries(batch, number)
-        earlier = matching(self.seen.before(number), self.seen.at(number), ["id"])
+        earlier = narrowed_to(self.seen.before(number), self.seen.at(number), ["id"])
         visits = (
             fresh.withColumn("is_fresh", F.lit(True))
             .unionByName(earlier.withColumn("is_fresh", F.lit(False)))
@@ -54,7 +54,7 @@ class HourlyTraffic(_MessageMonitor):
         user, hour, is_user = Window.partitionBy("id"), F.col("hour_start"), F.col("id").isNotNull()
         changes = (
             visits.withColumn("is_first", is_user & (hour == F.min(hour).over(user)))
-            .withColumn("was_first", hour == F.min(F.when(F.col("was_known"), hour)).over(user))
+            .withColumn("was_first", is_user & (hour == F.min(F.when(F.col("was_known"), hour)).over(user)))
             .groupBy("hour_start")
             .agg(
                 F.sum("n_messages").alias("n_messages"),
@@ -83,7 +83,7 @@ class ResendBursts(_MessageMonitor):
 
     def update(self, batch: DataFrame, number: int) -> None:
         fresh = self.first_deliveries(batch, number).where(F.col("id").isNotNull())
-        reopened = _standing(matching(self._bursts.before(number), self.seen.at(number), ["id"]))
+        reopened = _standing(narrowed_to(self._bursts.before(number), self.seen.at(number), ["id"]))
         merged = merge_spans(reopened.union(fresh.select("id", "micros", "micros", F.lit(1))), self._gap)
         changes = merged.withColumn("weight", F.lit(1)).union(reopened.withColumn("weight", F.lit(-1)))
         self._bursts.write(_net(changes) if number else changes, number)

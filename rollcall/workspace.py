@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +62,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether computing `rows` reads files in `folder`."""
+    file_system, path = _locate(rows.sparkSession, folder)
+    if not file_system.exists(path):
+        return False
+    prefix = file_system.makeQualified(path).toUri().getRawPath() + "/"
+    return any(urlparse(file).path.startswith(prefix) for file in rows.inputFiles())
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
