@@ -1,0 +1,5 @@
+SELECT run_id, count(*) AS n_requests,
+    sum(CASE WHEN http_status < 500 AND http_status <> 429 THEN 1 ELSE 3 END)::BIGINT AS n_calls,
+    count(*) FILTER (failed) AS n_failed
+FROM bodies SEMI JOIN ingest_runs USING (run_id)
+GROUP BY run_id
