@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import parse_instant, utc_year
-from rollcall.operators.groups import first_per_key, last_per_key
+from rollcall.operators.groups import clustered_by, first_per_key, last_per_key
 from rollcall.operators.identity import cluster_of_each_user, linked_users, people
 from rollcall.operators.messages import first_user_messages, screen_messages, user_messages
 from rollcall.operators.ordered import collapse_runs
@@ -74,8 +74,7 @@ def repair_post_codes(users: DataFrame, messages: DataFrame, files: DataFrame, t
 def export_users_by_year(users: DataFrame, target: str) -> DataFrame:
     """Write a typed copy with one folder per year of registration, and return what each year holds."""
     typed = with_typed_dates(users).withColumn("reg_year", utc_year(F.col("registered_date")))
-    # Rebalancing gives each year few files of even size, and splits a year that is too large for one task.
-    exported = save_table(typed.hint("rebalance", "reg_year"), target, partition_by=["reg_year"])
+    exported = save_table(clustered_by(typed, ["reg_year"], spread_by=["id"]), target, partition_by=["reg_year"])
     return exported.groupBy("reg_year").agg(
         F.count("*").alias("n_users"),
         F.min("registered_date").alias("first_registered"),

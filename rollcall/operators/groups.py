@@ -4,12 +4,14 @@ A window or a plain shuffle join would send all rows of such a hot key to one ta
 they shuffle, and salt hot keys when they join. Name the most selective key first: Spark sorts fastest on that one.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.sizing import is_broadcastable
+from rollcall.operators.sizing import is_broadcastable, shuffle_partitions
 from rollcall.workspace import materialize
 
 # Hot keys are found in a sample of this share of the rows. A key with fewer rows than the minimum is never hot.
@@ -17,6 +19,7 @@ HOT_KEY_SAMPLE = 0.01
 MIN_HOT_KEY_ROWS = 5_000
 
 _SALT = "_salt"
+_SALTS_PER_TASK = 8
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,27 +32,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.max_by)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts each key's rows should be split, as an expression on `keys`; None if no key is hot.
 
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on `keys` that holds for the hot keys of `rows`, or None if there are none.
-
-    The commonest keys count as hot, up to two per shuffle partition, so no other key can fill half a partition. The
-    answer only steers where rows go; no result depends on the sample.
+    A key is hot if it would fill more than half a shuffle partition. This scans `rows` to draw a sample, which only
+    ever steers where rows go; no result depends on it.
     """
-    key_hash = F.xxhash64(*keys)
-    commonest = (
-        rows.sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= MIN_HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-        .orderBy(F.desc("count"))
-        .take(2 * shuffle_partitions(rows))
-    )
-    return key_hash.isin([key.key_hash for key in commonest]) if commonest else None
+    sample = rows.sample(HOT_KEY_SAMPLE, seed=0)
+    return _salts_by_weight(sample.withColumn("n_rows", F.lit(1 / HOT_KEY_SAMPLE)), keys)
 
 
 def lookup(
@@ -57,16 +47,18 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` of any size that has at most one row per key, with keys of the same types.
 
-    A table below the broadcast threshold is broadcast. Otherwise the rows of each hot key are dealt over all tasks by
-    their `spread_by` columns, and the table's row for that key is copied to each. Finding hot keys scans `rows` once.
+    If either side is below the broadcast threshold this is a plain join. Otherwise the rows of each hot key are split
+    by their `spread_by` columns, and the table's row for that key is copied to each part.
     """
-    is_hot = None if is_broadcastable(table) else hot_key_test(rows, keys)
-    if is_hot is None:
-        return rows.join(table, list(keys), how)
-    n_salts = 4 * shuffle_partitions(rows)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(n_salts))).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salts = None if is_broadcastable(table) or is_broadcastable(rows) else salts_per_key(rows, keys)
+    return _salted_join(rows, table, keys, spread_by, how, salts)
+
+
+def clustered_by(rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, so that a write split by key makes few files, but share out hot keys."""
+    salts = None if is_broadcastable(rows) else salts_per_key(rows, keys)
+    salt = [] if salts is None else [F.pmod(F.xxhash64(*spread_by), salts)]
+    return rows.repartition(shuffle_partitions(rows), *keys, *salt)
 
 
 def with_key_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]) -> DataFrame:
@@ -76,8 +68,9 @@ def with_key_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, s
 
 def with_shared_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[str]) -> DataFrame:
     """Only the rows whose key another row has too, with the key's `n_rows` and `aggregates`."""
-    shared = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates).where(F.col("n_rows") > 1)
-    return lookup(rows, materialize(shared), keys, spread_by=spread_by, how="inner")
+    shared = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *aggregates).where(F.col("n_rows") > 1))
+    salts = None if is_broadcastable(shared) else _salts_by_weight(shared, keys)
+    return _salted_join(rows, shared, keys, spread_by, "inner", salts)
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,6 +89,38 @@ def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return batch.join(known if is_broadcastable(known) else narrowed_to(known, batch, keys), list(keys), "left_anti")
 
 
+def _salts_by_weight(weighted: DataFrame, keys: Sequence[str]) -> Column | None:
+    """`salts_per_key` from rows that each stand for `n_rows`. At most two keys per shuffle partition are fetched."""
+    key_hash, n_tasks = F.xxhash64(*keys), shuffle_partitions(weighted)
+    heaviest = (
+        weighted.withColumn("key_hash", key_hash)
+        .rollup("key_hash")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where(F.col("n_rows") >= MIN_HOT_KEY_ROWS)
+        .orderBy(F.desc("n_rows"))
+    )
+    sizes = dict(heaviest.take(2 * n_tasks + 1))
+    total = sizes.pop(None, 0)
+    # Keys share a power of two as their number of salts, which keeps the expression short.
+    hashes_by_salts = defaultdict(list)
+    for value, size in sizes.items():
+        if (tasks_filled := n_tasks * size / total) > 0.5:
+            hashes_by_salts[2 ** math.ceil(math.log2(tasks_filled * _SALTS_PER_TASK))].append(value)
+    if not hashes_by_salts:
+        return None
+    return F.coalesce(*(F.when(key_hash.isin(values), n) for n, values in hashes_by_salts.items()), F.lit(1))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str, salts: Column | None
+) -> DataFrame:
+    if salts is None:
+        return rows.join(table, list(keys), how)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("picked"))

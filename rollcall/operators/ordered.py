@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import hot_key_test
+from rollcall.operators.groups import salts_per_key
 from rollcall.workspace import materialize
 
 SLICE = "_slice"
@@ -82,11 +82,11 @@ def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], value: Column
     Copies of a row count once. Only hot keys are sliced; all others take a single shuffle.
     """
     steps = materialize(rows.select(key, F.struct(*order).alias("at"), value.alias("value")))
-    is_hot = hot_key_test(steps, [key])
-    if is_hot is None:
+    salts = salts_per_key(steps, [key])
+    if salts is None:
         return _runs(steps.repartition(key).distinct(), key)
-    hot = range_slices(steps.where(is_hot).distinct(), [key, "at"])
-    return _runs(steps.where(~is_hot).repartition(key).distinct(), key).union(_runs(hot, key))
+    hot = range_slices(steps.where(salts > 1).distinct(), [key, "at"])
+    return _runs(steps.where(salts == 1).repartition(key).distinct(), key).union(_runs(hot, key))
 
 
 def _runs(steps: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,8 @@ An edit inserts, deletes or replaces one code point, so two such texts agree eve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import shuffle_partitions, with_key_values, with_shared_key
+from rollcall.operators.groups import with_key_values, with_shared_key
+from rollcall.operators.sizing import shuffle_partitions
 from rollcall.workspace import materialize
 
 ROWS_PER_TILE = 500

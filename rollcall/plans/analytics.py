@@ -67,7 +67,7 @@ def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored address as house number, street, city, state and country."""
-    return places.split_addresses(Dataset(spark, data_dir).users())
+    return places.split_addresses(Dataset(spark, data_dir).users(spread=True))
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def post_code_type_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and the commonest value of every column of the users table."""
-    return quality.column_profile(Dataset(spark, data_dir).users())
+    return quality.column_profile(Dataset(spark, data_dir).users(spread=True))
 
 
 def age_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,32 +55,32 @@ def age_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from each partition of the topic."""
-    return topic_health.offset_gaps(Dataset(spark, data_dir).messages())
+    return topic_health.offset_gaps(Dataset(spark, data_dir).messages(spread=False))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, how far the consumer is behind the topic."""
     data = Dataset(spark, data_dir)
-    return topic_health.consumer_lag(data.messages(), data.commits())
+    return topic_health.consumer_lag(data.messages(spread=False), data.commits())
 
 
 def message_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every message, how long it waited until the consumer first committed it."""
     data = Dataset(spark, data_dir)
-    return topic_health.message_commit_delay(data.messages(), data.commits())
+    return topic_health.message_commit_delay(data.messages(spread=False), data.commits())
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that reached the topic more than a minute behind newer ones."""
-    return topic_health.late_messages(Dataset(spark, data_dir).messages())
+    return topic_health.late_messages(Dataset(spark, data_dir).messages(spread=False))
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per hourly run: polls, requests, failures, latency, snapshots and the hours missed before it."""
     data = Dataset(spark, data_dir)
-    return service_health.run_health(data.runs(), data.responses(), data.snapshot_files())
+    return service_health.run_health(data.runs(), data.responses(spread=False), data.snapshot_files(spread=False))
 
 
 def request_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaks of three or more failed requests, where a polling loop didn't back off."""
-    return service_health.failure_streaks(Dataset(spark, data_dir).responses())
+    return service_health.failure_streaks(Dataset(spark, data_dir).responses(spread=False))

@@ -18,8 +18,8 @@ SERVICE_URL_SETTING = "spark.rollcall.service.url"
 def fetch_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call the service for scheduled runs with bounded retries, land each answer once, and sum up per run.
 
-    With `spark.rollcall.service.url` set, the latest run polls that service under a shared rate limit. Without it, every
-    run issues its recorded requests, and the recorded answers stand in for the service.
+    With `spark.rollcall.service.url` set, the latest run polls that service under a shared rate limit. Without it,
+    every run issues its recorded requests, and the recorded answers stand in for the service.
     """
     data = Dataset(spark, data_dir)
     landing = fetching.landing_table(spark, fresh_folder(spark, "landing"))
@@ -29,8 +29,9 @@ def fetch_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         policy = CallPolicy(workers, requests_per_second=50, attempts=3)
         fetching.land_polls(latest_run, landing, HttpTransport(url), policy, polls_per_run=workers)
     else:
-        requests = producer.responses_of(data.runs(), data.responses())
-        fetching.land_requests(requests, landing, recorded_transport, CallPolicy(workers, attempts=3, backoff_seconds=0))
+        requests = producer.responses_of(data.runs(), data.responses(spread=False))
+        policy = CallPolicy(workers, attempts=3, backoff_seconds=0)
+        fetching.land_requests(requests, landing, recorded_transport, policy)
     return fetching.fetch_summary(landing)
 
 
@@ -38,8 +39,9 @@ def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue every recorded request in parallel, land the raw answers, and tell what each body holds."""
     landing = fetching.landing_table(spark, fresh_folder(spark, "landing"))
     policy = CallPolicy(workers=spark.sparkContext.defaultParallelism)
-    fetching.land_requests(Dataset(spark, data_dir).responses(), landing, recorded_transport, policy)
-    return with_outcome(landing.read()).select("request_id", "http_status", "body", "error_text", "outcome", "n_results")
+    fetching.land_requests(Dataset(spark, data_dir).responses(spread=False), landing, recorded_transport, policy)
+    landed = with_outcome(landing.read())
+    return landed.select("request_id", "http_status", "body", "error_text", "outcome", "n_results")
 
 
 def produce_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def produce_users(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "producer")
     topic = FolderTopic(spark, f"{folder}/topic")
     quarantine = producer.response_quarantine(spark, f"{folder}/rejected")
-    return producer.produce(Dataset(spark, data_dir).responses(), topic, f"{folder}/snapshot", quarantine).drop("run_id")
+    users = producer.produce(Dataset(spark, data_dir).responses(), topic, f"{folder}/snapshot", quarantine)
+    return users.drop("run_id")
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +81,5 @@ def republish_unsent_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole users table for a new consumer, and return the messages as that consumer reads them."""
     topic = FolderTopic(spark, fresh_folder(spark, "topic"))
-    producer.backfill_topic(Dataset(spark, data_dir).users(), topic)
+    producer.backfill_topic(Dataset(spark, data_dir).users(spread=True), topic)
     return with_user_fields(topic.read(), TABLE_FIELDS).select("id", "topic", "msg_key", "msg_value", *DETAIL_FIELDS)

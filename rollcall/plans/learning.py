@@ -12,7 +12,7 @@ from rollcall.workspace import fresh_folder
 
 def predict_user_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of country by phone, postcode and names, and place each user without their own address's help."""
-    users = Dataset(spark, data_dir).users()
+    users = Dataset(spark, data_dir).users(spread=True)
     model = save_table(country.train_country_model(users), fresh_folder(spark, "country-model"))
     return country.predict_countries(users, model, trained_on_users=True)
 
@@ -29,9 +29,9 @@ def forecast_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_duplicate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For similar registrations, the learned probability that they are the same person."""
-    return linkage.duplicate_scores(Dataset(spark, data_dir).users())
+    return linkage.duplicate_scores(Dataset(spark, data_dir).users(spread=True))
 
 
 def score_unusual_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored users, ranked by how unusual their profiles are."""
-    return outliers.unusual_profiles(Dataset(spark, data_dir).users())
+    return outliers.unusual_profiles(Dataset(spark, data_dir).users(spread=True))

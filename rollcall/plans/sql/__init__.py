@@ -9,11 +9,14 @@ from importlib.resources import files
 
 def statement(query_name: str) -> str:
     """The complete statement for a query: its own file, after the shared definitions in `_parsed_tables.sql`."""
-    shared, own = (files(__name__).joinpath(f"{name}.sql").read_text("utf-8") for name in ("_parsed_tables", query_name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    return f"{_read('_parsed_tables')}SELECT * FROM (\n{_read(query_name)})"
 
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
     names = (file.name for file in files(__name__).iterdir())
     return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql") and not name.startswith("_"))
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text("utf-8")

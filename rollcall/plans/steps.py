@@ -42,7 +42,8 @@ from rollcall.workspace import fresh_folder
 def api_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request, fetched on the executors, with recorded answers standing in for the service."""
     policy = CallPolicy(workers=spark.sparkContext.defaultParallelism)
-    return issue_requests(Dataset(spark, data_dir).responses(), recorded_transport, policy).select(*RESPONSE.names)
+    requests = Dataset(spark, data_dir).responses(spread=False)
+    return issue_requests(requests, recorded_transport, policy).select(*RESPONSE.names)
 
 
 def api_poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def unwrap_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses are skipped for each reason, and how many are accepted."""
     screened = responses.screen_responses(Dataset(spark, data_dir).responses())
-    return screened.groupBy(F.coalesce("reason", F.lit("accepted")).alias("outcome")).agg(F.count("*").alias("n_responses"))
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    return screened.groupBy(outcome).agg(F.count("*").alias("n_responses"))
 
 
 def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +208,7 @@ def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "replay")
     consumer = Consumer(UsersTable(spark, f"{folder}/users"), message_quarantine(spark, f"{folder}/quarantine"))
     for _ in range(2):
-        consumer.load(Dataset(spark, data_dir).messages())
+        consumer.load(Dataset(spark, data_dir).messages(spread=False))
     return consumer.users.read()
 
 

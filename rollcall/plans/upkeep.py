@@ -18,7 +18,8 @@ def upsert_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the text table to the typed 13-column schema, filling dob and age from the topic."""
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "migration")
-    return maintenance.migrate_users_table(data.users(), data.messages(), f"{folder}/users", f"{folder}/bad_dates")
+    users = data.users(spread=True)
+    return maintenance.migrate_users_table(users, data.messages(), f"{folder}/users", f"{folder}/bad_dates")
 
 
 def repair_post_codes(spark: SparkSession, data_dir: str) -> DataFrame:

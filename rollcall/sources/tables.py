@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.groups import last_per_key
 from rollcall.schemas import LONG, extended
-from rollcall.workspace import child_names, exists, reads_from
+from rollcall.workspace import check_replaceable, child_names, exists
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -70,8 +70,7 @@ class ParquetTable:
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` by `rows` and return them as read back."""
-    if reads_from(rows, path):
-        raise ValueError(f"Won't replace {path}: the new rows are computed from it.")
+    check_replaceable(path, rows)
     return ParquetTable(rows.sparkSession, path, rows.schema.toNullable(), partition_by).overwrite(rows)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType
 from rollcall.functions.dates import utc_day
 from rollcall.schemas import MESSAGE, POSITION, extended
 from rollcall.sources.tables import ParquetTable
-from rollcall.streaming.batches import StreamJob, within_span
+from rollcall.streaming.batches import StreamJob, span_of
 
 
 class TopicArchive(StreamJob):
@@ -22,7 +22,7 @@ class TopicArchive(StreamJob):
 
     def update(self, batch: DataFrame, number: int) -> None:
         # A redelivery has the day of its original, so only the folders of the batch's own days are searched.
-        archived = self.table.read().where(within_span(batch, "msg_day"))
+        archived = self.table.read().where(F.col("msg_day").between(*span_of(batch, "msg_day")))
         self.table.append(batch.dropDuplicates(list(POSITION)).join(archived, list(POSITION), "left_anti"))
 
     def result(self) -> DataFrame:

@@ -37,13 +37,11 @@ def drain_to_files(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows")
 
 
-def within_span(batch: DataFrame, column: str, before: int = 0, after: int = 0) -> Column:
-    """Whether `column` lies between its least and greatest value in `batch`, widened by `before` and `after`.
-
-    The bounds are literals, so the condition lets Spark skip the folders and files of other times.
-    """
-    least, greatest = batch.agg(F.min(column) - before, F.max(column) + after).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))
+def span_of(batch: DataFrame, column: str) -> tuple[Column, Column]:
+    """The least and greatest value of `column`, as literals by which Spark can skip the files of other times."""
+    data_type = batch.schema[column].dataType
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return F.lit(least).cast(data_type), F.lit(greatest).cast(data_type)
 
 
 class StreamJob(ABC):

@@ -9,14 +9,14 @@ from rollcall.operators.groups import lookup
 from rollcall.operators.messages import user_messages
 from rollcall.operators.snapshots import user_records
 from rollcall.schemas import LONG, POSITION, TEXT
-from rollcall.streaming.batches import StreamJob, within_span
+from rollcall.streaming.batches import StreamJob, span_of
 from rollcall.workspace import materialize, scratch_tables
 
 
 class EmailConflicts(StreamJob):
     """Raises one alert for each message whose email belongs to stored users with other ids.
 
-    The `users` are summed up per email when the job is made, so a message looks up one row however many share its email.
+    The `users` are summed up per email at the start, so a message looks up one row however many share its email.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
@@ -25,7 +25,8 @@ class EmailConflicts(StreamJob):
             "alerts", msg_partition=LONG, msg_offset=LONG, id=TEXT, email=TEXT, n_others=LONG, other_id=TEXT
         )
         owners = users.select("id", comparable(F.col("email")).alias("email"))
-        self._emails = materialize(owners.groupBy("email").agg(F.count("*").alias("n_owners"), F.min("id").alias("least")))
+        per_email = owners.groupBy("email").agg(F.count("*").alias("n_owners"), F.min("id").alias("least"))
+        self._emails = materialize(per_email)
         self._co_owners = _co_owners(owners, self._emails.where(F.col("n_owners") > 1))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -72,9 +73,10 @@ class DeliveryCheck(StreamJob):
     def update(self, batch: DataFrame, number: int) -> None:
         fresh = self._events.write(batch, number)
         events = fresh.union(self._events.before(number))
-        is_record = F.col("snapshot_id").isNotNull()
-        records = events.where(is_record & within_span(fresh, "micros", after=self._window))
-        sends = events.where(~is_record & within_span(fresh, "micros", before=self._window, after=self._window))
+        first, last = span_of(fresh, "micros")
+        is_record, micros = F.col("snapshot_id").isNotNull(), F.col("micros")
+        records = events.where(is_record & micros.between(first, last + self._window))
+        sends = events.where(~is_record & micros.between(first - self._window, last + self._window))
         self._files.write(self._check(records, sends), number)
 
     def result(self) -> DataFrame:

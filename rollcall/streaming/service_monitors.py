@@ -66,9 +66,8 @@ class PollYield(StreamJob):
 
     def update(self, batch: DataFrame, number: int) -> None:
         fresh = self._requests.write(batch, number)
-        touched_polls = fresh.select("poll_id").distinct()
-        earlier = lookup(self._requests.before(number), touched_polls, ["poll_id"], spread_by=["request_id"], how="semi")
-        touched = fresh.unionByName(earlier)
+        earlier, touched_polls = self._requests.before(number), fresh.select("poll_id").distinct()
+        touched = fresh.unionByName(lookup(earlier, touched_polls, ["poll_id"], spread_by=["request_id"], how="semi"))
         started_at = F.min("requested_at").alias("started_at")
         in_budget = F.unix_micros("requested_at") - F.unix_micros("started_at") <= self._budget_micros
         polls = (

@@ -7,7 +7,7 @@ from rollcall.functions.dates import MICROS_PER_SECOND, floor_div, utc_hour
 from rollcall.operators.groups import absent_from, narrowed_to
 from rollcall.operators.messages import with_user_fields
 from rollcall.schemas import INSTANT, LONG, POSITION, TEXT
-from rollcall.streaming.batches import StreamJob, within_span
+from rollcall.streaming.batches import StreamJob, span_of
 
 
 class _MessageMonitor(StreamJob):
@@ -25,7 +25,8 @@ class _MessageMonitor(StreamJob):
         delivered = self.seen.write(batch.distinct(), number)
         if number == 0:
             return delivered
-        return absent_from(delivered, self.seen.before(number).where(within_span(delivered, "micros")), POSITION)
+        same_time = self.seen.before(number).where(F.col("micros").between(*span_of(delivered, "micros")))
+        return absent_from(delivered, same_time, POSITION)
 
 
 class HourlyTraffic(_MessageMonitor):
@@ -83,7 +84,10 @@ class ResendBursts(_MessageMonitor):
 
     def update(self, batch: DataFrame, number: int) -> None:
         fresh = self.first_deliveries(batch, number).where(F.col("id").isNotNull())
-        reopened = _standing(narrowed_to(self._bursts.before(number), self.seen.at(number), ["id"]))
+        delivered = self.seen.at(number)
+        first, last = span_of(delivered, "micros")
+        is_near = (F.col("end") >= first - self._gap) & (F.col("start") <= last + self._gap)
+        reopened = _standing(narrowed_to(self._bursts.before(number).where(is_near), delivered, ["id"]))
         merged = merge_spans(reopened.union(fresh.select("id", "micros", "micros", F.lit(1))), self._gap)
         changes = merged.withColumn("weight", F.lit(1)).union(reopened.withColumn("weight", F.lit(-1)))
         self._bursts.write(_net(changes) if number else changes, number)

@@ -62,13 +62,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def reads_from(rows: DataFrame, folder: str) -> bool:
-    """Whether computing `rows` reads files in `folder`."""
-    file_system, path = _locate(rows.sparkSession, folder)
+def check_replaceable(folder: str, rows: DataFrame) -> None:
+    """Raise unless `folder` is unused or holds the output of an earlier write, and `rows` don't depend on it."""
+    spark = rows.sparkSession
+    file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
-        return False
+        return
+    is_output = exists(spark, f"{folder}/_SUCCESS") or exists(spark, f"{folder}/_temporary")
+    if not is_output and file_system.listStatusIterator(path).hasNext():
+        raise ValueError(f"Won't replace {folder}: it isn't the output of an earlier write.")
     prefix = file_system.makeQualified(path).toUri().getRawPath() + "/"
-    return any(urlparse(file).path.startswith(prefix) for file in rows.inputFiles())
+    if any(urlparse(file).path.startswith(prefix) for file in rows.inputFiles()):
+        raise ValueError(f"Won't replace {folder}: the new rows are computed from it.")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

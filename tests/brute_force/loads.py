@@ -133,7 +133,9 @@ def resume_from_commits(t):
     return [(i, *position(m), *values(m, DETAILS)) for i, m in firsts(pending).items() if i not in t.stored]
 
 
-@returns("run_id bigint, n_requests bigint, n_published bigint, n_inserted bigint, n_refused bigint, total_users bigint")
+@returns(
+    "run_id bigint, n_requests bigint, n_published bigint, n_inserted bigint, n_refused bigint, total_users bigint"
+)
 def hourly_cycle(t):
     ids, requests, accepted = set(t.stored), grouped(t.responses, "run_id"), grouped(t.accepted, "run_id")
     for run_id in (run["run_id"] for run in t.runs):
@@ -178,7 +180,8 @@ def scan_snapshots(t):
         if not file["readable"]:
             yield file["snapshot_id"], 0, "unreadable", *values({}, FLAT)
         for e in file["elements"]:
-            yield file["snapshot_id"], e["pos"], "ok" if isinstance(e["value"], dict) else "not_object", *values(e, FLAT)
+            status = "ok" if isinstance(e["value"], dict) else "not_object"
+            yield file["snapshot_id"], e["pos"], status, *values(e, FLAT)
 
 
 @returns(declared(STORED, typed=True))

@@ -251,7 +251,8 @@ def users_column_profile(t):
         texts = [user[name] for user in t.users if user[name] is not None]
         lengths = min(map(len, texts), default=None), max(map(len, texts), default=None)
         top = (ranked(Counter(texts)) or [(None, 0)])[0]
-        yield name, len(t.users) - len(texts), sum(not text.strip(" ") for text in texts), len(set(texts)), *lengths, *top
+        n_blank = sum(not text.strip(" ") for text in texts)
+        yield name, len(t.users) - len(texts), n_blank, len(set(texts)), *lengths, *top
 
 
 @returns(POSITION, "id, stated_age int, true_age int")

@@ -26,7 +26,10 @@ RESPONSE = (
     "request_id bigint, run_id bigint, poll_id bigint, requested_at timestamp, elapsed_ms int, http_status int, "
     "body, error_text"
 )
-MESSAGE = "msg_offset bigint, msg_partition bigint, topic, msg_key binary, msg_value binary, msg_ts timestamp, msg_ts_type int"
+MESSAGE = (
+    "msg_offset bigint, msg_partition bigint, topic, msg_key binary, msg_value binary, msg_ts timestamp, "
+    "msg_ts_type int"
+)
 
 
 def names(columns: str) -> list[str]:
@@ -102,7 +105,8 @@ def topic_source(t):
 @returns(POSITION, "text")
 def decode_value(t):
     for m in t.deliveries:
-        yield *position(m), None if m["msg_value"] is None or message_fault(m) == "bad_utf8" else m["msg_value"].decode()
+        is_text = m["msg_value"] is not None and message_fault(m) != "bad_utf8"
+        yield *position(m), m["msg_value"].decode() if is_text else None
 
 
 @returns(POSITION, "readable boolean", declared(FLAT))

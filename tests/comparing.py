@@ -30,6 +30,6 @@ def _sort_key(row: tuple) -> tuple:
 
 def _close(actual: tuple, expected: tuple) -> bool:
     return len(actual) == len(expected) and all(
-        math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-9) if type(a) is type(e) is float else (a == e and type(a) is type(e))
+        type(a) is type(e) and (math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-9) if type(a) is float else a == e)
         for a, e in zip(actual, expected)
     )

@@ -114,11 +114,11 @@ def message(offset: int, value, seconds: float = 0, partition: int = 0) -> dict:
 
 def profile(uuid, **location) -> dict:
     """A complete profile as the service sends it."""
-    street = {"number": 1, "name": "Elm St"}
+    place = {"street": {"number": 1, "name": "Elm St"}, "city": "Ton", "state": "Shire", "country": "Landia"}
     return {
         "gender": "female",
         "name": {"title": "Ms", "first": "Zoé", "last": "Bel"},
-        "location": {"street": street, "city": "Ton", "state": "Shire", "country": "Landia", "postcode": 1234} | location,
+        "location": place | {"postcode": 1234} | location,
         "email": None,
         "login": {"uuid": uuid, "username": "zoe1"},
         "dob": {"date": "1960-01-01T00:00:00.000Z", "age": 64},
@@ -165,8 +165,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         {name: rng.choice(users)[name] for name in CONTACT_FIELDS} | {"id": f"c{n}", **extra}
         for n, extra in enumerate([{}] * 20 + [{"email": e} for e in ("new@x", " NEW@x", "b@x", "c@x", None) * 2])
     ]
-    contacts += [{name: u[name] for name in CONTACT_FIELDS} | {"id": f"k{u['id'][:5]}", "email": "z"} for u in users[:20]]
-    contacts += [contacts[0] | {"id": "u1", "email": "d@x"}, contacts[0] | {"id": "a", "email": "b@x", "gender": "x" * 251}]
+    contacts += [{n: u[n] for n in CONTACT_FIELDS} | {"id": f"k{u['id'][:5]}", "email": "z"} for u in users[:20]]
+    contacts += [contacts[0] | {"id": "u1", "email": "d@x"}]
+    contacts += [contacts[0] | {"id": "a", "email": "b@x", "gender": "x" * 251}]
     commits = [(0, 30, 50), (0, 10, 50), (0, 20, 40), (0, 30, 10), (1, 2**31 + 2**14, 900), (1, 5, 20), (9, 1, 0)]
     hours = [0, 1, 1, 2, 5.5, 7, 30, 31]
     return {
@@ -206,14 +207,15 @@ def _odd_user(rng: random.Random, user_id) -> dict:
         username=rng.choice(["ana1", " Ana1", "hot@x", "", None, f"n{rng.random()}"]),
         dob=rng.choice(DATES + ["1952-01-01T00:00:00Z", "1960-02-29", "1990-12-31"] * 4),
         registered_date=rng.choice(DATES),
-        phone=rng.choice([f"(0{rng.randrange(40)})", f"0-{rng.randrange(40)}", f"{rng.randrange(40)}", "n/a", "٣", None]),
+        phone=rng.choice([*(form.format(rng.randrange(40)) for form in ("(0{})", "0-{}", "{}")), "n/a", "٣", None]),
         age=rng.choice([0, 9, 10, 34, 64, 72, 73, -1, 2**31 - 1, 2**31, 41.0, 41.5, "41", True, None]),
     )
 
 
 def _odd_seconds(rng: random.Random) -> float:
     """Times on, and a microsecond beside, the boundaries of minutes, bursts, hours, days and the year."""
-    return rng.choice([0, 0, 0, 3600, 7200, 86400 * 6, 86400 * 7]) + 60 * rng.randrange(30) + rng.choice([0, 0, 1e-6, -1e-6])
+    start = rng.choice([0, 0, 0, 3600, 7200, 86400 * 6, 86400 * 7])
+    return start + 60 * rng.randrange(30) + rng.choice([0, 0, 1e-6, -1e-6])
 
 
 def _odd_messages(rng: random.Random, ids: list[str]) -> list[dict]:
@@ -234,7 +236,8 @@ def _odd_messages(rng: random.Random, ids: list[str]) -> list[dict]:
 
 def _odd_snapshots(rng: random.Random, ids: list) -> list[dict]:
     without_phone = {name: value for name, value in user("no-phone").items() if name != "phone"}
-    contents = [[_odd_user(rng, rng.choice(ids[55:] + ["hot"] * 9)) for _ in range(rng.randrange(8))] for _ in range(30)]
+    ids = ids[55:] + ["hot"] * 9
+    contents = [[_odd_user(rng, rng.choice(ids)) for _ in range(rng.randrange(8))] for _ in range(30)]
     contents += [None, "", "[]", " [ ] ", "null", json.dumps(user("lone")), '[{"id": "a"}, {"id', '[{"id": "b"}] junk']
     contents += [
         [user("s1"), None, user("s2")],
@@ -257,7 +260,8 @@ def _odd_responses(rng: random.Random, ids: list[str]) -> list[dict]:
             country=rng.choice(["Landia", "Isles", "None", "", None]),
             postcode=rng.choice([1234, "1234", "01234", "K1A", 2**31, None]),
         )
-        return made | {"registered": {"date": rng.choice(DATES)}, "dob": {"date": None, "age": rng.choice([3, "3", 3.5])}}
+        made["registered"]["date"] = rng.choice(DATES)
+        return made | {"dob": {"date": None, "age": rng.choice([3, "3", 3.5])}}
 
     def broken(path: str, *replacement) -> dict:
         made = node = odd_profile()
@@ -272,8 +276,9 @@ def _odd_responses(rng: random.Random, ids: list[str]) -> list[dict]:
     bodies += [broken(path) for path in PROFILE_PATHS] + [broken(path, None) for path in PROFILE_PATHS]
     bodies += [broken(path, value) for path in ("name", "location.street", "login") for value in (None, "text", [])]
     whole = json.dumps(profile("0123456789whole"))
-    bodies += [None, None, "", " ", "<html>", "null", "5", '"text"', "[]", "{}", '{"results": []}', '{"results": [null]}']
-    bodies += [f'{{"results": {whole}}}', f'{{"results": [{whole}, 5]}}', f'{{"results": [5, {whole}]}}', '{"results": [{}]}']
+    bodies += [None, None, "", " ", "<html>", "null", "5", '"text"', "[]", "{}"]
+    odd_results = ["[]", "[null]", whole, f"[{whole}, 5]", f"[5, {whole}]", "[{}]"]
+    bodies += [f'{{"results": {results}}}' for results in odd_results]
     bodies += [f'{{"results": [{whole}]}} junk', f'{{"results": [{whole}]', f'{{"Results": [{whole}]}}']
     bodies += [f'{{"results": 1, "results": [{whole}]}}', json.dumps({"results": [whole]})]
     rng.shuffle(bodies)

@@ -139,6 +139,13 @@ def test_a_job_refuses_to_overwrite_its_own_source(spark, data, t, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/users").count() == len(t.users)
 
 
+def test_a_job_refuses_to_overwrite_other_files(data, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="earlier write"):
+        maintenance.export_users_by_year(data.users(), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_migration_sets_bad_dates_aside(spark, data, t, tmp_path):
     for _ in range(2):
         typed = maintenance.migrate_users_table(data.users(), data.messages(), f"{tmp_path}/typed", f"{tmp_path}/bad")

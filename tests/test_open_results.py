@@ -19,6 +19,24 @@ from tests.brute_force.steps import flatten_contacts
 from tests.brute_force.tables import DETAILS, FLAT, STORED, country, firsts, grouped, instant, values, year
 from tests.comparing import assert_same_rows, rows_of
 
+# A column without a type is text.
+COLUMNS = {
+    "collect_contacts": f"request_id bigint, {', '.join(FLAT[:7])}",
+    "generate_id": "request_id bigint, id",
+    "encode_json": "request_id bigint, msg_value binary",
+    "topic_sink": "topic, msg_key binary, msg_value binary",
+    "backfill_topic": f"id, topic, msg_key binary, msg_value binary, {', '.join(DETAILS)}",
+    "approx_daily_users": "msg_day date, day_users bigint, week_users bigint",
+    "approx_frequent_post_codes": "post_code, est_users bigint",
+    "approx_registration_percentiles": "pct int, registered_at timestamp",
+    "approx_known_ids": "id, maybe_stored boolean",
+    "sample_user_listing": f"id, reg_year int, group_size bigint, {', '.join(DETAILS)}",
+    "predict_user_country": "id, known_country, predicted_country",
+    "segment_users": "id, dob timestamp, registered_date timestamp, segment int",
+    "learn_duplicate_scores": "id_a, id_b, first_name, last_name, address, email, phone, probability double",
+    "score_unusual_profiles": "id, score double, oddest_trait, place bigint",
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def t(request, datasets) -> Tables:
@@ -28,7 +46,10 @@ def t(request, datasets) -> Tables:
 @pytest.fixture
 def result(request, spark, t) -> list[tuple]:
     """The rows of the query after which the test is named."""
-    return rows_of(all_queries()[request.function.__name__.removeprefix("test_")](spark, t.folder))
+    name = request.function.__name__.removeprefix("test_")
+    rows = all_queries()[name](spark, t.folder)
+    assert ", ".join(" ".join(column).removesuffix(" string") for column in rows.dtypes) == COLUMNS[name]
+    return rows_of(rows)
 
 
 def as_flat_user(value: bytes) -> tuple:

@@ -40,8 +40,8 @@ def largest_task_share(rows) -> float:
 @pytest.mark.usefixtures("without_broadcasts")
 class TestHotKeys:
     def test_only_the_hot_key_is_found(self, skewed):
-        assert rows_of(skewed.where(groups.hot_key_test(skewed, ["key"])).select("key").distinct()) == [(0,)]
-        assert groups.hot_key_test(skewed.where("key > 0"), ["key"]) is None
+        assert rows_of(skewed.where(groups.salts_per_key(skewed, ["key"]) > 1).select("key").distinct()) == [(0,)]
+        assert groups.salts_per_key(skewed.where("key > 0"), ["key"]) is None
 
     @pytest.mark.parametrize("how", ["left", "inner", "semi"])
     def test_lookup_equals_a_plain_join(self, spark, skewed, how):
@@ -55,6 +55,12 @@ class TestHotKeys:
         assert largest_task_share(rows.join(table, "key", "left")) > 0.33
         assert largest_task_share(groups.lookup(rows, table, ["key"], spread_by=["n"])) < 0.2
 
+    def test_clustering_splits_only_the_hot_key(self, skewed):
+        clustered = groups.clustered_by(skewed, ["key"], spread_by=["n"])
+        assert largest_task_share(clustered) < 0.2
+        tasks_per_key = Counter(key for key, _ in set(rows_of(clustered.select("key", F.spark_partition_id()))))
+        assert {key for key, n_tasks in tasks_per_key.items() if n_tasks > 1} == {0}
+
     def test_key_values_reach_every_row(self, skewed):
         rows = rows_of(skewed)
         sizes = Counter(key for _, key, _ in rows)
@@ -71,7 +77,8 @@ class TestHotKeys:
             expected += [(key, i, v, len(run), run[0], run[-1], starts[i]) for i, (v, run) in enumerate(runs, 1)]
         with_copies = skewed.union(skewed.where("n % 10 = 0"))
         runs = collapse_runs(with_copies, "key", ["n"], F.col("value"))
-        assert_same_rows(runs.selectExpr("key", "run_no", "value", "n_rows", "first.n a", "last.n b", "next.n c"), expected)
+        flat_runs = runs.selectExpr("key", "run_no", "value", "n_rows", "first.n a", "last.n b", "next.n c")
+        assert_same_rows(flat_runs, expected)
 
 
 def test_broadcast_check_follows_the_sessions_threshold(spark, skewed):
@@ -123,7 +130,8 @@ def test_typo_join_finds_every_pair_once(spark):
         edit = rng.choice([long[:place] + "x" + long[place:], long[:place] + "x" + long[place + 1 :]])
         texts += [long, edit] * 2
     rows = [(f"r{n}", str(n // 2 % 2), text) for n, text in enumerate(texts)]
-    expected = [(a, b, k, edits(s, t)) for (a, k, s), (b, m, t) in combinations(sorted(rows), 2) if k == m and edits(s, t) < 2]
+    pairs = [(a, b, k, edits(s, t)) for (a, k, s), (b, m, t) in combinations(sorted(rows), 2) if k == m]
+    expected = [pair for pair in pairs if pair[-1] < 2]
     frame = spark.createDataFrame(pa.table(list(zip(*rows)), ["id", "block", "text"]))
     assert_same_rows(similar_text_pairs(frame, "block", "text", rows_per_tile=4), expected)
 

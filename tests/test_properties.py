@@ -62,5 +62,5 @@ def test_both_json_readers_agree_with_a_strict_parser(spark, texts):
 @given(texts=st.lists(date_like, min_size=50, max_size=50))
 def test_dates_agree_with_pythons_calendar(spark, texts):
     parsed = parse_instant(F.col("text"))
-    rows = spark.createDataFrame(pa.table({"text": texts})).select("text", parsed.alias("a"), utc_day(parsed).alias("b"))
+    rows = spark.createDataFrame(pa.table({"text": texts})).withColumns({"time": parsed, "day": utc_day(parsed)})
     assert_same_rows(rows, [(text, instant(text), instant(text) and instant(text).date()) for text in texts])

@@ -121,7 +121,9 @@ def test_database_consumer_is_independent_of_batches(spark, feed, tmp_path):
     assert_same_rows(consumer.quarantine.read().drop("msg_value"), refused)
 
 
-@pytest.mark.parametrize("target, n_writes", [("files", n) for n in (1, 2, 3, 4)] + [("database", n) for n in (3, 4, 5)])
+@pytest.mark.parametrize(
+    "target, n_writes", [("files", n) for n in (1, 2, 3, 4)] + [("database", n) for n in (3, 4, 5)]
+)
 def test_consumer_survives_a_crash_between_any_two_writes(spark, tmp_path, target, n_writes):
     if target == "files":
         users = UsersTable(spark, str(tmp_path / "users"))
