@@ -133,7 +133,7 @@ def test_consumer_survives_a_crash_between_any_two_writes(spark, tmp_path, targe
     consumer.load(frame(spark, "topic_messages", [message(1, user("a", first_name="Later"), seconds=9)]))
     late = [message(2, user("a", first_name="Earlier")), message(3, user("b")), message(4, b"damaged")]
 
-    with crash_after(n_writes, (ParquetTable, "append"), (DatabaseTable, "append")):
+    with crash_after(n_writes, (ParquetTable, "append"), (DatabaseTable, "append"), (DatabaseTable, "replace")):
         consumer.load(frame(spark, "topic_messages", late))
     consumer.load(frame(spark, "topic_messages", late))
 
