@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.jobs import end_to_end, fetching, loading, producer
+from rollcall.jobs import end_to_end, fetching, loading, maintenance, producer
 from rollcall.jobs.cycle import IngestCycle
 from rollcall.plans.catalog import all_queries
 from rollcall.reports.dashboard import dashboard_report
@@ -79,9 +79,8 @@ def cycle(spark: SparkSession, args: Args) -> DataFrame:
 
 def load_snapshots(spark: SparkSession, args: Args) -> None:
     """Insert the users of snapshot files into the users table."""
-    files = read_snapshot_files(spark, args.snapshots, json_lines=args.json_lines)
     quarantine = loading.record_quarantine(spark, f"{args.state}/refused_records")
-    loading.load_snapshots(files, _user_store(spark, args), quarantine)
+    loading.load_snapshots(_snapshot_files(spark, args), _user_store(spark, args), quarantine)
 
 
 def load_responses(spark: SparkSession, args: Args) -> DataFrame:
@@ -89,6 +88,45 @@ def load_responses(spark: SparkSession, args: Args) -> DataFrame:
     return end_to_end.responses_to_yearly_report(_responses(spark, args), _user_store(spark, args)).orderBy("reg_year")
 
 
+def republish(spark: SparkSession, args: Args) -> DataFrame:
+    """Publish the users who are in a snapshot but not on the topic."""
+    topic = _topic(spark, args)
+    return producer.republish_unsent_users(_snapshot_files(spark, args), topic.read(), topic)
+
+
+def backfill(spark: SparkSession, args: Args) -> None:
+    """Publish the whole users table, so that a new consumer can start from the topic."""
+    producer.backfill_topic(_user_store(spark, args).read(), _topic(spark, args))
+
+
+def upsert(spark: SparkSession, args: Args) -> None:
+    """Copy a table of 11 text columns, giving every id its newest profile from the topic."""
+    quarantine = message_quarantine(spark, f"{args.state}/invalid_messages")
+    maintenance.upsert_latest_profiles(_text_users(spark, args), _topic(spark, args).read(), args.target, quarantine)
+
+
+def migrate(spark: SparkSession, args: Args) -> None:
+    """Copy a table of 11 text columns to the 13 typed ones, filling dob and age from the topic."""
+    bad_dates = f"{args.state}/bad_dates"
+    maintenance.migrate_users_table(_text_users(spark, args), _topic(spark, args).read(), args.target, bad_dates)
+
+
+def repair(spark: SparkSession, args: Args) -> DataFrame:
+    """Copy the users table with its lost postcodes restored from the topic or the snapshots."""
+    users, messages = _user_store(spark, args).read(), _topic(spark, args).read()
+    return maintenance.repair_post_codes(users, messages, _snapshot_files(spark, args), args.target)
+
+
+def export(spark: SparkSession, args: Args) -> DataFrame:
+    """Copy the users table, split by year of registration."""
+    return maintenance.export_users_by_year(_user_store(spark, args).read(), args.target).orderBy("reg_year")
+
+
+def compact(spark: SparkSession, args: Args) -> None:
+    """Copy the users table into few files, for the consumer to carry on with."""
+    maintenance.compact_users_table(_users_table(spark, args), args.target)
+
+
 def dashboard(spark: SparkSession, args: Args) -> DataFrame:
     """Report total users, genders, the commonest postcodes and registrations per year."""
     return dashboard_report(_user_store(spark, args).read()).orderBy("section", "place")
@@ -112,6 +150,10 @@ def _responses(spark: SparkSession, args: Args) -> DataFrame:
     return spark.read.schema(RESPONSE).parquet(args.responses)
 
 
+def _snapshot_files(spark: SparkSession, args: Args) -> DataFrame:
+    return read_snapshot_files(spark, args.snapshots, json_lines=args.json_lines)
+
+
 def _topic(spark: SparkSession, args: Args) -> Topic:
     if args.kafka:
         return KafkaTopic(spark, args.kafka, args.topic_name)
@@ -134,6 +176,12 @@ def _user_store(spark: SparkSession, args: Args) -> UserStore:
     return DatabaseUsers(table, args.users)
 
 
+def _text_users(spark: SparkSession, args: Args) -> DataFrame:
+    if not (args.text_columns or args.jdbc_url):
+        raise SystemExit(f"'{args.command}' needs a table of text columns: pass --text-columns or --jdbc-url.")
+    return _user_store(spark, args).read()
+
+
 def _parser() -> Parser:
     parser = Parser(prog="rollcall", description="Collect, load, audit and report on user profiles.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -157,15 +205,18 @@ def _parser() -> Parser:
     option = command(produce, _responses_option, _topic_options, _state_option)
     option("--snapshot", required=True, help="folder of the snapshot, which is replaced")
 
-    command(ingest, _topic_options, _table_options, _database_options, _state_option, _every_option)
+    command(ingest, _topic_options, _store_options, _state_option, _every_option)
     command(cycle, _run_option, _responses_option, _topic_options, _table_options, _state_option, _output_option)
-
-    option = command(load_snapshots, _table_options, _database_options, _state_option)
-    option("--snapshots", required=True, help="files that each hold one JSON array of users")
-    option("--json-lines", action="store_true", help="the files hold one user per line instead")
-
-    command(load_responses, _responses_option, _table_options, _database_options, _output_option)
-    command(dashboard, _table_options, _database_options, _output_option)
+    command(load_snapshots, _snapshot_options, _store_options, _state_option)
+    command(load_responses, _responses_option, _store_options, _output_option)
+    command(republish, _snapshot_options, _topic_options, _output_option)
+    command(backfill, _store_options, _topic_options)
+    command(upsert, _store_options, _topic_options, _target_option, _state_option)
+    command(migrate, _store_options, _topic_options, _target_option, _state_option)
+    command(repair, _store_options, _topic_options, _snapshot_options, _target_option, _output_option)
+    command(export, _store_options, _target_option, _output_option)
+    command(compact, _table_options, _target_option)
+    command(dashboard, _store_options, _output_option)
 
     option = command(watch, _topic_options, _state_option, _every_option, _output_option)
     option("job", choices=TOPIC_JOBS)
@@ -184,6 +235,11 @@ def _responses_option(parser: Parser) -> None:
     parser.add_argument("--responses", required=True, help="folder of landed responses")
 
 
+def _snapshot_options(parser: Parser) -> None:
+    parser.add_argument("--snapshots", required=True, help="files that each hold one JSON array of users")
+    parser.add_argument("--json-lines", action="store_true", help="the files hold one user per line instead")
+
+
 def _topic_options(parser: Parser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the topic")
@@ -197,12 +253,17 @@ def _table_options(parser: Parser) -> None:
     parser.add_argument("--register-as", metavar="DATABASE.TABLE", help="create it in the catalog too, if missing")
 
 
-def _database_options(parser: Parser) -> None:
+def _store_options(parser: Parser) -> None:
+    _table_options(parser)
     parser.add_argument("--jdbc-url", help="keep the users in this database, and only their origins in --users")
     parser.add_argument("--jdbc-table", default="users")
     parser.add_argument("--connections", type=int, default=8, help="connections to the database at once")
 
 
+def _target_option(parser: Parser) -> None:
+    parser.add_argument("--target", required=True, help="folder of the copy; an earlier copy there is replaced")
+
+
 def _state_option(parser: Parser) -> None:
     parser.add_argument("--state", required=True, help="folder for the job's progress and quarantine")
 

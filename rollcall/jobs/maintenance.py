@@ -16,6 +16,7 @@ from rollcall.operators.snapshots import RECORD_ORDER, user_records
 from rollcall.operators.users import with_typed_dates
 from rollcall.schemas import ARRIVAL, DETAIL_FIELDS, FLAT_FIELDS, LENGTH_LIMITS, POSITION, TABLE_FIELDS
 from rollcall.sources.tables import ParquetTable, save_table
+from rollcall.sources.users_table import UsersTable
 from rollcall.workspace import materialize, scratch_tables
 
 
@@ -82,6 +83,12 @@ def export_users_by_year(users: DataFrame, target: str) -> DataFrame:
     )
 
 
+def compact_users_table(users: UsersTable, target: str) -> UsersTable:
+    """Write the table in files of even size and without displaced rows. Origins stay, so loaders can carry on there."""
+    save_table(users.read_with_lineage().hint("rebalance"), target)
+    return UsersTable(users.spark, target, users.schema)
+
+
 def write_profile_history(messages: DataFrame, target: str) -> DataFrame:
     """Write each user's profile versions with the time from which, and until which, each was the newest.
 

@@ -11,17 +11,41 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.schemas import LONG, record
-
 KEYS_PER_BLOCK = 24
-_WORDS = tuple(f"word_{number}" for number in range(8))
+# A filter of this many keys takes 90 MB.
+MAX_BROADCAST_KEYS = 30_000_000
 
-BLOOM_FILTER = record(n_blocks=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
+_WORDS = tuple(f"word_{number}" for number in range(8))
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
+def build_filter(rows: DataFrame, key: Column | str) -> DataFrame:
     """The filter of the values of `key`, sized for as many keys as there are rows."""
-    n_blocks = max(1, math.ceil(rows.count() / KEYS_PER_BLOCK))
+    return _build(rows, key, _blocks_for(rows.count()))
+
+
+def probe_filter(rows: DataFrame, key: Column | str, bloom_filter: DataFrame, name: str) -> DataFrame:
+    """Add to rows with distinct keys whether the filter may hold the key. False is certain."""
+    some_block = bloom_filter.select("n_blocks").first()
+    return _probe(rows, key, bloom_filter, some_block.n_blocks if some_block else 1, name)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Column | str) -> DataFrame:
+    """Drop, without shuffling them, nearly all `rows` whose key isn't among the `wanted` ones.
+
+    The filter is broadcast for that. If there are too many wanted keys, no rows are dropped.
+    """
+    n_keys = wanted.count()
+    if n_keys > MAX_BROADCAST_KEYS:
+        return rows
+    bloom_filter = F.broadcast(_build(wanted, key, _blocks_for(n_keys)))
+    return _probe(rows, key, bloom_filter, _blocks_for(n_keys), "_admitted").where("_admitted").drop("_admitted")
+
+
+def _blocks_for(n_keys: int) -> int:
+    return max(1, math.ceil(n_keys / KEYS_PER_BLOCK))
+
+
+def _build(rows: DataFrame, key: Column | str, n_blocks: int) -> DataFrame:
     return (
         rows.groupBy(_block(key, n_blocks).alias("block"))
         .agg(*(F.bit_or(_bit(key, word)).alias(word) for word in _WORDS))
@@ -29,10 +53,7 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str) -> DataFrame:
-    """Add to rows with distinct keys whether the filter may hold the key. False is certain."""
-    some_block = bloom_filter.select("n_blocks").first()
-    n_blocks = some_block.n_blocks if some_block else 1
+def _probe(rows: DataFrame, key: Column | str, bloom_filter: DataFrame, n_blocks: int, name: str) -> DataFrame:
     all_set = reduce(and_, (F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS))
     return (
         rows.withColumn("block", _block(key, n_blocks))
@@ -41,10 +62,10 @@ def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str)
     )
 
 
-def _block(key: str, n_blocks: int) -> Column:
+def _block(key: Column | str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_blocks))
 
 
-def _bit(key: str, word: str) -> Column:
+def _bit(key: Column | str, word: str) -> Column:
     place = F.pmod(F.xxhash64(key, F.lit(word)), F.lit(64)).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

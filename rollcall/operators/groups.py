@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.sizing import is_broadcastable, shuffle_partitions
+from rollcall.operators.bloom import prefilter
+from rollcall.operators.sizing import estimated_bytes, is_broadcastable, shuffle_partitions
 from rollcall.workspace import materialize
 
 # Hot keys are found in a sample of this share of the rows. A key with fewer rows than the minimum is never hot.
@@ -20,6 +21,7 @@ MIN_HOT_KEY_ROWS = 5_000
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 8
+_WORTH_FILTERING_RATIO = 5
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -76,11 +78,15 @@ def with_shared_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column, s
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of a large `table` whose key occurs in `batch`.
 
-    If the batch's keys can be broadcast, the other rows are dropped as the table is scanned. If not, dropping them
-    would take the very shuffle that it is meant to save, so the table is returned whole.
+    The other rows are dropped as the table is scanned: by the batch's keys if they can be broadcast, else by a Bloom
+    filter of them. A table that isn't much larger than the batch is returned whole, as little could be saved.
     """
     wanted = batch.select(*keys)
-    return table.join(wanted, list(keys), "left_semi") if is_broadcastable(wanted) else table
+    if is_broadcastable(wanted):
+        return table.join(wanted, list(keys), "left_semi").select(*table.columns)
+    if estimated_bytes(table.select(*keys)) > _WORTH_FILTERING_RATIO * estimated_bytes(wanted):
+        return prefilter(table, wanted, F.xxhash64(*keys))
+    return table
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,13 @@
 """An exact join of texts that are at most one typo apart, without comparing all pairs.
 
-An edit inserts, deletes or replaces one code point, so two such texts agree everywhere but in one place.
+An edit inserts, deletes or replaces one code point, so two such texts agree on all that comes before one place and all
+that comes after it. The search closes in on that place: first by segments, with hashes, and then place by place.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import with_key_values, with_shared_key
+from rollcall.operators.groups import lookup, with_shared_key
 from rollcall.operators.sizing import shuffle_partitions
 from rollcall.workspace import materialize
 
@@ -20,83 +21,81 @@ def similar_text_pairs(rows: DataFrame, block: str, text: str, rows_per_tile: in
     """Each pair of rows (`id_a` < `id_b`) in one `block` whose texts are at `distance` 0 or 1, once.
 
     Distinct texts are matched first and only then expanded to their rows. The rows of a very common text are dealt
-    into tiles, and each pair of tiles is a piece of work of its own, so that many tasks share its result.
+    into tiles, so that many tasks share the pairs that it is part of.
     """
-    suspects = materialize(_possibly_similar(rows, block, text))
-    tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("n_rows") / rows_per_tile))
-    members = with_key_values(suspects, [text, block], F.count("*").alias("n_rows"), spread_by=["id"])
-    members = materialize(members.withColumn("tile", tile))
-
-    repeated = members.where(F.col("n_rows") > 1).select(block, text, text).distinct()
-    matches = one_edit_pairs(members.select(block, text).distinct(), block, text).union(repeated)
-    a, b = (members.select(block, text, "tile", "id").toDF(block, f"text_{s}", f"tile_{s}", f"id_{s}") for s in "ab")
+    segments = _shared_segments(rows.select("id", block, text).toDF("id", "block", "text"))
+    # All rows with one text have the same segments left, so counting any of these counts the rows.
+    by_text = segments.groupBy("text", "block", "shorter", "start", "end").agg(F.count("*").alias("n_rows"))
+    repeated = by_text.where(F.col("n_rows") > 1).select("block", "text", "n_rows", "text", "n_rows")
+    matches = materialize(_one_edit_pairs(by_text).union(repeated).distinct())
+
+    def n_tiles(side: str) -> Column:
+        return F.ceil(F.col(f"n_{side}") / rows_per_tile)
+
+    matched = matches.select("text_a", "block", "n_a").union(matches.select("text_b", "block", "n_b")).distinct()
+    suspects = segments.select(F.col("text").alias("text_a"), "block", "id")
+    members = materialize(
+        lookup(suspects, matched, ["text_a", "block"], spread_by=["id"], how="inner")
+        .select("text_a", "block", F.pmod(F.xxhash64("id"), n_tiles("a")).alias("tile_a"), F.col("id").alias("id_a"))
+        .distinct()
+    )
+    a_keys, b_keys = ["text_a", "block", "tile_a"], ["text_b", "block", "tile_b"]
     return (
-        matches.join(a.drop("id_a").distinct(), ["text_a", block])
-        .join(b.drop("id_b").distinct(), ["text_b", block])
-        .repartition(shuffle_partitions(rows), "text_a", block, "tile_a")
-        .join(a, ["text_a", block, "tile_a"])
-        .join(b, ["text_b", block, "tile_b"])
+        matches.withColumn("tile_a", F.explode(F.sequence(F.lit(0), n_tiles("a") - 1)))
+        .repartition(shuffle_partitions(rows), *a_keys)
+        .join(members, a_keys)
+        .withColumn("tile_b", F.explode(F.sequence(F.lit(0), n_tiles("b") - 1)))
+        .join(members.toDF(*b_keys, "id_b"), b_keys)
         .where((F.col("text_a") != F.col("text_b")) | (F.col("id_a") < F.col("id_b")))
         .select(
             F.least("id_a", "id_b").alias("id_a"),
             F.greatest("id_a", "id_b").alias("id_b"),
-            block,
+            F.col("block").alias(block),
             (F.col("text_a") != F.col("text_b")).cast("int").alias("distance"),
         )
     )
 
 
-def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
-    """Among distinct (`block`, `text`) rows, each pair (`block`, `text_a`, `text_b`) exactly one edit apart, once.
+def _shared_segments(rows: DataFrame) -> DataFrame:
+    """Each row's segments (`start`, `end`) outside which another row of its block may have the same text.
 
-    Either both texts leave the same rest when the place of the edit is cut out, or cutting it out of the longer leaves
-    the shorter. Both are equality joins whose matches are all results, so no size of block wastes any work.
+    Segments divide the `shorter` text of a pair. Each text takes part both as the shorter and as the longer one.
     """
-    whole, place = F.col(text), F.col("place")
-    rest = F.concat(F.substr(whole, F.lit(1), place - 1), F.substr(whole, place + 1))
-    # Spark's size estimate ignores that every text becomes many rows, so it is told not to broadcast them.
-    cuts = (
-        texts.where(whole != "")
-        .select(block, text, F.explode(F.sequence(F.lit(1), F.length(whole))).alias("place"))
-        .select(rest.alias("rest"), block, "place", F.substr(whole, place, F.lit(1)).alias("cut"))
-        .hint("merge")
-    )
-
-    def restored(cut: str) -> Column:
-        return F.overlay("rest", cut, place, F.lit(0))
-
-    replaced = (
-        cuts.join(cuts.withColumnRenamed("cut", "other_cut"), ["rest", block, "place"])
-        .where(F.col("cut") < F.col("other_cut"))
-        .select(block, restored("cut").alias("text_a"), restored("other_cut").alias("text_b"))
-    )
-    # Cutting either letter of a doubled pair leaves the same rest, so only the first of equal neighbours is cut.
-    starts_run = (place == 1) | (F.substr(F.col("rest"), place - 1, F.lit(1)) != F.col("cut"))
-    deleted = (
-        cuts.where(starts_run)
-        .join(texts.select(whole.alias("rest"), block), ["rest", block])
-        .select(block, F.col("rest").alias("text_a"), restored("cut").alias("text_b"))
-    )
-    return replaced.union(deleted)
-
-
-def _possibly_similar(rows: DataFrame, block: str, text: str) -> DataFrame:
-    """Drops rows that can't have a partner, at the cost of a few hashes each; every row that has one stays.
-
-    Divide the shorter text of a pair into segments. The edit lies in one of them, so both texts agree on all that
-    comes before it and all that comes after. Each text is hashed that way both as the shorter and as the longer.
-    Segments whose hash no other row has are dropped, and the rest are divided again.
-    """
-    shorter, start, end, piece = map(F.col, ("shorter", "start", "end", "piece"))
-    segments = rows.select("id", block, text, F.explode(F.array(F.length(text), F.length(text) - 1)).alias("shorter"))
+    text, shorter, start, end, piece = map(F.col, ("text", "shorter", "start", "end", "piece"))
+    segments = rows.withColumn("shorter", F.explode(F.array(F.length(text), F.length(text) - 1))).where(shorter >= 0)
     segments = segments.withColumns({"start": F.lit(0), "end": shorter})
-    for level, n_pieces in enumerate(_SPLITS):
+    for most_pieces in _SPLITS:
+        n_pieces = F.greatest(F.least(end - start, F.lit(most_pieces)), F.lit(1))
         lower, upper = (start + ((end - start) * n / n_pieces).cast("int") for n in (piece, piece + 1))
-        signed = (
-            (materialize(segments) if level else segments)
-            .withColumn("piece", F.explode(F.lit(list(range(n_pieces)))))
+        hashed = (
+            segments.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
             .withColumns({"start": lower, "end": upper})
-            .withColumn("hash", F.xxhash64(block, shorter, start, F.left(text, start), F.right(text, shorter - end)))
+            .withColumn("hash", F.xxhash64("block", shorter, start, F.left(text, start), F.right(text, shorter - end)))
         )
-        segments = with_shared_key(signed, ["hash"], spread_by=["id"]).select(*segments.columns)
-    return segments.select("id", block, text).distinct()
+        segments = materialize(with_shared_key(hashed, ["hash"], spread_by=["id"]).select(*segments.columns))
+    return segments
+
+
+def _one_edit_pairs(segments: DataFrame) -> DataFrame:
+    """The pairs of texts, each with its number of rows, that are exactly one edit apart within these segments.
+
+    Cutting one code point or none out of both texts at the place of the edit leaves the same rest. That is an equality
+    join whose matches are all results, so no size of block wastes any work. A pair may be found more than once.
+    """
+    text, place, width = map(F.col, ("text", "place", "width"))
+    keys = ["rest", "block", "place"]
+    # Spark's size estimate ignores that every segment becomes several rows, so it is told not to broadcast them.
+    cuts = (
+        segments.withColumn("place", F.explode(F.sequence(F.col("start") + 1, F.col("end") + 1)))
+        .withColumn("width", F.explode(F.sequence(F.length(text) - F.col("shorter"), F.lit(1))))
+        .withColumn("rest", F.overlay(text, F.lit(""), place, width))
+        .select(*keys, F.substr(text, place, width).alias("cut"), "n_rows")
+        .hint("merge")
+    )
+    text_a, text_b = (F.overlay("rest", f"cut_{side}", place, F.lit(0)).alias(f"text_{side}") for side in "ab")
+    return (
+        cuts.toDF(*keys, "cut_a", "n_a")
+        .join(cuts.toDF(*keys, "cut_b", "n_b"), keys)
+        .where(F.col("cut_a") < F.col("cut_b"))
+        .select("block", text_a, "n_a", text_b, "n_b")
+    )

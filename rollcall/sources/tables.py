@@ -14,6 +14,9 @@ from rollcall.workspace import check_replaceable, child_names, exists
 # A backlog is worked off in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# Whatever the session's defaults, an overwrite replaces the whole table and a finished write leaves a _SUCCESS file.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -64,7 +67,7 @@ class ParquetTable:
         return self.read()
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = conformed(rows, self.schema).write.option("partitionOverwriteMode", "static")
+        writer = conformed(rows, self.schema).write.options(**_WRITE_OPTIONS)
         writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by) or None)
 
 

@@ -7,7 +7,7 @@ import pytest
 from rollcall.cli import main
 from tests.brute_force import Tables, reports
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import profile, response, write_table
+from tests.made_up import profile, response, stored, user, write_table
 
 
 @pytest.fixture
@@ -57,3 +57,18 @@ def test_every_loader_fills_a_database_alike(run, tmp_path):
         table = f"--jdbc-url jdbc:derby:@database;create=true --jdbc-table users_{n} --users @ledger_{n}"
         run(f"{loader} {table}")
         assert run(f"dashboard {table} --output @report_{n}").where("section = 'total'").first().n_users == 3
+
+
+def test_upkeep_commands_build_on_each_others_copies(run, tmp_path):
+    write_table(tmp_path / "v0/part.parquet", "stored_users", [stored("a", post_code=None), stored("b")])
+    (tmp_path / "snapshot.json").write_text(json.dumps([user("a", post_code=77), user("unsent")]))
+    topic, text = "--topic-folder @topic", "--text-columns --topic-folder @topic"
+
+    run(f"backfill --users @v0 {text}")
+    assert rows_of(run(f"republish --snapshots @snapshot.json {topic} --output @a").select("id")) == [("unsent",)]
+    run(f"upsert --users @v0 {text} --target @v1 --state @state")
+    repaired = run(f"repair --users @v1 {text} --snapshots @snapshot.json --target @v2 --output @b")
+    assert rows_of(repaired) == [("a", "77", "snapshot")]
+    run(f"migrate --users @v2 {text} --target @v3 --state @state")
+    run("compact --users @v3 --target @v4")
+    assert rows_of(run("export --users @v4 --target @v5 --output @c").select("reg_year", "n_users")) == [(2011, 3)]

@@ -9,8 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators import groups
-from rollcall.operators.bloom import build_filter, probe_filter
+from rollcall.operators import bloom, groups
 from rollcall.operators.components import connected_components
 from rollcall.operators.ordered import collapse_runs, counter_slices, number_rows, summarize_exactly, with_preceding
 from rollcall.operators.sizing import is_broadcastable
@@ -81,6 +80,17 @@ class TestHotKeys:
         assert_same_rows(flat_runs, expected)
 
 
+@pytest.mark.parametrize("max_keys, most_rows", [(1_000, 600), (10, N_ROWS)])
+def test_large_table_is_narrowed_to_a_batch_that_cannot_be_broadcast(
+    skewed, without_broadcasts, monkeypatch, max_keys, most_rows
+):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_KEYS", max_keys)
+    batch = materialize(skewed.where("n % 90 = 0"))
+    narrowed = rows_of(groups.narrowed_to(skewed, batch, ["n", "key"]))
+    assert set(rows_of(batch)) <= set(narrowed)
+    assert 0.8 * most_rows < len(narrowed) <= most_rows
+
+
 def test_broadcast_check_follows_the_sessions_threshold(spark, skewed):
     try:
         for threshold, expected in {"-1": False, "1000": False, "2k": False, "10MB": True, "10485760b": True}.items():
@@ -138,6 +148,7 @@ def test_typo_join_finds_every_pair_once(spark):
 
 def test_bloom_filter_admits_all_its_keys_and_few_others(spark):
     keys = spark.range(40_000).select("id", F.col("id").cast("string").alias("key"))
-    probed = probe_filter(keys, "key", build_filter(keys.where("id < 20000"), "key"), "admitted").where("admitted")
+    bloom_filter = bloom.build_filter(keys.where("id < 20000"), "key")
+    probed = bloom.probe_filter(keys, "key", bloom_filter, "admitted").where("admitted")
     assert probed.where("id < 20000").count() == 20_000
     assert probed.where("id >= 20000").count() < 30

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rollcall.jobs.maintenance import compact_users_table
 from rollcall.operators.offsets import committed_positions
 from rollcall.operators.users import with_typed_dates
 from rollcall.plans.targets import relational_table, table_starting_as
@@ -107,6 +108,16 @@ def test_consumer_keeps_the_earliest_message_whichever_batch_brings_it(spark, fe
     assert_same_rows(recovery.message_outcomes(users, consumer.quarantine), loads.ingest_crash_recovery(feed.tables))
 
 
+def test_consumer_carries_on_in_a_compacted_table(spark, feed, tmp_path):
+    users, quarantine = UsersTable(spark, f"{tmp_path}/users", TYPED_USER), message_quarantine(spark, f"{tmp_path}/q")
+    for part in range(3):
+        feed.deliver(part)
+        Consumer(users, quarantine).consume(feed.arrived.stream("topic_messages"), f"{tmp_path}/checkpoint")
+        users = compact_users_table(users, f"{tmp_path}/users-{part}")
+    assert len(users.read().inputFiles()) == 1
+    assert_same_rows(recovery.message_outcomes(users, quarantine), loads.ingest_crash_recovery(feed.tables))
+
+
 def test_database_consumer_is_independent_of_batches(spark, feed, tmp_path):
     table = relational_table(spark, str(tmp_path))
     table.append(feed.whole.users())
