@@ -23,7 +23,7 @@ def segment_users(users: DataFrame, n_segments: int = 5, seed: int = 0) -> DataF
     point = F.array(*((_micros(name) - mean) / (spread or 1.0) for name, (mean, spread) in moments.asDict().items()))
     points = dated.withColumn("features", array_to_vector(point))
     # With one seeding step per segment, even points that lie almost together are found as separate starting centres.
-    k_means = KMeans(k=n_segments, predictionCol="segment", initSteps=n_segments, tol=0.01, maxIter=50, seed=seed)
+    k_means = KMeans(k=n_segments, predictionCol="segment", initSteps=n_segments, tol=0.001, maxIter=50, seed=seed)
     return k_means.fit(points).transform(points).drop("features")
 
 

@@ -78,21 +78,18 @@ def with_shared_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column, s
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of a large `table` whose key occurs in `batch`.
 
-    The other rows are dropped as the table is scanned: by the batch's keys if they can be broadcast, else by a Bloom
-    filter of them. A table that isn't much larger than the batch is returned whole, as little could be saved.
+    Most other rows are dropped as the table is scanned, by a Bloom filter of the batch's keys, so that a small batch
+    doesn't cost a shuffle of the whole table. A table that is small, or not much larger than the batch, stays whole.
     """
-    wanted = batch.select(*keys)
-    if is_broadcastable(wanted):
-        return table.join(wanted, list(keys), "left_semi").select(*table.columns)
-    if estimated_bytes(table.select(*keys)) > _WORTH_FILTERING_RATIO * estimated_bytes(wanted):
-        return prefilter(table, wanted, F.xxhash64(*keys))
-    return table
+    known, wanted = table.select(*keys), batch.select(*keys)
+    if is_broadcastable(known) or estimated_bytes(known) <= _WORTH_FILTERING_RATIO * estimated_bytes(wanted):
+        return table
+    return prefilter(table, wanted, F.xxhash64(*keys))
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key isn't in a large `table`. Keys must not repeat heavily on either side."""
-    known = table.select(*keys)
-    return batch.join(known if is_broadcastable(known) else narrowed_to(known, batch, keys), list(keys), "left_anti")
+    return batch.join(narrowed_to(table.select(*keys), batch, keys), list(keys), "left_anti")
 
 
 def _salts_by_weight(weighted: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -1,5 +1,7 @@
 """Streaming checks of the topic against the users table and against the snapshots."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from rollcall.workspace import materialize, scratch_tables
 class EmailConflicts(StreamJob):
     """Raises one alert for each message whose email belongs to stored users with other ids.
 
-    The `users` are summed up per email at the start, so a message looks up one row however many share its email.
+    The `users` are summed up per email once, so a message looks up one row however many share its email.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
@@ -24,10 +26,7 @@ class EmailConflicts(StreamJob):
         self._alerts = self.batch_log(
             "alerts", msg_partition=LONG, msg_offset=LONG, id=TEXT, email=TEXT, n_others=LONG, other_id=TEXT
         )
-        owners = users.select("id", comparable(F.col("email")).alias("email"))
-        per_email = owners.groupBy("email").agg(F.count("*").alias("n_owners"), F.min("id").alias("least"))
-        self._emails = materialize(per_email)
-        self._co_owners = _co_owners(owners, self._emails.where(F.col("n_owners") > 1))
+        self._owners = users.select("id", comparable(F.col("email")).alias("email"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return user_messages(messages, "email").select(*POSITION, "id", comparable(F.col("email")).alias("email"))
@@ -46,12 +45,19 @@ class EmailConflicts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-
-def _co_owners(owners: DataFrame, shared_emails: DataFrame) -> DataFrame:
-    """Each owner (`id`, `email`) of a shared email with the `least_other` id among its owners."""
-    sharing = lookup(owners, shared_emails, ["email"], spread_by=["id"], how="inner")
-    later = materialize(sharing.where(F.col("id") != F.col("least")).select("id", "email", "least"))
-    return later.union(later.groupBy("least", "email").agg(F.min("id"))).withColumnRenamed("least", "least_other")
+    @cached_property
+    def _emails(self) -> DataFrame:
+        """Each stored email with its number of owners and the least of their ids."""
+        per_email = self._owners.groupBy("email")
+        return materialize(per_email.agg(F.count("*").alias("n_owners"), F.min("id").alias("least")))
+
+    @cached_property
+    def _co_owners(self) -> DataFrame:
+        """Each owner (`id`, `email`) of a shared email with the `least_other` id among its owners."""
+        shared = self._emails.where(F.col("n_owners") > 1)
+        sharing = lookup(self._owners, materialize(shared), ["email"], spread_by=["id"], how="inner")
+        later = materialize(sharing.where(F.col("id") != F.col("least")).select("id", "email", "least"))
+        return later.union(later.groupBy("least", "email").agg(F.min("id"))).withColumnRenamed("least", "least_other")
 
 
 class DeliveryCheck(StreamJob):
