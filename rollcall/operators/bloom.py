@@ -15,12 +15,15 @@ KEYS_PER_BLOCK = 24
 # A filter of this many keys takes 90 MB.
 MAX_BROADCAST_KEYS = 30_000_000
 
+# Keeps the overhead of files small beside the filter itself when it is written.
+_MIN_BLOCKS_PER_FILE = 5_000
 _WORDS = tuple(f"word_{number}" for number in range(8))
 
 
 def build_filter(rows: DataFrame, key: Column | str) -> DataFrame:
     """The filter of the values of `key`, sized for as many keys as there are rows."""
-    return _build(rows, key, _blocks_for(rows.count()))
+    n_blocks = _blocks_for(rows.count())
+    return _build(rows, key, n_blocks).coalesce(math.ceil(n_blocks / _MIN_BLOCKS_PER_FILE))
 
 
 def probe_filter(rows: DataFrame, key: Column | str, bloom_filter: DataFrame, name: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """The consumer's saved positions in the partitions of the topic."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import last_per_key, lookup
 
+_MAX_SCAN_CONDITIONS = 128
+
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Each partition's `committed_offset`: that of its latest commit, even if this was a rewind."""
@@ -22,3 +27,15 @@ def with_pending(messages: DataFrame, positions: DataFrame) -> DataFrame:
 def beyond_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The messages that a consumer at these positions has yet to read."""
     return with_pending(messages, positions).where("is_pending").drop("is_pending")
+
+
+def scan_condition(positions: DataFrame) -> Column:
+    """A condition of literals that all pending messages meet, by which a file scan can skip what was consumed.
+
+    It covers only so many partitions, so `beyond_positions` must still follow it.
+    """
+    conditions = (
+        (F.col("msg_partition") != partition) | (F.col("msg_offset") > offset)
+        for partition, offset in positions.take(_MAX_SCAN_CONDITIONS)
+    )
+    return reduce(and_, conditions, F.lit(True))

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.offsets import beyond_positions, committed_positions
+from rollcall.operators.offsets import beyond_positions, committed_positions, scan_condition
 from rollcall.schemas import LONG, POSITION, record
 from rollcall.sources.tables import BatchLog, ParquetTable, save_table
 from rollcall.sources.topics import FolderTopic
@@ -35,7 +35,7 @@ def resume_from_commits(
         consumer.load(beyond_positions(batch, positions))
         reached.write(batch.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset")), number)
 
-    run_batches(stream, load, f"{state_folder}/checkpoint")
+    run_batches(stream.where(scan_condition(positions)), load, f"{state_folder}/checkpoint")
 
     # A new commit has to sort after all earlier ones, whatever the clocks said that stamped those.
     last_id = all_commits.agg(F.zeroifnull(F.max("commit_id"))).scalar()

@@ -8,13 +8,15 @@ from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone far from UTC, with daylight saving, so that any dependence on the zone shows."""
+    folder = tmp_path_factory.mktemp("session")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -1,4 +1,4 @@
-"""Properties of the formats, on generated input."""
+"""Properties of the formats, on input that is made up, and in part damaged on purpose, by a generator."""
 
 import json
 from datetime import datetime
