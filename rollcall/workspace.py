@@ -62,6 +62,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def ensure_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` if it is missing, and return its absolute location."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def check_replaceable(folder: str, rows: DataFrame) -> None:
     """Raise unless `folder` is unused or holds the output of an earlier write, and `rows` don't depend on it."""
     spark = rows.sparkSession
