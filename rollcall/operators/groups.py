@@ -19,9 +19,11 @@ from rollcall.workspace import materialize
 HOT_KEY_SAMPLE = 0.01
 MIN_HOT_KEY_ROWS = 5_000
 
+# A table is filtered by the keys of a batch only if it is this many times larger.
+MIN_RATIO_TO_FILTER = 5
+
 _SALT = "_salt"
 _SALTS_PER_TASK = 8
-_WORTH_FILTERING_RATIO = 5
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -82,7 +84,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     doesn't cost a shuffle of the whole table. A table that is small, or not much larger than the batch, stays whole.
     """
     known, wanted = table.select(*keys), batch.select(*keys)
-    if is_broadcastable(known) or estimated_bytes(known) <= _WORTH_FILTERING_RATIO * estimated_bytes(wanted):
+    if is_broadcastable(known) or estimated_bytes(known) <= MIN_RATIO_TO_FILTER * estimated_bytes(wanted):
         return table
     return prefilter(table, wanted, F.xxhash64(*keys))
 
@@ -92,6 +94,13 @@ def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     return batch.join(narrowed_to(table.select(*keys), batch, keys), list(keys), "left_anti")
 
 
+def span_of(batch: DataFrame, column: str) -> tuple[Column, Column]:
+    """The least and greatest value of `column`, as literals by which Spark can skip files outside that span."""
+    data_type = batch.schema[column].dataType
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return F.lit(least).cast(data_type), F.lit(greatest).cast(data_type)
+
+
 def _salts_by_weight(weighted: DataFrame, keys: Sequence[str]) -> Column | None:
     """`salts_per_key` from rows that each stand for `n_rows`. At most two keys per shuffle partition are fetched."""
     key_hash, n_tasks = F.xxhash64(*keys), shuffle_partitions(weighted)

@@ -204,11 +204,11 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An empty 11-column table after the topic was loaded into it as one batch, and that batch was replayed."""
-    folder = fresh_folder(spark, "replay")
+    """An empty 11-column table after the topic was streamed into it, and all its messages were then replayed."""
+    data, folder = Dataset(spark, data_dir), fresh_folder(spark, "replay")
     consumer = Consumer(UsersTable(spark, f"{folder}/users"), message_quarantine(spark, f"{folder}/quarantine"))
-    for _ in range(2):
-        consumer.load(Dataset(spark, data_dir).messages(spread=False))
+    consumer.consume(data.stream("topic_messages"), f"{folder}/checkpoint")
+    consumer.load(data.messages(spread=False))
     return consumer.users.read()
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from rollcall.functions.dates import utc_day
+from rollcall.operators.groups import span_of
 from rollcall.schemas import MESSAGE, POSITION, extended
 from rollcall.sources.tables import ParquetTable
-from rollcall.streaming.batches import StreamJob, span_of
+from rollcall.streaming.batches import StreamJob
 
 
 class TopicArchive(StreamJob):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import MICROS_PER_SECOND, floor_div
 from rollcall.functions.text import comparable
-from rollcall.operators.groups import lookup
+from rollcall.operators.groups import lookup, span_of
 from rollcall.operators.messages import user_messages
 from rollcall.operators.snapshots import user_records
 from rollcall.schemas import LONG, POSITION, TEXT
-from rollcall.streaming.batches import StreamJob, span_of
+from rollcall.streaming.batches import StreamJob
 from rollcall.workspace import materialize, scratch_tables
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import MICROS_PER_SECOND, floor_div, utc_hour
-from rollcall.operators.groups import absent_from, narrowed_to
+from rollcall.operators.groups import absent_from, narrowed_to, span_of
 from rollcall.operators.messages import with_user_fields
 from rollcall.schemas import INSTANT, LONG, POSITION, TEXT
-from rollcall.streaming.batches import StreamJob, span_of
+from rollcall.streaming.batches import StreamJob
 
 
 class _MessageMonitor(StreamJob):
