@@ -1,36 +1,26 @@
 """Connected components of a graph of any size and diameter.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-ICDE 2020): each node merges into the neighbour, or itself, with the least hash. Every pass removes a constant share of
-the nodes on average, so the number of passes is logarithmic even for one long chain.
+The graph is contracted until no edge is left: in each pass, every node merges into the neighbour, or itself, that ranks
+first. Every other pass ranks by a fresh hash, which removes a constant share of the nodes on average (Bögeholz, Brand
+and Todor, "In-database connected component analysis", ICDE 2020), so the number of passes is logarithmic even for one
+long chain. The passes between rank by the nodes themselves, which folds a star around its least node at once.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import lookup, with_key_values
-from rollcall.schemas import record
 from rollcall.workspace import materialize
 
-# Once no more edges than this are left, a single task finishes faster than further passes would.
-EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (`a`, `b`), each `node` that is linked to another and the least node of its `component`."""
-    edges = _distinct_edges(edges)
-    merges = []
-    while edges.count() > edges_per_task:
-        merges.append(materialize(_choose_targets(edges, seed=len(merges))))
+    edges, merges = _distinct_edges(edges), []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_choose_targets(edges, len(merges))))
         edges = _distinct_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
 
-    targets = _resolve_remainder(edges)
-    if not merges:
-        return materialize(targets.withColumnRenamed("target", "component"))
+    targets = merges.pop()
     for merge in reversed(merges):
         targets = materialize(_follow(merge, "target", targets))
     named = with_key_values(targets, ["target"], F.min("node").alias("component"), spread_by=["node"])
@@ -42,11 +32,15 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     """Each `node` and the `target` that it merges into."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b"))
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(pass_no), end) if pass_no % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("choice"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("choice"))
         .groupBy("node")
         .agg(F.min("choice")["node"].alias("target"))
     )
@@ -57,23 +51,3 @@ def _follow(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     moves = targets.select(F.col("node").alias(column), F.col("target").alias("moved"))
     moved = lookup(rows, moves, [column], spread_by=rows.columns)
     return moved.withColumn(column, F.coalesce("moved", column)).select(*rows.columns)
-
-
-def _resolve_remainder(edges: DataFrame) -> DataFrame:
-    """Each `node` of a graph that fits in one task, with the least node of its component as `target`."""
-
-    def resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch[["a", "b"]].to_numpy() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends).ravel(), sort=True)
-        a, b = codes[0::2], codes[1::2]
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "target": nodes[root]})
-
-    node_type = edges.schema["a"].dataType
-    return edges.coalesce(1).mapInPandas(resolve, record(node=node_type, target=node_type))

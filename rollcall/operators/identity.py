@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import comparable, digits, is_blank
-from rollcall.operators.components import EDGES_PER_TASK, connected_components
+from rollcall.operators.components import connected_components
 from rollcall.operators.groups import lookup, with_key_values, with_shared_key
 from rollcall.operators.users import with_typed_dates
 from rollcall.workspace import materialize
@@ -25,7 +25,7 @@ def identifiers(users: DataFrame, *kinds: str) -> DataFrame:
     return users.select("id", F.inline(F.array(*entries))).where(F.col("identifier").isNotNull())
 
 
-def linked_users(users: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def linked_users(users: DataFrame) -> DataFrame:
     """`id` and `cluster_id` of the users who share an email or a phone with another user.
 
     A cluster follows such links through chains of any length and is named by its least id. Each shared identifier is
@@ -35,7 +35,7 @@ def linked_users(users: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Data
     anchor = F.min("id").alias("anchor")
     shared = with_shared_key(identifiers(users, "email", "phone"), ["identifier", "kind"], anchor, spread_by=["id"])
     anchored = materialize(shared.groupBy("id").agg(F.min("anchor").alias("a"), F.max("anchor").alias("b")))
-    components = connected_components(anchored.select("a", "b"), edges_per_task).withColumnRenamed("node", "a")
+    components = connected_components(anchored.select("a", "b")).withColumnRenamed("node", "a")
     clustered = lookup(anchored, components, ["a"], spread_by=["id"])
     return materialize(clustered.select("id", F.coalesce("component", "a").alias("cluster_id")))
 
@@ -45,9 +45,9 @@ def cluster_of_each_user(users: DataFrame, linked: DataFrame) -> DataFrame:
     return users.select("id").join(linked, "id", "left").withColumn("cluster_id", F.coalesce("cluster_id", "id"))
 
 
-def identity_clusters(users: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def identity_clusters(users: DataFrame) -> DataFrame:
     """`id`, `cluster_id` and `cluster_size` of every user."""
-    linked = linked_users(users, edges_per_task)
+    linked = linked_users(users)
     sized = with_key_values(linked, ["cluster_id"], F.count("*").alias("cluster_size"), spread_by=["id"])
     return cluster_of_each_user(users, sized).fillna(1, ["cluster_size"])
 

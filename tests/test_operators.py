@@ -121,14 +121,13 @@ def test_quantiles_are_exact_across_slices(skewed, without_broadcasts):
     assert_same_rows(summarize_exactly(rows, "key", "x", {"least": 0.0, "p30": 0.3, "greatest": 1.0}), expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 150, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_task):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = list(zip(chain, chain[1:])) + [(1_500, leaf) for leaf in range(1_000, 1_200)]
     edges += [(2_000, 2_001), (2_001, 2_002), (2_002, 2_000), (2_001, 2_000), (3_000, 3_000)]
     frame = spark.createDataFrame(pa.table(list(zip(*edges)), ["a", "b"]))
     nodes = {node for a, b in edges if a != b for node in (a, b)}
-    assert_same_rows(connected_components(frame, edges_per_task), [(node, node // 1_000 * 1_000) for node in nodes])
+    assert_same_rows(connected_components(frame), [(node, node // 1_000 * 1_000) for node in nodes])
 
 
 def test_typo_join_finds_every_pair_once(spark):
