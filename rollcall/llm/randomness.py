@@ -5,11 +5,12 @@ from uniformly random symbols of that encoding, each scaled to mean 0 and varian
 """
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollcall.llm.corpus import bind
+
 # The encodings in which keys are written, smallest first, each as its classes of characters.
 ENCODINGS = {
     "hex": (string.digits, "abcdef"),
@@ -27,11 +28,6 @@ ENCODINGS = {
 _RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating `value` once. Spark doesn't share subexpressions inside functions over arrays."""
-    return F.transform(F.array(value), use)[0]
-
-
 def run_battery(token: Column) -> Column:
     """A struct of the token's `encoding` and its `uniformity`, `runs` and `serial` statistics.
 

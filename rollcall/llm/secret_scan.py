@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import whole_text
-from rollcall.llm.randomness import bind, discoveries, p_ordinary
+from rollcall.llm.corpus import bind, whole_text
+from rollcall.llm.randomness import discoveries, p_ordinary
 from rollcall.operators.parsing import computed_once
 
 
