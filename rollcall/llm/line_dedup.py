@@ -14,9 +14,11 @@ from rollcall.llm.corpus import (
     document_key,
     join_marks,
     own_columns,
+    unused_name,
     whole_text,
 )
 from rollcall.operators.groups import with_shared_key
+from rollcall.operators.parsing import computed_once
 from rollcall.workspace import materialize
 
 _RANGES = "array<struct<start:int,end:int>>"
@@ -63,11 +65,19 @@ def report_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
-    """`docs` with the texts of `report_repeated_lines`, less the documents that lost all their words to it."""
+def remove_repeated_lines(docs: DataFrame, window: int = 3, length_column: str | None = None) -> DataFrame:
+    """`docs` with the texts of `report_repeated_lines`, less the documents that lost all their words to it.
+
+    Where a text is shortened, `length_column`, if `docs` has it, is set to its new number of code points.
+    """
     marked, ranges = _with_ranges(docs, window)
-    remaining = _without(docs["text"], ranges)
-    return marked.where(ranges.isNull() | remaining.rlike(WORD)).select(*own_columns(docs, text=remaining))
+    name = unused_name(marked, "remaining")
+    remaining = F.col(name)
+    replaced = {"text": remaining}
+    if length_column in docs.columns:
+        replaced[length_column] = F.when(ranges.isNull(), docs[length_column]).otherwise(F.length(remaining))
+    shortened = computed_once(marked, name, _without(docs["text"], ranges))
+    return shortened.where(ranges.isNull() | remaining.rlike(WORD)).select(*own_columns(docs, **replaced))
 
 
 def _with_ranges(docs: DataFrame, window: int) -> tuple[DataFrame, Column]:

@@ -1,14 +1,25 @@
 """Ready-made queries: each corpus operator with its production settings, over a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import lower_ascii
+from rollcall.llm.corpus import in_fold, lower_ascii
+from rollcall.llm.decontamination import report_leaks
 from rollcall.llm.exact_dedup import exact_duplicate_groups
+from rollcall.llm.html_extraction import extract_main_text
+from rollcall.llm.jaccard_join import jaccard_components
 from rollcall.llm.line_dedup import report_repeated_lines
+from rollcall.llm.lm_scoring import score_texts
 from rollcall.llm.mixing import Mixture, plan_mix, repeating_weights
+from rollcall.llm.quality import fit_quality_rules, score_quality
 from rollcall.llm.secret_scan import KNOWN_FORMS, RANDOM_KIND, find_secrets
+from rollcall.llm.segment_index import Similarity
+from rollcall.llm.token_counts import count_tokens
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2_048
 STANDARD_MIXTURE = Mixture(repeating_weights([1, 2, 3]), share=1.0, max_repeats=3)
 
 
@@ -22,6 +33,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component, where documents link if their three-word shingles are at least 90% alike."""
+    components = jaccard_components(read_table(spark, folder, "documents"), Similarity(n_words=3, threshold=0.9))
+    return components.select("doc_id", "n_shingles", "component_id")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with the counts and a checksum of those of a known form."""
 
@@ -40,13 +57,44 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows the context. Tokenizers lie in TOKENIZER_DIR."""
+    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a PPM and a unigram model that learn from four fifths of the corpus."""
+    return score_texts(read_table(spark, folder, "documents"), held_out=in_fold(1, 5))
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of three lines that occurred earlier in the corpus."""
     return report_repeated_lines(read_table(spark, folder, "documents"), window=3)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds with at most one edit in ten characters."""
+    return report_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, by rules that learn from the labels of two thirds of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), in_fold(1, 3)
+    rules = fit_quality_rules(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, rules).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2 and 3 in turn and repeat at most three times."""
     planned = plan_mix(read_table(spark, folder, "documents"), STANDARD_MIXTURE)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, as one line."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, separator=" ").withColumn("n_chars", F.length("text").cast("long"))
