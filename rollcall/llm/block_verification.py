@@ -64,7 +64,7 @@ def verify_blocks(
             .withColumn("row", _dealt("n_rows", to_all=~is_left))
             .withColumn("column", _dealt("n_parts", to_all=is_left))
         )
-        compared = compared.unionByName(compare(tiles, "block", "row", "column").drop("row", "column"))
+        compared = compared.unionByName(compare(tiles, "block", "row", "column").select(*compared.columns))
     return compared.select(F.col("label").alias("a"), F.col("root").alias("b"), "doc_id", "n_links")
 
 
