@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MIN_BLURRED_ROWS = 4_000
 _LEARNING_RATE = 0.3
 _NEWTON_STEPS = 25
 _SWEEPS = 100
@@ -58,17 +59,25 @@ class RuleEnsemble:
 
 @dataclass(frozen=True)
 class RuleLearner:
-    """Grows `n_trees` of up to `depth` levels with `min_leaf` rows a leaf, and fits the lasso with `penalty`."""
+    """Grows `n_trees` of up to `depth` levels with `min_leaf` rows a leaf, and fits the lasso with `penalty`.
+
+    Every value is first blurred by a random share of about `noise`. A rule that only just separates the sample would
+    fail on new rows, and then loses to one with a wide margin.
+    """
 
     n_trees: int = 30
     depth: int = 3
-    min_leaf: int = 2
+    min_leaf: int = 3
     penalty: float = 0.001
+    noise: float = 0.05
     seed: int = 0
 
     def fit(self, features: dict[str, np.ndarray], labels: np.ndarray) -> RuleEnsemble:
         """Learn labels of 0 and 1. Unless both occur there are no rules, only the smoothed share of ones."""
         prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        if len(np.unique(labels)) < 2:
+            return RuleEnsemble(prior, {})
+        features, labels = self._blurred(features, labels)
         # Of rules that pick the same rows, the shortest stays.
         longest_first = sorted(self._boosted_rules(features, labels, prior), key=len, reverse=True)
         rules = list({_fires(rule, features).tobytes(): rule for rule in longest_first}.values())
@@ -77,10 +86,14 @@ class RuleLearner:
         intercept, weights = _lasso_logistic([_fires(rule, features) for rule in rules], labels, self.penalty)
         return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights.tolist()) if weight})
 
+    def _blurred(self, features: dict[str, np.ndarray], labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """A small sample is repeated, so that each of its rows meets noise of every size."""
+        rows = np.tile(np.arange(len(labels)), -(-_MIN_BLURRED_ROWS // len(labels)))
+        factors = np.random.default_rng(self.seed).lognormal(0, self.noise, (len(features), len(rows)))
+        return {name: values[rows] * own for (name, values), own in zip(features.items(), factors)}, labels[rows]
+
     def _boosted_rules(self, features: dict[str, np.ndarray], labels: np.ndarray, prior: float) -> Iterator[Rule]:
         """The paths of gradient-boosted trees, each of which sees a random half of the features."""
-        if len(np.unique(labels)) < 2:
-            return
         random, log_odds = np.random.default_rng(self.seed), np.full(len(labels), prior)
         for _ in range(self.n_trees):
             names = random.permutation(list(features))[: (len(features) + 1) // 2].tolist()

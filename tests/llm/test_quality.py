@@ -26,7 +26,7 @@ def test_rules_learn_an_interaction_and_meet_the_lasso_conditions(spark):
     features = {name: chance.random(4_000) for name in ("a", "b", "c", "d")}
     truth = (features["a"] > 0.4) & (features["b"] <= 0.7) | (features["c"] > 0.9)
     labels = (truth ^ (chance.random(4_000) < 0.05)).astype(int)
-    learner = RuleLearner(penalty=0.003)
+    learner = RuleLearner(penalty=0.003, noise=0)
     rules = learner.fit({name: values[:3_000] for name, values in features.items()}, labels[:3_000])
     assert 2 <= len(rules.weights) <= 30
     assert len(str(rules).splitlines()) == 1 + len(rules.weights)
