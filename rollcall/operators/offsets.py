@@ -1,15 +1,12 @@
 """The consumer's saved positions in the partitions of the topic."""
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import last_per_key, lookup
 
-_MAX_SCAN_CONDITIONS = 128
-
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Each partition's `committed_offset`: that of its latest commit, even if this was a rewind."""
@@ -30,12 +27,17 @@ def beyond_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def scan_condition(positions: DataFrame) -> Column:
-    """A condition of literals that all pending messages meet, by which a file scan can skip what was consumed.
+    """`is_pending` as a condition of literals, by which a file scan skips what was consumed.
 
-    It covers only so many partitions, so `beyond_positions` must still follow it.
+    It fetches one position per partition of the topic, and finds a message's own by binary search.
     """
-    conditions = (
-        (F.col("msg_partition") != partition) | (F.col("msg_offset") > offset)
-        for partition, offset in positions.take(_MAX_SCAN_CONDITIONS)
-    )
-    return reduce(and_, conditions, F.lit(True))
+
+    def among(known: Sequence[tuple[int, int]]) -> Column:
+        partition, middle = F.col("msg_partition"), len(known) // 2
+        pivot, offset = known[middle]
+        if len(known) == 1:
+            return (partition != pivot) | (F.col("msg_offset") > offset)
+        return (partition < pivot) & among(known[:middle]) | (partition >= pivot) & among(known[middle:])
+
+    committed = sorted(positions.collect())
+    return among(committed) if committed else F.lit(True)

@@ -3,11 +3,6 @@
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_MEGABYTE = 2**20
-# By default Spark cuts files into splits of between these sizes.
-_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * _MEGABYTE, 128 * _MEGABYTE
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -25,11 +20,3 @@ def is_broadcastable(rows: DataFrame) -> bool:
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
     return estimated_bytes(rows) <= int(number) * 1024 ** " kmgtp".index(unit or " ")
-
-
-def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a Parquet table is worth sharing out, yet its row groups would busy at most a quarter of the cores."""
-    few_tasks, size = table.sparkSession.sparkContext.defaultParallelism // 4, estimated_bytes(table)
-    if not _MEGABYTE < size < few_tasks * _LARGEST_SPLIT or len(table.inputFiles()) > few_tasks:
-        return False
-    return size < few_tasks * _SMALLEST_SPLIT or table.select(F.spark_partition_id()).distinct().count() <= few_tasks

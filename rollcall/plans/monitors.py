@@ -18,7 +18,7 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_with_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each polling loop yields within its 10 seconds."""
-    responses = Dataset(spark, data_dir).stream("api_responses", spread=True)
+    responses = Dataset(spark, data_dir).stream("api_responses")
     return PollYield(spark, fresh_folder(spark, "polls")).run(responses)
 
 
@@ -29,19 +29,19 @@ def stream_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's figures straight from the topic, counting each user once."""
-    messages = Dataset(spark, data_dir).stream("topic_messages", spread=True)
+    messages = Dataset(spark, data_dir).stream("topic_messages")
     return LiveDashboard(spark, fresh_folder(spark, "dashboard")).run(messages)
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic hour by hour: messages, damaged messages, users and first-time users."""
-    messages = Dataset(spark, data_dir).stream("topic_messages", spread=True)
+    messages = Dataset(spark, data_dir).stream("topic_messages")
     return HourlyTraffic(spark, fresh_folder(spark, "traffic")).run(messages)
 
 
 def stream_resend_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of messages with the same user id, each within five minutes of the one before."""
-    messages = Dataset(spark, data_dir).stream("topic_messages", spread=True)
+    messages = Dataset(spark, data_dir).stream("topic_messages")
     return ResendBursts(spark, fresh_folder(spark, "bursts")).run(messages)
 
 
@@ -49,10 +49,10 @@ def stream_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming users whose email already belongs to a different stored user."""
     data = Dataset(spark, data_dir)
     check = EmailConflicts(spark, fresh_folder(spark, "conflicts"), data.users())
-    return check.run(data.stream("topic_messages", spread=True))
+    return check.run(data.stream("topic_messages"))
 
 
 def stream_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot file, how many of its users were really sent in the minute before it was written."""
     data, check = Dataset(spark, data_dir), DeliveryCheck(spark, fresh_folder(spark, "deliveries"))
-    return check.run(data.stream("snapshot_files", spread=True), data.stream("topic_messages", spread=True))
+    return check.run(data.stream("snapshot_files"), data.stream("topic_messages"))

@@ -11,12 +11,12 @@ from rollcall.workspace import fresh_folder
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that several users give: households, and suspiciously crowded ones."""
-    return places.shared_addresses(Dataset(spark, data_dir).users(spread=True))
+    return places.shared_addresses(Dataset(spark, data_dir).users())
 
 
 def shared_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails, phones and usernames that several user ids share."""
-    return duplicates.shared_identifiers(Dataset(spark, data_dir).users(spread=True))
+    return duplicates.shared_identifiers(Dataset(spark, data_dir).users())
 
 
 def match_contacts_to_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +27,15 @@ def match_contacts_to_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely double registrations: users in one postcode whose full names differ by at most one typo."""
-    return duplicates.similar_name_pairs(Dataset(spark, data_dir).users(spread=True))
+    return duplicates.similar_name_pairs(Dataset(spark, data_dir).users())
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's cluster of ids, following shared emails and phones through chains of any length."""
-    return identity.identity_clusters(Dataset(spark, data_dir).users(spread=True))
+    return identity.identity_clusters(Dataset(spark, data_dir).users())
 
 
 def merge_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one record per person with the newest known details, and a map from user ids to people."""
-    users, folder = Dataset(spark, data_dir).users(spread=True), fresh_folder(spark, "people")
+    users, folder = Dataset(spark, data_dir).users(), fresh_folder(spark, "people")
     return maintenance.merge_duplicate_people(users, f"{folder}/people", f"{folder}/map")

@@ -42,7 +42,7 @@ from rollcall.workspace import fresh_folder
 def api_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request, fetched on the executors, with recorded answers standing in for the service."""
     policy = CallPolicy(workers=spark.sparkContext.defaultParallelism)
-    requests = Dataset(spark, data_dir).responses(spread=False)
+    requests = Dataset(spark, data_dir).responses()
     return issue_requests(requests, recorded_transport, policy).select(*RESPONSE.names)
 
 
@@ -208,7 +208,7 @@ def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "replay")
     consumer = Consumer(UsersTable(spark, f"{folder}/users"), message_quarantine(spark, f"{folder}/quarantine"))
     consumer.consume(data.stream("topic_messages"), f"{folder}/checkpoint")
-    consumer.load(data.messages(spread=False))
+    consumer.load(data.messages())
     return consumer.users.read()
 
 

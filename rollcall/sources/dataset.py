@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators.sizing import leaves_cores_idle
 from rollcall.schemas import COMMIT, CONTACT, MESSAGE, RESPONSE, RUN, SNAPSHOT_FILE, STORED_USER
 from rollcall.sources.tables import stream_parquet
 
@@ -21,26 +20,22 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the tables with their declared schemas. A table may be one file or a folder of files.
-
-    Pass `spread` where much work per row follows, such as parsing JSON. A small table that only a task or two could
-    read is then dealt over all cores first. Large tables are never shuffled for that.
-    """
+    """Reads the tables with their declared schemas. A table may be one file or a folder of files."""
 
     spark: SparkSession
     folder: str
 
-    def responses(self, spread: bool = True) -> DataFrame:
-        return self.read("api_responses", spread)
+    def responses(self) -> DataFrame:
+        return self.read("api_responses")
 
-    def messages(self, spread: bool = True) -> DataFrame:
-        return self.read("topic_messages", spread)
+    def messages(self) -> DataFrame:
+        return self.read("topic_messages")
 
-    def snapshot_files(self, spread: bool = True) -> DataFrame:
-        return self.read("snapshot_files", spread)
+    def snapshot_files(self) -> DataFrame:
+        return self.read("snapshot_files")
 
-    def users(self, spread: bool = False) -> DataFrame:
-        return self.read("stored_users", spread)
+    def users(self) -> DataFrame:
+        return self.read("stored_users")
 
     def contacts(self) -> DataFrame:
         return self.read("contact_records")
@@ -51,17 +46,11 @@ class Dataset:
     def runs(self) -> DataFrame:
         return self.read("ingest_runs")
 
-    def read(self, table: str, spread: bool = False) -> DataFrame:
-        rows = self.spark.read.schema(TABLES[table]).parquet(self._path(table))
-        return self._spread(rows, table) if spread else rows
-
-    def stream(self, table: str, spread: bool = False) -> DataFrame:
-        rows = stream_parquet(self.spark, self._path(table), TABLES[table])
-        return self._spread(rows, table) if spread else rows
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
-    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if leaves_cores_idle(self.read(table)) else rows
+    def stream(self, table: str) -> DataFrame:
+        return stream_parquet(self.spark, self.path(table), TABLES[table])
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
