@@ -1,46 +1,65 @@
 """Strict reading and faithful writing of JSON text.
 
-Spark's JSON functions stop after the first value, so they would take `{"id": 1} trailing junk`. Both readers here
-therefore parse the text inside an envelope, which closes properly only if the text is exactly one value.
+Spark's JSON functions stop after the first value, so they would take `{"id": 1} trailing junk`. The readers here
+therefore parse the text inside an envelope, as the first of two array elements. The second is a random mark that no
+text can know, so it is found in its place only if the text is exactly one value.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from rollcall.schemas import BOOL, TEXT, record
+from rollcall.schemas import BOOL, TEXT, extended, record
 
 # Null fields are kept, and timestamps are written like 2011-04-09T17:02:45.310Z.
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
-_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_END_MARK = "end of envelope"
+_MARK = f"mark{secrets.token_hex(8)}"
+_FAULT = f"{_MARK}_fault"
+_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
+
+# The types of variants that give the same text as a field that is declared as text.
+_PLAIN_TYPES = ("STRING", "BIGINT", "BOOLEAN", "VOID")
+_OTHER_VALUE = r'"\s*:\s*(?:[\[{]|-?\d+[.eE]|-?\d{19})'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """Parse text that should be one object with flat fields; pass the result to `object_fields`.
 
-    This is the faster reader, as it skips undeclared keys. Declare fields as text or variant, which take any value,
+    This is the fastest reader, as it skips undeclared keys. Declare fields as text or variant, which take any value,
     so that one mistyped field can't spoil the others.
     """
-    envelope = record(enclosed=ArrayType(schema), closed=BOOL, fault=TEXT)
-    return F.from_json(F.concat(F.lit('{"enclosed":['), text, F.lit('],"closed":true}')), envelope, _READ_OPTIONS)
+    return _parse_enclosed(text, extended(schema, **{_MARK: BOOL}), f'{{"{_MARK}":true}}')
 
 
 def object_fields(parsed: Column) -> Column:
     """The struct that `parse_object` read, or null if the text wasn't exactly one object."""
-    sound = parsed["fault"].isNull() & parsed["closed"] & (F.array_size(parsed["enclosed"]) == 1)
-    return F.when(sound, F.get(parsed["enclosed"], 0))
+    return _enclosed(parsed, F.get(parsed[_MARK], 1)[_MARK])
+
+
+def parse_array(text: Column, element_type: DataType) -> Column:
+    """Parse text that should be one array, as text or variants; pass the result to `array_elements`.
+
+    The array may be of any size, whereas a variant holds 128 MiB at most.
+    """
+    return _parse_enclosed(text, ArrayType(element_type), f'["{_MARK}"]')
+
+
+def array_elements(parsed: Column) -> Column:
+    """The array that `parse_array` read, or null if the text wasn't exactly one array."""
+    return _enclosed(parsed, F.get(F.get(parsed[_MARK], 1), 0).cast("string") == _MARK)
 
 
 def parse_document(text: Column) -> Column:
     """Parse text of any JSON shape; pass the result to `is_json` and `extract`."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
 
 def is_json(document: Column) -> Column:
     """Whether the text of `document` was exactly one JSON value. Never null."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_MARK)
 
 
 def extract(document: Column, path: str, data_type: DataType) -> Column:
@@ -48,6 +67,20 @@ def extract(document: Column, path: str, data_type: DataType) -> Column:
     return F.when(is_json(document), F.try_variant_get(document, f"$[0]{path}", data_type.simpleString()))
 
 
+def value_text(value: Column, source: Column, path: str) -> Column:
+    """The variant that stands at `path` in the JSON text `source`, as `parse_object` would read it into a text field.
+
+    A variant drops the zero of 7.0 and sorts the keys of an object, so those rare values are read from `source` again.
+    """
+    is_plain = F.schema_of_variant(value).isin(*_PLAIN_TYPES)
+    return F.when(is_plain, value.cast("string")).when(value.isNotNull(), F.get_json_object(source, f"${path}"))
+
+
+def may_need_source(text: Column) -> Column:
+    """False if `value_text` needs no source for any field in this JSON text."""
+    return text.rlike(_OTHER_VALUE)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     declared = F.schema_of_variant(value)
@@ -69,3 +102,12 @@ def only_string(value: Column) -> Column:
 def only_int(value: Column) -> Column:
     """The value of a variant that is a 32-bit JSON integer, else null; so null for "41" and for 41.0."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+
+
+def _parse_enclosed(text: Column, data_type: DataType, mark: str) -> Column:
+    envelope = record(**{_MARK: ArrayType(data_type), _FAULT: TEXT})
+    return F.from_json(F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{mark}]}}")), envelope, _READ_OPTIONS)
+
+
+def _enclosed(parsed: Column, is_marked: Column) -> Column:
+    return F.when(parsed[_FAULT].isNull() & is_marked, F.get(parsed[_MARK], 0))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from rollcall.functions.json_text import parse_document
+from rollcall.functions.json_text import array_elements, parse_array, parse_document
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -16,10 +17,17 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `document`, the parsed form of JSON `text`.
+    """Add `document`, the parsed form of JSON `text`."""
+    _allow_repeated_keys(rows)
+    return computed_once(rows, "document", parse_document(text))
 
-    Where an object repeats a key its last value counts, as it does in `from_json`. Spark offers that for variants
-    only as a session setting, which this turns on.
-    """
+
+def with_array(rows: DataFrame, name: str, text: Column, element_type: DataType) -> DataFrame:
+    """Add the elements of the JSON array in `text`, or null if it holds anything else."""
+    _allow_repeated_keys(rows)
+    return computed_once(computed_once(rows, name, parse_array(text, element_type)), name, array_elements(F.col(name)))
+
+
+def _allow_repeated_keys(rows: DataFrame) -> None:
+    """Let the last value of a repeated key count, as in `from_json`. For variants that is a setting of the session."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return computed_once(rows, "document", parse_document(text))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from rollcall.functions.addresses import format_address
-from rollcall.functions.json_text import extract, is_json, only_int, only_string
+from rollcall.functions.json_text import extract, is_json, only_int, only_string, value_text
 from rollcall.functions.text import user_id
 from rollcall.operators.parsing import computed_once, with_document
 from rollcall.schemas import CONTACT_FIELDS, PROFILE_PATHS, record
@@ -40,8 +40,8 @@ def profile_value(path: str) -> Column:
 
 
 def profile_text(path: str) -> Column:
-    """The value at a path of `profile` as text; a number becomes its digits."""
-    return profile_value(path).cast("string")
+    """The value at a path of `profile` as text. Any value but a string or null reads as its JSON text."""
+    return value_text(profile_value(path), F.col("body"), f".results[0].{path}")
 
 
 def login_uuid() -> Column:
@@ -105,10 +105,10 @@ def contacts(responses: DataFrame) -> DataFrame:
 
 
 def identified_profiles(responses: DataFrame, *paths: str) -> DataFrame:
-    """`request_id`, `uuid` and a `profile` of `paths` for each response that has a login UUID, whatever it lacks."""
+    """`request_id`, `body`, `uuid` and a `profile` of `paths` for each response that has a login UUID."""
     return (
         with_profile(responses, _nested(["login.uuid", *paths]))
-        .select("request_id", login_uuid().alias("uuid"), "profile")
+        .select("request_id", "body", login_uuid().alias("uuid"), "profile")
         .where(F.col("uuid").isNotNull())
     )
 

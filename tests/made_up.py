@@ -66,6 +66,9 @@ DAMAGED_VALUES = [
     b'{"id": "one"}{"id": "two"}',
     b'{"id": "one"}, {"id": "two"}',
     b'{"id": "bracket"}]',
+    b'{"id": "reopened"}],"x":[1',
+    b'{"id": "closed"}],"closed":true} junk',
+    b'{}],"enclosed":[{"id": "second-key"}',
     b"{'id': 'single-quoted'}",
     b'{"id": "comma",}',
     b'{"id": "nan", "age": NaN}',
@@ -77,6 +80,8 @@ DAMAGED_VALUES = [
     b'{"id": "first", "id": "second", "age": 1, "age": "2"}',
     b'{"id": 7, "phone": 12345678901, "gender": true, "age": {"years": 3}, "tags": [1], "meta": {"id": "inner"}}',
 ]
+# Values of text fields that a careless reader would respell.
+UNQUOTED = {"id": 7.0, "first_name": {"b": 1, "a": [2.0, "x"]}, "last_name": [], "phone": 10**25, "post_code": -1.25}
 
 
 def at(seconds: float) -> datetime:
@@ -222,6 +227,7 @@ def _odd_messages(rng: random.Random, ids: list[str]) -> list[dict]:
     hot_profiles = [_odd_user(rng, "hot") for _ in range(2)]
     values = [_odd_user(rng, rng.choice(ids)) for _ in range(170)] + DAMAGED_VALUES
     values += [user("long", picture="é" * 251), user("long"), user("u2", post_code="9" * 251), {"id": "u3"}]
+    values += [user(None) | UNQUOTED]
     values += [rng.choices(hot_profiles, [4, 1])[0] for _ in range(100)]
     rng.shuffle(values)
     offsets, rows = {0: 0, 1: 2**31, 2: 2**14 - 20}, []
@@ -246,6 +252,9 @@ def _odd_snapshots(rng: random.Random, ids: list) -> list[dict]:
         [user("s5"), user("s6"), user("s5", first_name="Changed")],
         [user("s7", address="x" * 251), user("s7"), user(8)],
         '[{"id": "first", "id": "last"}]',
+        '[{"id": "z"}],"end of envelope"] junk',
+        '[{"id": "y"}],[{"id": "z"}]',
+        [user("s8"), user(None) | UNQUOTED],
         [user(f"u{n}", post_code=n) for n in range(0, 60, 2)],
     ]
     return [snapshot(n, content, _odd_seconds(rng)) for n, content in enumerate(contents + contents[:2])]
@@ -281,6 +290,8 @@ def _odd_responses(rng: random.Random, ids: list[str]) -> list[dict]:
     bodies += [f'{{"results": {results}}}' for results in odd_results]
     bodies += [f'{{"results": [{whole}]}} junk', f'{{"results": [{whole}]', f'{{"Results": [{whole}]}}']
     bodies += [f'{{"results": 1, "results": [{whole}]}}', json.dumps({"results": [whole]})]
+    bodies += [f'{{"results": [{whole}]}},"end of envelope"']
+    bodies += [profile("0123456789unquoted", postcode=UNQUOTED["id"], city=UNQUOTED["first_name"])]
     rng.shuffle(bodies)
     return [
         response(

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import parse_instant, utc_day
 from rollcall.operators.messages import encoded_user, with_user_fields
-from rollcall.operators.responses import with_outcome
+from rollcall.operators.responses import accepted_users, with_outcome
+from rollcall.operators.snapshots import snapshot_elements
 from rollcall.schemas import FLAT_FIELDS, FLAT_USER
 from tests.brute_force.tables import ABSENT, instant, parse
-from tests.comparing import assert_same_rows
-from tests.made_up import frame, message, response
+from tests.comparing import assert_same_rows, rows_of
+from tests.made_up import frame, message, profile, response, snapshot
 
 few_large_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -58,6 +59,19 @@ def test_both_json_readers_agree_with_a_strict_parser(spark, texts):
     assert_same_rows(bodies.select("request_id", "outcome"), enumerate(outcomes))
 
 
+def test_a_value_reads_the_same_from_the_topic_a_snapshot_and_a_response(spark):
+    sent = ["7.0", "5551234567.0", "1e3", "-0", "0.10", "1" * 40, "true", '{"b": 1, "a": "\\u00e9"}', "[1, [null]]"]
+    body = json.dumps({"results": [profile("0123456789a", postcode="@")]})
+    messages = [message(n, f'{{"post_code": {value}}}'.encode()) for n, value in enumerate(sent)]
+    files = [snapshot(n, f'[{{"post_code": {value}}}]') for n, value in enumerate(sent)]
+    responses = [response(n, body.replace('"@"', value)) for n, value in enumerate(sent)]
+
+    texts = rows_of(with_user_fields(frame(spark, "topic_messages", messages)).select("msg_offset", "post_code"))
+    assert {(0, "7.0"), (5, "1" * 40), (7, '{"b":1,"a":"é"}')} < set(texts)
+    assert_same_rows(snapshot_elements(frame(spark, "snapshot_files", files)).select("snapshot_id", "post_code"), texts)
+    assert_same_rows(accepted_users(frame(spark, "api_responses", responses)).select("request_id", "post_code"), texts)
+
+
 @few_large_examples
 @given(texts=st.lists(date_like, min_size=50, max_size=50))
 def test_dates_agree_with_pythons_calendar(spark, texts):
