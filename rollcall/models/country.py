@@ -1,7 +1,7 @@
 """Predict a user's country from phone, postcode and names, with naive Bayes.
 
-The model is a table of counts, so Spark trains it in one aggregation. A user's own counts can simply be taken out
-again, which gives every training user a prediction from a model that never saw them.
+The model is a sparse table of counts, so Spark trains it in one aggregation, for any number of countries. A user's own
+counts can simply be taken out again, which gives every training user a prediction from a model that never saw them.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rollcall.functions.addresses import UNKNOWN_PIECE, country_of
 from rollcall.functions.text import shape
 from rollcall.schemas import text_record
-from rollcall.workspace import materialize
 
 # The weight of each feature. Those that partly repeat another get less than 1.
 FEATURE_WEIGHTS = {
@@ -27,26 +26,27 @@ FEATURE_WEIGHTS = {
     "special_letter": 0.5,
 }
 
-# Values are hashed and the commonest labels are learned, more of them than there are countries. That bounds the model,
-# which every task needs whole, at 6 x 4096 x 256 counts, or 50 MB.
-BUCKETS_PER_FEATURE = 4_096
-MAX_COUNTRIES = 256
-
 # Every count is raised by this much, so that a value which a country hasn't shown yet doesn't rule it out.
 _SMOOTHING = 0.02
+# A task scores about this many pairs of user and country at once.
+_SCORES_AT_ONCE = 1_000_000
+
 
+def train_country_model(users: DataFrame, max_labelled_users: int = 500_000) -> DataFrame:
+    """`n_users` for each `country`, `feature` and hashed `value` of the feature.
 
-def train_country_model(users: DataFrame) -> DataFrame:
-    """`n_users` for each `country`, `feature` and `bucket` of the feature's values."""
-    counts = materialize(
-        _with_features(users)
-        .select(F.col("known_country").alias("country"), F.posexplode("buckets").alias("feature", "bucket"))
-        .groupBy("country", "feature", "bucket")
-        .agg(F.count("*").alias("n_users"))
-        .where(F.col("country").isNotNull())
+    At most `max_labelled_users` are learned from: those with the lowest ticket, a hash of the id. That bounds the
+    model, which every scoring task holds, at six rows for each of them. Its greatest `last_ticket` tells who they were.
+    """
+    labelled = _with_features(users).where(F.col("known_country").isNotNull())
+    # Tickets are uniform, so a generous cut first spares every task from offering its own lowest ones.
+    share = min(1.0, 2 * (max_labelled_users + 100) / max(1, labelled.count()))
+    sample = labelled.where(F.col("ticket") <= share * 2**63).orderBy("ticket").limit(max_labelled_users)
+    return (
+        sample.select(F.col("known_country").alias("country"), "ticket", F.posexplode("values").alias("feature", "value"))
+        .groupBy("country", "feature", "value")
+        .agg(F.count("*").alias("n_users"), F.max("ticket").alias("last_ticket"))
     )
-    commonest = counts.groupBy("country").agg(F.sum("n_users").alias("size")).orderBy(F.desc("size"), "country")
-    return counts.join(commonest.limit(MAX_COUNTRIES), "country", "left_semi")
 
 
 def predict_countries(users: DataFrame, model: DataFrame, *, trained_on_users: bool) -> DataFrame:
@@ -55,26 +55,36 @@ def predict_countries(users: DataFrame, model: DataFrame, *, trained_on_users: b
     If the model was trained on these very users, each one's own counts are left out of their prediction.
     """
     table = model.toArrow()
-    countries = sorted(table["country"].unique().to_pylist())
+    countries, last_ticket = sorted(table["country"].unique().to_pylist()), pc.max(table["last_ticket"]).as_py()
     if not countries:
         return users.select("id", _known_country(), F.lit(None).cast("string").alias("predicted_country"))
-    counts = np.zeros((len(FEATURE_WEIGHTS), BUCKETS_PER_FEATURE, len(countries)))
-    cells = (table["feature"], table["bucket"], pc.index_in(table["country"], pa.array(countries)))
-    counts[tuple(column.to_numpy() for column in cells)] = table["n_users"].to_numpy()
-    shared_counts = users.sparkSession.sparkContext.broadcast(counts)
+    columns = (table["value"], pc.index_in(table["country"], pa.array(countries)), table["n_users"])
+    cells = np.column_stack([column.to_numpy() for column in columns])
+    by_feature = [cells[table["feature"].to_numpy() == feature].T for feature in range(len(FEATURE_WEIGHTS))]
+    shared_model = users.sparkSession.sparkContext.broadcast((pa.array(countries), by_feature))
+
+    def counts_of(values: np.ndarray, feature: int) -> np.ndarray:
+        """Users x countries, from the model's cells for these values alone."""
+        labels, features = shared_model.value
+        distinct, rows = np.unique(values, return_inverse=True)
+        cell_values, cell_countries, n_users = features[feature][:, np.isin(features[feature][0], distinct)]
+        counts = np.zeros((len(distinct), len(labels)))
+        counts[np.searchsorted(distinct, cell_values), cell_countries] = n_users
+        return counts[rows]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_users, labels = shared_counts.value, pa.array(countries)
-        sizes = n_users[0].sum(axis=0)
-        for batch in batches:
+        labels, features = shared_model.value
+        sizes, step = np.bincount(features[0][1], features[0][2]), _SCORES_AT_ONCE // len(labels) + 1
+        for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
             own_label = pc.index_in(batch["known_country"], labels).fill_null(-1).to_numpy()
-            own = (own_label[:, None] == np.arange(len(labels))) & trained_on_users
+            was_learned = (batch["ticket"].to_numpy() <= last_ticket) & trained_on_users
+            own = (own_label[:, None] == np.arange(len(labels))) & was_learned[:, None]
             others = sizes - own
             log_size = np.log(others + _SMOOTHING)
             scores = np.where(others > 0, log_size, -np.inf)
-            buckets = batch["buckets"].flatten().to_numpy().reshape(-1, len(FEATURE_WEIGHTS))
+            values = batch["values"].flatten().to_numpy().reshape(-1, len(FEATURE_WEIGHTS))
             for feature, weight in enumerate(FEATURE_WEIGHTS.values()):
-                scores += weight * (np.log(n_users[feature, buckets[:, feature]] - own + _SMOOTHING) - log_size)
+                scores += weight * (np.log(counts_of(values[:, feature], feature) - own + _SMOOTHING) - log_size)
             best = pa.array(scores.argmax(axis=1), mask=~others.any(axis=1))
             yield batch.select(["id", "known_country"]).append_column("predicted_country", labels.take(best))
 
@@ -87,7 +97,7 @@ def _known_country() -> Column:
 
 
 def _with_features(users: DataFrame) -> DataFrame:
-    """`id`, `known_country`, and the array of the user's bucket for each feature."""
+    """`id`, `known_country`, the user's `ticket`, and the array of their hashed `values` of the features."""
     values = {
         "phone_shape": shape(F.col("phone")),
         "phone_length": F.length("phone"),
@@ -96,5 +106,6 @@ def _with_features(users: DataFrame) -> DataFrame:
         "last_name_ending": F.right("last_name", F.lit(2)),
         "special_letter": F.regexp_extract(F.concat_ws(" ", "first_name", "last_name"), r"\P{ASCII}", 0),
     }
-    buckets = (F.pmod(F.hash(values[name]), F.lit(BUCKETS_PER_FEATURE)) for name in FEATURE_WEIGHTS)
-    return users.select("id", _known_country(), F.array(*buckets).alias("buckets"))
+    ticket = F.shiftrightunsigned(F.xxhash64("id"), 1).alias("ticket")
+    hashed = F.array(*(F.xxhash64(values[name]) for name in FEATURE_WEIGHTS)).alias("values")
+    return users.select("id", _known_country(), ticket, hashed)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import comparable, digits
-from rollcall.operators.groups import lookup, with_shared_key
+from rollcall.operators.groups import with_shared_key
+from rollcall.operators.ordered import range_slices, with_preceding
 from rollcall.schemas import DOUBLE, TEXT, record
 from rollcall.workspace import materialize
 
@@ -37,8 +38,10 @@ _FITTING_STEPS = 100
 def duplicate_scores(users: DataFrame) -> DataFrame:
     """For similar registrations `id_a` < `id_b`: how each field compares, and the `probability` of being one person.
 
-    Every user of a block is paired with the block's first user, so the pairs grow in step with the users however large
-    a block is. Spark counts the patterns of comparison; the fit sees only these counts, at most 2 x 4 ** 5 rows.
+    Within each block, users are sorted in four ways: by first and by last name, each read forwards and backwards, and
+    then by their other fields. Every user is paired with the neighbours in each order, who are the members most alike
+    wherever a typo falls. So ids decide no pair between different records, and the pairs grow in step with the users
+    however large a block is. Spark counts the patterns of comparison; the fit sees only those 2 x 4 ** 5 counts.
     """
     values = {name: comparable(F.col(name)) for name in (*COMPARED_FIELDS, "post_code")}
     cleaned = materialize(users.withColumns(values | {"phone": digits(F.col("phone"))}).select("id", *values))
@@ -68,6 +71,8 @@ def fit_probabilities(patterns: pd.DataFrame, chance_patterns: pd.DataFrame, n_a
         membership = expected / (expected.sum(axis=0) + strangers)
         sizes = membership @ counts
         shares = [_level_shares(observed, weights * counts) for weights in membership]
+        # Relatives share a first name only by chance. Holding that fixed keeps their class from taking in duplicates.
+        shares[1][COMPARED_FIELDS.index("first_name")] = chance[COMPARED_FIELDS.index("first_name")]
     return membership[0]
 
 
@@ -88,10 +93,20 @@ def _likelihoods(indicators: np.ndarray, shares: np.ndarray) -> np.ndarray:
 def _similar_pairs(cleaned: DataFrame, records: DataFrame) -> DataFrame:
     keys = (F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(i), *names)) for i, names in enumerate(BLOCKS))
     blocked = cleaned.select("id", F.explode(F.array(*keys)).alias("block")).where(F.col("block").isNotNull())
-    members = with_shared_key(blocked, ["block"], F.min("id").alias("first_id"), spread_by=["id"])
-    pairs = materialize(members.where(F.col("id") != F.col("first_id")).select("first_id", "id").distinct())
-    with_first = lookup(pairs, records.toDF("first_id", "a"), ["first_id"], spread_by=["id"])
-    return with_first.join(records.toDF("id", "b"), "id")
+    members = with_shared_key(blocked, ["block"], spread_by=["id"]).join(records, "id")
+
+    fields = [F.coalesce(f"record.{name}", F.lit("")) for name in COMPARED_FIELDS]
+    leads = [*fields[:2], *map(F.reverse, fields[:2])]
+    # The details follow the names in turn, so that among namesakes each detail has an order in which it comes first.
+    details = [fields[2 + turn :] + fields[2 : 2 + turn] for turn in range(len(leads))]
+    spellings = (F.concat_ws("\0", lead, *fields[:2], *rest) for lead, rest in zip(leads, details))
+    listed = materialize(members.select("block", "id", "record", F.posexplode(F.array(*spellings)).alias("way", "key")))
+
+    order = ["key", "id"]
+    sliced = range_slices(listed, ["block", "way", *order])
+    linked = with_preceding(sliced, "before", "max", F.struct(*order, "record"), keys=["block", "way"], order=order)
+    pair = (F.least("record", "before.record").alias("a"), F.greatest("record", "before.record").alias("b"))
+    return linked.where(F.col("before").isNotNull()).select(*pair).distinct()
 
 
 def _random_pairs(records: DataFrame, n_users: int) -> DataFrame:

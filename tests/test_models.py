@@ -46,6 +46,25 @@ def test_linkage_tells_second_registrations_from_relatives(spark):
     assert np.mean([scores[f"relative-a{n}"] < 0.1 for n in range(100, 200)]) >= 0.95
 
 
+def test_duplicates_meet_although_others_share_all_their_blocks(spark):
+    rng = random.Random(1)
+    users = [stranger(rng, f"s{n}") for n in range(2_000)]
+    for n, first in enumerate(users[:200]):
+        changed, typo = rng.choice(["email", "phone"]), rng.choice([{}, {"first_name": first["first_name"][1:]}])
+        users.append(first | typo | {"id": f"t{n}", changed: stranger(rng, "")[changed]})
+    for n in range(60):
+        person = stranger(rng, f"b{n}")
+        place = n % len(person["first_name"])
+        typo = person["first_name"][:place] + "z" * (n % 2) + person["first_name"][place + 1 :]
+        users += [person, person | {"id": f"d{n}", "first_name": typo, "email": None}]
+        household = {name: person[name] for name in ("last_name", "address", "phone")}
+        users += [stranger(rng, f"{relative}{n}") | household for relative in "ace"]
+
+    scores = {row[:2]: row[-1] for row in rows_of(duplicate_scores(frame(spark, "stored_users", users)))}
+    assert all((f"b{n}", f"d{n}") in scores for n in range(60))
+    assert np.mean([scores[f"b{n}", f"d{n}"] > 0.5 for n in range(60)]) >= 0.95
+
+
 def test_junk_profiles_rank_first(spark):
     rng = random.Random(0)
     junk = {"first_name": "x" * 200, "phone": "call me", "gender": "asdf", "email": "a@junk.example"}
@@ -62,6 +81,17 @@ def test_country_model_places_users_that_it_never_saw(spark, datasets):
     assert np.mean([known == predicted for _, known, predicted in rows_of(held_out) if known]) > 0.85
 
 
+@pytest.mark.parametrize("max_labelled_users", [2_000, 500_000])
+def test_country_model_learns_any_number_of_countries(spark, max_labelled_users):
+    phones = [f"{n:09b}".replace("1", "-") for n in range(400)]
+    rows = [stored(str(n), address=f"1 Elm St, Ton, Shire, Land {n % 400}", phone=phones[n % 400]) for n in range(4_000)]
+    users = frame(spark, "stored_users", rows)
+    model = train_country_model(users, max_labelled_users)
+    assert model.where("feature = 0").groupBy().sum("n_users").first()[0] == min(max_labelled_users, len(rows))
+    predicted = rows_of(predict_countries(users, model, trained_on_users=True))
+    assert np.mean([known == own for _, known, own in predicted]) > 0.95
+
+
 def test_leaving_out_own_counts_equals_training_without_the_user(spark, datasets):
     users = Dataset(spark, datasets["awkward"]).users()
     together = rows_of(predict_countries(users, train_country_model(users), trained_on_users=True))
