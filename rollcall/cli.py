@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from rollcall.jobs import end_to_end, fetching, loading, maintenance, producer
 from rollcall.jobs.cycle import IngestCycle
+from rollcall.jobs.replay import replay_quarantine
 from rollcall.plans.catalog import all_queries
 from rollcall.reports.dashboard import dashboard_report
 from rollcall.schemas import RESPONSE, STORED_USER, TOPIC_NAME, TYPED_USER
 from rollcall.sources.database import Database, DatabaseTable, DatabaseUsers
-from rollcall.sources.service import POLL_BUDGET_SECONDS, CallPolicy, HttpTransport
+from rollcall.sources.quarantine import MessageQuarantine
+from rollcall.sources.service import POLL_BUDGET_SECONDS, CallPolicy, HttpTransport, LiveService, PollPlan
 from rollcall.sources.snapshots import read_snapshot_files
 from rollcall.sources.topics import FolderTopic, KafkaTopic, Topic
 from rollcall.sources.users_table import UsersTable, UserStore
 from rollcall.streaming.archive import TopicArchive
-from rollcall.streaming.consumer import Consumer, message_quarantine
+from rollcall.streaming.consumer import Consumer
 from rollcall.streaming.live_dashboard import LiveDashboard
+from rollcall.streaming.polling import ContinuousProducer, endless_polls
 from rollcall.streaming.topic_monitors import HourlyTraffic, ResendBursts
 
 # Credentials come from these environment variables, which keeps them out of process lists and scheduler logs.
@@ -52,12 +55,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def fetch(spark: SparkSession, args: Args) -> DataFrame:
     """Poll the profile service for one run and land the raw answers."""
     landing = fetching.landing_table(spark, args.responses)
-    policy = CallPolicy(args.workers, args.requests_per_second, args.attempts)
-    transport = HttpTransport(args.url, args.timeout)
-    fetching.land_polls(_one_run(spark, args), landing, transport, policy, args.workers, args.budget)
+    fetching.land_polls(fetching.new_polls(_one_run(spark, args), args.workers), landing, *_polling(args))
     return fetching.fetch_summary(landing).where(F.col("run_id") == args.run_id)
 
 
+def poll(spark: SparkSession, args: Args) -> None:
+    """Keep polling the profile service, and publish the users of each round of polls, until stopped."""
+    job = ContinuousProducer(spark, args.state, *_polling(args), _topic(spark, args))
+    job.run(endless_polls(spark, args.workers), every=args.every or "0 seconds")
+
+
 def produce(spark: SparkSession, args: Args) -> None:
     """Send the users of landed responses to the topic and to a snapshot."""
     quarantine = producer.response_quarantine(spark, f"{args.state}/rejected_responses")
@@ -66,17 +73,23 @@ def produce(spark: SparkSession, args: Args) -> None:
 
 def ingest(spark: SparkSession, args: Args) -> None:
     """Stream the topic into the users table."""
-    consumer = Consumer(_user_store(spark, args), message_quarantine(spark, f"{args.state}/refused_messages"))
+    consumer = Consumer(_user_store(spark, args), MessageQuarantine(spark, f"{args.state}/refused_messages"))
     consumer.consume(_topic(spark, args).stream(), f"{args.state}/checkpoint", args.every)
 
 
 def cycle(spark: SparkSession, args: Args) -> DataFrame:
     """Take one run's landed responses through the topic into the users table, then clean up."""
-    job = IngestCycle(_topic(spark, args), _users_table(spark, args), args.state)
+    job = IngestCycle(spark, _topic(spark, args), _user_store(spark, args), args.state)
     job.run(_one_run(spark, args), _responses(spark, args))
     return job.report().where(F.col("run_id") == args.run_id)
 
 
+def replay(spark: SparkSession, args: Args) -> DataFrame:
+    """Mend the invalid messages that 'ingest' or 'cycle' quarantined, load their users, and count the outcomes."""
+    quarantine = MessageQuarantine(spark, f"{args.state}/refused_messages")
+    return replay_quarantine(quarantine, _user_store(spark, args), f"{args.state}/replayed").groupBy("outcome").count()
+
+
 def load_snapshots(spark: SparkSession, args: Args) -> None:
     """Insert the users of snapshot files into the users table."""
     quarantine = loading.record_quarantine(spark, f"{args.state}/refused_records")
@@ -101,7 +114,7 @@ def backfill(spark: SparkSession, args: Args) -> None:
 
 def upsert(spark: SparkSession, args: Args) -> None:
     """Copy a table of 11 text columns, giving every id its newest profile from the topic."""
-    quarantine = message_quarantine(spark, f"{args.state}/invalid_messages")
+    quarantine = MessageQuarantine(spark, f"{args.state}/invalid_messages")
     maintenance.upsert_latest_profiles(_text_users(spark, args), _topic(spark, args).read(), args.target, quarantine)
 
 
@@ -129,7 +142,9 @@ def compact(spark: SparkSession, args: Args) -> None:
 
 def dashboard(spark: SparkSession, args: Args) -> DataFrame:
     """Report total users, genders, the commonest postcodes and registrations per year."""
-    return dashboard_report(_user_store(spark, args).read()).orderBy("section", "place")
+    users = _user_store(spark, args)
+    figures = end_to_end.save_dashboard(users, args.save)[0] if args.save else dashboard_report(users.read())
+    return figures.orderBy("section", "place")
 
 
 def watch(spark: SparkSession, args: Args) -> DataFrame:
@@ -146,6 +161,12 @@ def _one_run(spark: SparkSession, args: Args) -> DataFrame:
     return spark.sql("SELECT CAST(? AS BIGINT) AS run_id, current_timestamp() AS scheduled_at", [args.run_id])
 
 
+def _polling(args: Args) -> tuple[LiveService, PollPlan, CallPolicy]:
+    service = LiveService(HttpTransport(args.url, args.timeout))
+    policy = CallPolicy(args.workers, args.requests_per_second, args.attempts)
+    return service, PollPlan(args.budget, args.pause_ms, args.max_calls), policy
+
+
 def _responses(spark: SparkSession, args: Args) -> DataFrame:
     return spark.read.schema(RESPONSE).parquet(args.responses)
 
@@ -194,19 +215,15 @@ def _parser() -> Parser:
             add_options(subparser)
         return subparser.add_argument
 
-    option = command(fetch, _run_option, _responses_option, _output_option)
-    option("--url", required=True, help="address of the profile service")
-    option("--workers", type=int, default=8, help="polling loops that run at once")
-    option("--budget", type=float, default=POLL_BUDGET_SECONDS, help="seconds for which each loop polls")
-    option("--requests-per-second", type=float, default=50, help="rate limit that all workers share")
-    option("--attempts", type=int, default=3, help="tries per request")
-    option("--timeout", type=float, default=5, help="seconds to wait for an answer")
+    command(fetch, _run_option, _responses_option, _polling_options, _output_option)
+    command(poll, _polling_options, _topic_options, _state_option, _every_option)
 
     option = command(produce, _responses_option, _topic_options, _state_option)
     option("--snapshot", required=True, help="folder of the snapshot, which is replaced")
 
     command(ingest, _topic_options, _store_options, _state_option, _every_option)
-    command(cycle, _run_option, _responses_option, _topic_options, _table_options, _state_option, _output_option)
+    command(cycle, _run_option, _responses_option, _topic_options, _store_options, _state_option, _output_option)
+    command(replay, _store_options, _state_option, _output_option)
     command(load_snapshots, _snapshot_options, _store_options, _state_option)
     command(load_responses, _responses_option, _store_options, _output_option)
     command(republish, _snapshot_options, _topic_options, _output_option)
@@ -216,7 +233,9 @@ def _parser() -> Parser:
     command(repair, _store_options, _topic_options, _snapshot_options, _target_option, _output_option)
     command(export, _store_options, _target_option, _output_option)
     command(compact, _table_options, _target_option)
-    command(dashboard, _store_options, _output_option)
+
+    option = command(dashboard, _store_options, _output_option)
+    option("--save", metavar="FOLDER", help="also keep the figures and the whole paged listing of users here")
 
     option = command(watch, _topic_options, _state_option, _every_option, _output_option)
     option("job", choices=TOPIC_JOBS)
@@ -231,6 +250,17 @@ def _run_option(parser: Parser) -> None:
     parser.add_argument("--run-id", type=int, required=True, help="number of the scheduled run")
 
 
+def _polling_options(parser: Parser) -> None:
+    parser.add_argument("--url", required=True, help="address of the profile service")
+    parser.add_argument("--workers", type=int, default=8, help="polling loops that run at once")
+    parser.add_argument("--budget", type=float, default=POLL_BUDGET_SECONDS, help="seconds for which each loop polls")
+    parser.add_argument("--pause-ms", type=float, default=PollPlan.pause_ms, help="wait after each answer")
+    parser.add_argument("--max-calls", type=int, help="calls after which a loop ends; no limit by default")
+    parser.add_argument("--requests-per-second", type=float, default=50, help="rate limit that all workers share")
+    parser.add_argument("--attempts", type=int, default=3, help="tries per request")
+    parser.add_argument("--timeout", type=float, default=5, help="seconds to wait for an answer")
+
+
 def _responses_option(parser: Parser) -> None:
     parser.add_argument("--responses", required=True, help="folder of landed responses")
 

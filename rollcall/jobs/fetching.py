@@ -3,18 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.groups import span_of
 from rollcall.operators.responses import request_failed
-from rollcall.sources.service import (
-    ANSWER,
-    MAX_REQUESTS_PER_POLL,
-    POLL_BUDGET_SECONDS,
-    CallPolicy,
-    Transport,
-    issue_requests,
-    run_polls,
-)
+from rollcall.sources.service import ANSWER, CallPolicy, PollPlan, Service, issue_requests, run_polls
 from rollcall.sources.tables import ParquetTable
-from rollcall.streaming.batches import run_batches
+from rollcall.workspace import materialize
 
 MAX_POLLS_PER_RUN = 1_000_000
 
@@ -25,59 +18,46 @@ def landing_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def land_requests(
-    requests: DataFrame, landing: ParquetTable, transport: Transport, policy: CallPolicy, waves: int = 1
+    requests: DataFrame, landing: ParquetTable, service: Service, policy: CallPolicy, waves: int = 4
 ) -> None:
     """Issue the requests that aren't landed yet and land their answers.
 
     Spark commits a write as a whole, so a crash loses the answers of the write under way. More `waves` lose fewer.
     """
     for wave in range(waves):
-        due = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave) if waves > 1 else requests
+        due = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == wave)
         open_requests = due.join(landing.read(), "request_id", "left_anti")
-        landing.append(issue_requests(open_requests, transport, policy))
+        landing.append(issue_requests(open_requests, service, policy))
 
 
-def land_request_stream(
-    requests: DataFrame,
-    landing: ParquetTable,
-    transport: Transport,
-    policy: CallPolicy,
-    checkpoint: str,
-    every: str | None = None,
-) -> None:
-    """Like `land_requests`, for a stream of requests."""
-    run_batches(requests, lambda batch, _: land_requests(batch, landing, transport, policy), checkpoint, every=every)
-
-
-def land_polls(
-    runs: DataFrame,
-    landing: ParquetTable,
-    transport: Transport,
-    policy: CallPolicy,
-    polls_per_run: int,
-    budget_seconds: float = POLL_BUDGET_SECONDS,
-    max_requests: int = MAX_REQUESTS_PER_POLL,
-) -> None:
-    """Run each run's polling loops, which call the service for `budget_seconds` each, and land their answers.
-
-    Poll ids follow from the run id, so a repeated run skips the polls that it has landed.
-    """
+def new_polls(runs: DataFrame, polls_per_run: int) -> DataFrame:
+    """The `run_id` and `poll_id` of each run's polls. The ids follow from the run's, so a repeated run has the same."""
     if not 1 <= polls_per_run <= MAX_POLLS_PER_RUN:
         raise ValueError(f"A run has 1 to {MAX_POLLS_PER_RUN} polls.")
     first_poll = F.col("run_id").cast("long") * MAX_POLLS_PER_RUN
-    polls = runs.select("run_id", F.explode(F.sequence(first_poll, first_poll + polls_per_run - 1)).alias("poll_id"))
-    open_polls = polls.join(landing.read().select("poll_id").distinct(), "poll_id", "left_anti")
-    landing.append(run_polls(open_polls, transport, policy, budget_seconds, max_requests))
+    return runs.select("run_id", F.explode(F.sequence(first_poll, first_poll + polls_per_run - 1)).alias("poll_id"))
+
+
+def open_polls(polls: DataFrame, landed: DataFrame) -> DataFrame:
+    """The `polls` of which no answer is `landed`. Poll ids rise with time, so few landed files are in their span."""
+    nearby = landed.where(F.col("poll_id").between(*span_of(polls, "poll_id")))
+    return polls.join(nearby.select("poll_id").distinct(), "poll_id", "left_anti")
+
+
+def land_polls(polls: DataFrame, landing: ParquetTable, service: Service, plan: PollPlan, policy: CallPolicy) -> None:
+    """Run those of the distinct `polls` that aren't landed yet, and land their answers."""
+    landing.append(run_polls(materialize(open_polls(polls, landing.read())), service, plan, policy))
 
 
 def fetch_summary(landing: ParquetTable) -> DataFrame:
-    """Per run: the requests landed, the calls that they took with retries, and those that failed in the end."""
+    """Per run: the requests landed, the calls that they took with retries, those that a retry saved, and the failed."""
     return (
         landing.read()
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_requests"),
             F.sum("n_attempts").alias("n_calls"),
+            F.count_if((F.col("n_attempts") > 1) & ~request_failed()).alias("n_recovered"),
             F.count_if(request_failed()).alias("n_failed"),
         )
     )

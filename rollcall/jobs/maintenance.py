@@ -14,13 +14,16 @@ from rollcall.operators.messages import first_user_messages, screen_messages, us
 from rollcall.operators.ordered import collapse_runs
 from rollcall.operators.snapshots import RECORD_ORDER, user_records
 from rollcall.operators.users import with_typed_dates
-from rollcall.schemas import ARRIVAL, DETAIL_FIELDS, FLAT_FIELDS, LENGTH_LIMITS, POSITION, TABLE_FIELDS
-from rollcall.sources.tables import ParquetTable, save_table
+from rollcall.schemas import ARRIVAL, DETAIL_FIELDS, FLAT_FIELDS, LENGTH_LIMITS, TABLE_FIELDS
+from rollcall.sources.quarantine import MessageQuarantine
+from rollcall.sources.tables import save_table
 from rollcall.sources.users_table import UsersTable
 from rollcall.workspace import materialize, scratch_tables
 
 
-def upsert_latest_profiles(users: DataFrame, messages: DataFrame, target: str, quarantine: ParquetTable) -> DataFrame:
+def upsert_latest_profiles(
+    users: DataFrame, messages: DataFrame, target: str, quarantine: MessageQuarantine
+) -> DataFrame:
     """Write the table in which each id shows its latest valid message, and set invalid messages aside.
 
     The extra column `action` tells whether the merge left a user 'inserted', 'updated' or 'unchanged'.
@@ -30,7 +33,7 @@ def upsert_latest_profiles(users: DataFrame, messages: DataFrame, target: str, q
     with scratch_tables(users.sparkSession) as keep:
         screened = screen_messages(messages, TABLE_FIELDS)
         screened = keep(screened.withColumn("msg_value", F.when(~is_valid, F.col("msg_value"))))
-        quarantine.append_missing(screened.where(~is_valid).select(*quarantine.schema.names).distinct(), POSITION)
+        quarantine.add(screened.where(~is_valid))
 
         latest = last_per_key(screened.where(is_valid).select(*ARRIVAL, "id", details.alias("sent")), ["id"], ARRIVAL)
         merged = users.select("id", details.alias("stored")).join(latest, "id", "full")

@@ -12,27 +12,22 @@ from rollcall.workspace import scratch_tables
 
 
 class SavedCounts:
-    """Numbered versions of the counts per section and label. Each also tells how much it changed them (`n_added`)."""
+    """The counts per section and label, kept as numbered versions that each hold only what they changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = BatchLog(spark, path, record(section=TEXT, label=TEXT, n_users=LONG, n_added=LONG))
+        self._changes = BatchLog(spark, path, record(section=TEXT, label=TEXT, n_users=LONG))
 
     def next_version(self) -> int:
-        return self._versions.next_batch()
+        return self._changes.next_batch()
 
     def read(self) -> DataFrame:
-        """The latest complete version."""
-        return self._versions.at(self.next_version() - 1)
+        """`n_users` as of the latest complete version."""
+        summed = self._changes.read().groupBy("section", "label").agg(F.sum("n_users").alias("n_users"))
+        return summed.where(F.col("n_users") != 0)
 
     def apply(self, changes: DataFrame, version: int) -> DataFrame:
-        """Write `version` as the one before it plus the counts in `changes`. Doing so again gives the same."""
-        before = self._versions.at(version - 1).withColumn("n_added", F.lit(0))
-        summed = (
-            before.unionByName(changes.withColumn("n_added", F.col("n_users")))
-            .groupBy("section", "label")
-            .agg(F.sum("n_users").alias("n_users"), F.sum("n_added").alias("n_added"))
-        )
-        return self._versions.write(summed.where(F.col("n_users") != 0), version)
+        """Add the counts in `changes` as `version`, and return them as written. Doing so again gives the same."""
+        return self._changes.write(changes.where(F.col("n_users") != 0), version)
 
 
 def first_valid_messages(messages: DataFrame) -> DataFrame:
@@ -57,6 +52,7 @@ def refresh_counts(users: DataFrame, messages: DataFrame, folder: str) -> DataFr
     counted_ids = users.select("id").union(added.before(version).select("id"))
     with scratch_tables(spark) as keep:
         new_users = added.write(absent_from(keep(first_valid_messages(messages)), counted_ids, ["id"]), version)
-    moved = counts.apply(count_labels(new_users), version).where(F.col("n_added") > 0)
+    changes = counts.apply(count_labels(new_users), version).withColumnRenamed("n_users", "n_added")
+    moved = counts.read().join(changes, ["section", "label"])
     n_before = F.col("n_users") - F.col("n_added")
     return moved.select("section", "label", n_before.alias("n_before"), "n_added", F.col("n_users").alias("n_after"))

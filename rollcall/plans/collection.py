@@ -6,40 +6,56 @@ from pyspark.sql import functions as F
 from rollcall.jobs import fetching, producer
 from rollcall.operators.messages import with_user_fields
 from rollcall.operators.responses import contacts, screen_responses, with_outcome
-from rollcall.schemas import DETAIL_FIELDS, TABLE_FIELDS
+from rollcall.schemas import DETAIL_FIELDS, FLAT_FIELDS, TABLE_FIELDS
 from rollcall.sources.dataset import Dataset
-from rollcall.sources.service import CallPolicy, HttpTransport, recorded_transport
+from rollcall.sources.service import CallPolicy, HttpTransport, LiveService, PollPlan, RecordedService, Transport
 from rollcall.sources.topics import FolderTopic
+from rollcall.streaming.polling import ContinuousProducer
 from rollcall.workspace import fresh_folder
 
 SERVICE_URL_SETTING = "spark.rollcall.service.url"
+LIVE_POLICY = CallPolicy(workers=8, requests_per_second=50, attempts=3)
 
 
-def fetch_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call the service for scheduled runs with bounded retries, land each answer once, and sum up per run.
+def fetch_live_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    transport: Transport | None = None,
+    plan: PollPlan = PollPlan(),
+    policy: CallPolicy = LIVE_POLICY,
+) -> DataFrame:
+    """Poll the service under a shared rate limit with bounded retries, land each answer once, and sum up per run.
 
-    With `spark.rollcall.service.url` set, the latest run polls that service under a shared rate limit. Without it,
-    every run issues its recorded requests, and the recorded answers stand in for the service.
+    The latest run calls `transport`, by default the service at `spark.rollcall.service.url`. Without either, the
+    recorded polls of all runs go through the same pacing and retries, with their answers standing in for the service.
     """
-    data = Dataset(spark, data_dir)
-    landing = fetching.landing_table(spark, fresh_folder(spark, "landing"))
-    workers = spark.sparkContext.defaultParallelism
-    if url := spark.conf.get(SERVICE_URL_SETTING, None):
+    data, url = Dataset(spark, data_dir), spark.conf.get(SERVICE_URL_SETTING, None)
+    if transport or url:
         latest_run = data.runs().orderBy(F.desc("scheduled_at"), F.desc("run_id")).limit(1)
-        policy = CallPolicy(workers, requests_per_second=50, attempts=3)
-        fetching.land_polls(latest_run, landing, HttpTransport(url), policy, polls_per_run=workers)
+        service, polls = LiveService(transport or HttpTransport(url)), fetching.new_polls(latest_run, policy.workers)
     else:
-        requests = producer.responses_of(data.runs(), data.responses())
-        policy = CallPolicy(workers, attempts=3, backoff_seconds=0)
-        fetching.land_requests(requests, landing, recorded_transport, policy)
+        recorded = producer.responses_of(data.runs(), data.responses())
+        service, polls = RecordedService(recorded), recorded.select("poll_id").distinct()
+    landing = fetching.landing_table(spark, fresh_folder(spark, "landing"))
+    fetching.land_polls(polls, landing, service, plan, policy)
     return fetching.fetch_summary(landing)
 
 
+def continuous_producer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a stream of paced polls, publish each batch's users, and list every call with the user that it brought."""
+    data, folder = Dataset(spark, data_dir), fresh_folder(spark, "producer")
+    service, policy = RecordedService(data.responses()), CallPolicy(workers=spark.sparkContext.defaultParallelism)
+    job = ContinuousProducer(spark, folder, service, PollPlan(), policy, FolderTopic(spark, f"{folder}/topic"))
+    landed = screen_responses(job.run(data.stream("api_responses").select("poll_id")))
+    accepted_id = F.when(F.col("reason").isNull(), F.col("id")).alias("id")
+    return landed.select("request_id", "poll_id", "call_no", "start_ms", accepted_id)
+
+
 def land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue every recorded request in parallel, land the raw answers, and tell what each body holds."""
     landing = fetching.landing_table(spark, fresh_folder(spark, "landing"))
-    policy = CallPolicy(workers=spark.sparkContext.defaultParallelism)
-    fetching.land_requests(Dataset(spark, data_dir).responses(), landing, recorded_transport, policy)
+    requests, policy = Dataset(spark, data_dir).responses(), CallPolicy(workers=spark.sparkContext.defaultParallelism)
+    fetching.land_requests(requests, landing, RecordedService(requests), policy)
     landed = with_outcome(landing.read())
     return landed.select("request_id", "http_status", "body", "error_text", "outcome", "n_results")
 
@@ -49,8 +65,8 @@ def produce_users(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "producer")
     topic = FolderTopic(spark, f"{folder}/topic")
     quarantine = producer.response_quarantine(spark, f"{folder}/rejected")
-    users = producer.produce(Dataset(spark, data_dir).responses(), topic, f"{folder}/snapshot", quarantine)
-    return users.drop("run_id")
+    screened = producer.produce(Dataset(spark, data_dir).responses(), topic, f"{folder}/snapshot", quarantine)
+    return screened.where(F.col("reason").isNull()).select("request_id", *FLAT_FIELDS)
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,4 +125,11 @@ responses AS (
         ) > 250, false) AS too_long
     FROM bodies
 ),
-accepted AS (SELECT * FROM responses WHERE reason IS NULL)
+accepted AS (SELECT * FROM responses WHERE reason IS NULL),
+paced_calls AS (
+    SELECT *, row_number() OVER calls AS call_no,
+        (sum(greatest(elapsed_ms, 0) + 20) OVER calls - greatest(elapsed_ms, 0) - 20)::BIGINT AS start_ms
+    FROM responses
+    WINDOW calls AS (PARTITION BY poll_id ORDER BY requested_at, request_id)
+    QUALIFY start_ms <= 10000
+)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import utc_year
 from rollcall.functions.json_text import json_type, only_int
 from rollcall.functions.text import user_id
-from rollcall.jobs import fetching, loading, producer
+from rollcall.jobs import loading, producer
 from rollcall.jobs.cycle import IngestCycle
 from rollcall.operators import messages, responses
 from rollcall.operators.groups import first_per_key
@@ -27,13 +27,15 @@ from rollcall.schemas import (
 )
 from rollcall.sources.database import DatabaseUsers
 from rollcall.sources.dataset import Dataset
-from rollcall.sources.service import CallPolicy, issue_requests, recorded_transport
+from rollcall.sources.quarantine import MessageQuarantine
+from rollcall.sources.service import CallPolicy, PollPlan, RecordedService, issue_requests
 from rollcall.sources.snapshots import read_snapshot, write_snapshot
 from rollcall.sources.tables import conformed
 from rollcall.sources.topics import FolderTopic
 from rollcall.sources.users_table import UsersTable
 from rollcall.streaming.batches import drain_to_files
-from rollcall.streaming.consumer import Consumer, message_quarantine
+from rollcall.streaming.consumer import Consumer
+from rollcall.streaming.polling import PollStream
 from rollcall.workspace import fresh_folder
 
 # The service and its responses
@@ -43,16 +45,14 @@ def api_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every request, fetched on the executors, with recorded answers standing in for the service."""
     policy = CallPolicy(workers=spark.sparkContext.defaultParallelism)
     requests = Dataset(spark, data_dir).responses()
-    return issue_requests(requests, recorded_transport, policy).select(*RESPONSE.names)
+    return issue_requests(requests, RecordedService(requests), policy).select(*RESPONSE.names)
 
 
-def api_poll_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed answers to a stream of requests, with recorded answers standing in for the service."""
-    folder, policy = fresh_folder(spark, "polling"), CallPolicy(workers=spark.sparkContext.defaultParallelism)
-    landing = fetching.landing_table(spark, f"{folder}/landing")
-    requests = Dataset(spark, data_dir).stream("api_responses")
-    fetching.land_request_stream(requests, landing, recorded_transport, policy, f"{folder}/checkpoint")
-    return landing.read().select(*RESPONSE.names)
+def api_poll_stream(spark: SparkSession, data_dir: str, plan: PollPlan = PollPlan(max_calls=10)) -> DataFrame:
+    """The landed answers of a stream of paced polls of ten calls or ten seconds, replayed from the recorded answers."""
+    data, policy = Dataset(spark, data_dir), CallPolicy(workers=spark.sparkContext.defaultParallelism)
+    polling = PollStream(spark, fresh_folder(spark, "polling"), RecordedService(data.responses()), plan, policy)
+    return polling.run(data.stream("api_responses").select("poll_id")).drop("n_attempts")
 
 
 def unwrap_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty 11-column table after the topic was streamed into it, and all its messages were then replayed."""
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "replay")
-    consumer = Consumer(UsersTable(spark, f"{folder}/users"), message_quarantine(spark, f"{folder}/quarantine"))
+    consumer = Consumer(UsersTable(spark, f"{folder}/users"), MessageQuarantine(spark, f"{folder}/quarantine"))
     consumer.consume(data.stream("topic_messages"), f"{folder}/checkpoint")
     consumer.load(data.messages())
     return consumer.users.read()
@@ -216,7 +216,7 @@ def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty typed table after one cycle of produce, consume and clean up, with the run that brought each user."""
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "cycle")
     users = UsersTable(spark, f"{folder}/users", TYPED_USER)
-    IngestCycle(FolderTopic(spark, f"{folder}/topic"), users, folder).run(data.runs(), data.responses())
+    IngestCycle(spark, FolderTopic(spark, f"{folder}/topic"), users, folder).run(data.runs(), data.responses())
     return users.read_with_lineage().select(*FLAT_FIELDS, "run_id")
 
 

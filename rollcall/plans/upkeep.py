@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.jobs import maintenance
 from rollcall.sources.dataset import Dataset
-from rollcall.streaming.consumer import message_quarantine
+from rollcall.sources.quarantine import MessageQuarantine
 from rollcall.workspace import fresh_folder
 
 
 def upsert_latest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the users table so that every id shows its newest profile."""
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "upsert")
-    quarantine = message_quarantine(spark, f"{folder}/quarantine")
+    quarantine = MessageQuarantine(spark, f"{folder}/quarantine")
     return maintenance.upsert_latest_profiles(data.users(), data.messages(), f"{folder}/users", quarantine)
 
 

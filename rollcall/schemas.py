@@ -73,6 +73,8 @@ PROFILE_PATHS = (
 # A position names a message; the arrival orders messages across partitions.
 POSITION = ("msg_partition", "msg_offset")
 ARRIVAL = ("msg_ts", *POSITION)
+# The order of the requests of scheduled runs.
+REQUEST_ORDER = ("scheduled_at", "run_id", "request_id")
 
 
 def record(**types: DataType) -> StructType:
@@ -114,6 +116,7 @@ MESSAGE = record(
     msg_ts=INSTANT,
     msg_ts_type=INT,
 )
+RAW_MESSAGE = record(msg_ts=INSTANT, msg_partition=LONG, msg_offset=LONG, msg_value=BYTES)
 SNAPSHOT_FILE = record(snapshot_id=LONG, run_id=LONG, written_at=INSTANT, file_text=TEXT)
 COMMIT = record(commit_id=LONG, msg_partition=LONG, last_offset=LONG, committed_at=INSTANT)
 RUN = record(run_id=LONG, scheduled_at=INSTANT, started_at=INSTANT, ended_at=INSTANT, run_state=TEXT)

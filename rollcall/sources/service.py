@@ -9,20 +9,24 @@ import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import islice
+from itertools import groupby, islice, repeat
+from operator import itemgetter
+from typing import Protocol
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollcall.schemas import INT, RESPONSE, extended
+from rollcall.operators.groups import span_of
+from rollcall.schemas import INT, LONG, RESPONSE, extended
 
-ANSWER = extended(RESPONSE, n_attempts=INT)
+# A call of a poll is named by its `poll_id` and `call_no`, and starts `start_ms` after the poll's first call.
+ANSWER = extended(RESPONSE, n_attempts=INT, call_no=LONG, start_ms=LONG)
 POLL_BUDGET_SECONDS = 10.0
-MAX_REQUESTS_PER_POLL = 100_000
 
 # Takes a request's row and returns `http_status` and `body`. If no answer came it raises or returns `error_text`.
 Transport = Callable[[dict], dict]
@@ -55,6 +59,28 @@ def recorded_transport(request: dict) -> dict:
     return request
 
 
+class Clock:
+    """A worker's time in milliseconds."""
+
+    def now(self) -> float:
+        return time.monotonic() * 1000
+
+    def sleep(self, milliseconds: float) -> None:
+        time.sleep(milliseconds / 1000)
+
+
+class ReplayClock(Clock):
+    """Time that passes only by sleeping, and then at once, so that a replay needn't wait."""
+
+    _now = 0
+
+    def now(self) -> float:
+        return self._now
+
+    def sleep(self, milliseconds: float) -> None:
+        self._now += milliseconds
+
+
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard the service may be called.
@@ -75,73 +101,155 @@ class CallPolicy:
             raise ValueError("The rate limit must be positive.")
 
 
+@dataclass(frozen=True)
+class PollPlan:
+    """A poll waits `pause_ms` after each answer. It ends after `max_calls`, or when a call would start over budget."""
+
+    budget_seconds: float = POLL_BUDGET_SECONDS
+    pause_ms: float = 20
+    max_calls: int | None = None
+
+    def __post_init__(self):
+        if min(self.budget_seconds, self.pause_ms, self.max_calls or 0) < 0:
+            raise ValueError("Budget, pause and number of calls must not be negative.")
+
+
+class Service(Protocol):
+    """What polls call: a transport, a clock for each worker, and the requests that a poll hands to the transport."""
+
+    transport: Transport
+    clock: Callable[[], Clock]
+
+    def deal(self, polls: DataFrame, plan: PollPlan, policy: CallPolicy) -> DataFrame:
+        """Rows in one partition per worker, with those of each `poll_id` together."""
+
+    @staticmethod
+    def requests(rows: Iterator[dict]) -> Iterator[dict]:
+        """The requests that a poll with these rows can make."""
+
+
+@dataclass(frozen=True)
+class LiveService:
+    """A service that never runs out of answers. Each request is the row of its poll."""
+
+    transport: Transport
+    clock: Callable[[], Clock] = Clock
+
+    def deal(self, polls: DataFrame, plan: PollPlan, policy: CallPolicy) -> DataFrame:
+        return polls.repartitionByRange(policy.workers, "poll_id")
+
+    @staticmethod
+    def requests(rows: Iterator[dict]) -> Iterator[dict]:
+        return repeat(next(rows))
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """Recorded `responses` in place of the service. Each attempt of a poll, retry or not, gets the poll's next one."""
+
+    responses: DataFrame
+    transport: Transport = recorded_transport
+    clock: Callable[[], Clock] = ReplayClock
+
+    def deal(self, polls: DataFrame, plan: PollPlan, policy: CallPolicy) -> DataFrame:
+        order = ["requested_at", "request_id"]
+        recorded = self.responses.select(*RESPONSE.names).where(F.col("poll_id").between(*span_of(polls, "poll_id")))
+        if plan.pause_ms >= 1:
+            # The pauses alone use up the budget before any later row. Spark drops those before it shuffles a long poll.
+            reachable = (int(plan.budget_seconds * 1000 / plan.pause_ms) + 2) * policy.attempts
+            placed = recorded.withColumn("place", F.row_number().over(Window.partitionBy("poll_id").orderBy(*order)))
+            recorded = placed.where(F.col("place") <= reachable).drop("place")
+        due = recorded.join(polls, "poll_id", "left_semi")
+        return due.repartition(policy.workers, "poll_id").sortWithinPartitions("poll_id", *order)
+
+    @staticmethod
+    def requests(rows: Iterator[dict]) -> Iterator[dict]:
+        return rows
+
+
 class Caller:
     """One worker's paced and retried calls. Workers start staggered, so that they don't all call at once."""
 
-    def __init__(self, transport: Transport, policy: CallPolicy, worker: int = 0):
-        self._transport = transport
-        self._policy = policy
-        self._pause = policy.workers / policy.requests_per_second if policy.requests_per_second else 0.0
-        self.next_call_at = time.monotonic() + self._pause * worker / policy.workers
-
-    def answer(self, request: dict) -> dict:
-        """The response row of the request's last attempt. A failure is recorded, never raised."""
-        for attempt in range(1, self._policy.attempts + 1):
-            response = self._call(request)
+    def __init__(self, transport: Transport, policy: CallPolicy, worker: int = 0, clock: Clock | None = None):
+        self._transport, self._policy, self._clock = transport, policy, clock or Clock()
+        self._spacing = 1000 * policy.workers / policy.requests_per_second if policy.requests_per_second else 0
+        self._next_call_at = self._clock.now() + self._spacing * worker / policy.workers
+
+    def answer(self, requests: Iterator[dict]) -> dict | None:
+        """The response row of the last attempt, each of which takes one of `requests`; None if there was none.
+
+        A failure is recorded, never raised.
+        """
+        response = None
+        for attempt, request in enumerate(islice(requests, self._policy.attempts)):
+            if attempt:
+                self._clock.sleep(1000 * self._policy.backoff_seconds * 2 ** (attempt - 1))
+            ids = {name: request.get(name) for name in ("request_id", "run_id", "poll_id")}
+            response = self._call(request) | ids | {"n_attempts": attempt + 1}
             status = response.get("http_status")
-            if attempt == self._policy.attempts or (status and status != _TOO_MANY_REQUESTS and status < 500):
+            if status and status != _TOO_MANY_REQUESTS and status < 500:
                 break
-            time.sleep(self._policy.backoff_seconds * 2 ** (attempt - 1))
-        ids = {name: request.get(name) for name in ("request_id", "run_id", "poll_id")}
-        return {**response, **ids, "n_attempts": attempt}
+        return response
+
+    def poll(self, requests: Iterator[dict], plan: PollPlan) -> Iterator[dict]:
+        """The answers of one polling loop."""
+        began = starts_at = max(self._clock.now(), self._next_call_at)
+        call_no = 0
+        while call_no != plan.max_calls and starts_at - began <= plan.budget_seconds * 1000:
+            self._wait_until(starts_at)
+            if (response := self.answer(requests)) is None:
+                return
+            call_no += 1
+            yield response | {"call_no": call_no, "start_ms": round(starts_at - began)}
+            starts_at = max(self._clock.now() + plan.pause_ms, self._next_call_at)
 
     def _call(self, request: dict) -> dict:
-        if (wait := self.next_call_at - time.monotonic()) > 0:
-            time.sleep(wait)
-        requested_at, started = datetime.now(timezone.utc), time.monotonic()
-        self.next_call_at = started + self._pause
+        self._wait_until(self._next_call_at)
+        requested_at, started = datetime.now(timezone.utc), self._clock.now()
+        self._next_call_at = started + self._spacing
         try:
             response = self._transport(request)
         except Exception as error:
             response = {"error_text": f"{type(error).__name__}: {error}"}
-        return {"requested_at": requested_at, "elapsed_ms": int((time.monotonic() - started) * 1000)} | response
+        response = {"requested_at": requested_at, "elapsed_ms": int(self._clock.now() - started)} | response
+        # A recorded answer comes at once, but takes as long on the clock as it did then.
+        self._wait_until(started + (response["elapsed_ms"] or 0))
+        return response
 
+    def _wait_until(self, moment: float) -> None:
+        if (wait := moment - self._clock.now()) > 0:
+            self._clock.sleep(wait)
 
-def issue_requests(requests: DataFrame, transport: Transport, policy: CallPolicy) -> DataFrame:
+
+def issue_requests(requests: DataFrame, service: Service, policy: CallPolicy) -> DataFrame:
     """One response for each row of `requests`, which needs a `request_id`."""
-    return _on_workers(requests, transport, policy, lambda caller, request: [caller.answer(request)])
+    dealt = requests.repartition(policy.workers)
+    return _on_workers(dealt, service, policy, lambda caller, rows: (caller.answer(repeat(row)) for row in rows))
 
 
-def run_polls(
-    polls: DataFrame,
-    transport: Transport,
-    policy: CallPolicy,
-    budget_seconds: float,
-    max_requests: int = MAX_REQUESTS_PER_POLL,
-) -> DataFrame:
-    """For each row of `polls` (`run_id`, `poll_id`), call the service until time or `max_requests` is used up."""
-    if not 0 <= max_requests <= MAX_REQUESTS_PER_POLL:
-        raise ValueError(f"A poll can make at most {MAX_REQUESTS_PER_POLL} requests.")
-
-    def poll_once(caller: Caller, poll: dict) -> Iterator[dict]:
-        deadline = max(time.monotonic(), caller.next_call_at) + budget_seconds
-        for number in range(max_requests):
-            if max(time.monotonic(), caller.next_call_at) > deadline:
-                return
-            yield caller.answer(poll | {"request_id": poll["poll_id"] * MAX_REQUESTS_PER_POLL + number})
+def run_polls(polls: DataFrame, service: Service, plan: PollPlan, policy: CallPolicy) -> DataFrame:
+    """The answers of one polling loop for each of the distinct `polls` (`poll_id`, and for a live service `run_id`)."""
+    requests_of = service.requests
+
+    def poll_all(caller: Caller, rows: Iterator[dict]) -> Iterator[dict]:
+        for _, own in groupby(rows, itemgetter("poll_id")):
+            yield from caller.poll(requests_of(own), plan)
 
-    return _on_workers(polls, transport, policy, poll_once)
+    answers = _on_workers(service.deal(polls, plan, policy), service, policy, poll_all)
+    # Live requests are numbered on from a hash of their poll, which leaves room for any number of calls.
+    numbered = F.shiftrightunsigned(F.xxhash64("poll_id"), 2) + F.col("call_no")
+    return answers.withColumn("request_id", F.coalesce("request_id", numbered))
 
 
 def _on_workers(
-    rows: DataFrame, transport: Transport, policy: CallPolicy, work: Callable[[Caller, dict], Iterable[dict]]
+    dealt: DataFrame, service: Service, policy: CallPolicy, work: Callable[[Caller, Iterator[dict]], Iterable[dict]]
 ) -> DataFrame:
-    arrow_schema = to_arrow_schema(ANSWER)
+    arrow_schema, transport, new_clock = to_arrow_schema(ANSWER), service.transport, service.clock
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caller = Caller(transport, policy, TaskContext.get().partitionId())
-        responses = (response for batch in batches for row in batch.to_pylist() for response in work(caller, row))
+        caller = Caller(transport, policy, TaskContext.get().partitionId(), new_clock())
+        responses = iter(work(caller, (row for batch in batches for row in batch.to_pylist())))
         while some := list(islice(responses, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    return rows.repartition(policy.workers).mapInArrow(run, ANSWER)
+    return dealt.mapInArrow(run, ANSWER)

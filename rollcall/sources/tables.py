@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators.groups import last_per_key
 from rollcall.schemas import LONG, extended
-from rollcall.workspace import check_replaceable, child_names, exists
+from rollcall.workspace import check_replaceable, child_names, ensure_folder, exists
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -31,9 +31,21 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def location_clause(spark: SparkSession, folder: str) -> str:
+    """The SQL that puts a table or database in `folder`. The catalog would resolve a relative path against its own."""
+    escaped = ensure_folder(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = MAX_BYTES_PER_BATCH,
+) -> DataFrame:
     """Read a Parquet file, or the present and future files of a folder, as a stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
     # Spark takes a single file, or a folder that is yet to be made, only in the form of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent}{slash}{{{name}}}"
@@ -89,6 +101,10 @@ class BatchLog:
         """File `rows` under `batch` and return them as read back."""
         return self._part(batch).overwrite(rows)
 
+    def has(self, batch: int) -> bool:
+        """Whether the batch is completely written."""
+        return exists(self.spark, f"{self._part(batch).path}/_SUCCESS")
+
     def at(self, batch: int) -> DataFrame:
         return self._part(batch).read()
 
@@ -110,7 +126,7 @@ class BatchLog:
         """The number after that of the last completely written batch; 0 at first."""
         names = (name.partition("=") for name in child_names(self.spark, self.path))
         numbers = sorted((int(number) for label, _, number in names if label == "batch"), reverse=True)
-        return next((n + 1 for n in numbers if exists(self.spark, f"{self._part(n).path}/_SUCCESS")), 0)
+        return next((n + 1 for n in numbers if self.has(n)), 0)
 
     def _part(self, batch: int) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/batch={batch}", self.schema)

@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from rollcall.schemas import record
+from rollcall.schemas import LONG, record
+from rollcall.sources.buckets import BucketedTable
 from rollcall.sources.tables import BatchLog
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -40,7 +41,8 @@ class StreamJob(ABC):
     """A streaming job that keeps its progress, its state and its result together in one folder.
 
     Rows may be any amount late, so no watermark could ever release state. State that grows with the data is therefore
-    kept as Parquet, filed by batch, instead of in Spark's state store. Each batch reads back only what it touches.
+    kept as Parquet instead of in Spark's state store: filed by batch where a span of time or ids tells which files
+    matter, and else bucketed by key. Either way a batch shuffles only the state that it touches.
     """
 
     output_mode = "append"
@@ -70,3 +72,7 @@ class StreamJob(ABC):
     def batch_log(self, name: str, **columns: DataType) -> BatchLog:
         """A table in the job's folder."""
         return BatchLog(self.spark, f"{self.folder}/{name}", record(**columns))
+
+    def keyed_log(self, name: str, key: str, **columns: DataType) -> BucketedTable:
+        """A bucketed table in the job's folder, whose rows name their `batch`. A repeated batch adds its rows twice."""
+        return BucketedTable(self.spark, f"{self.folder}/{name}", record(**columns, batch=LONG), key)

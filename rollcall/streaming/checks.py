@@ -11,53 +11,64 @@ from rollcall.operators.groups import lookup, span_of
 from rollcall.operators.messages import user_messages
 from rollcall.operators.snapshots import user_records
 from rollcall.schemas import LONG, POSITION, TEXT
+from rollcall.sources.buckets import BucketedTable
 from rollcall.streaming.batches import StreamJob
-from rollcall.workspace import materialize, scratch_tables
+from rollcall.workspace import fresh_folder, materialize, scratch_tables
 
 
 class EmailConflicts(StreamJob):
     """Raises one alert for each message whose email belongs to stored users with other ids.
 
-    The `users` are summed up per email once, so a message looks up one row however many share its email.
+    The `users` are summed up per email once, into buckets, so a message looks up one row however many share its email.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         self._alerts = self.batch_log(
-            "alerts", msg_partition=LONG, msg_offset=LONG, id=TEXT, email=TEXT, n_others=LONG, other_id=TEXT
+            "alerts", msg_partition=LONG, msg_offset=LONG, micros=LONG, id=TEXT, email=TEXT, n_others=LONG, other_id=TEXT
         )
         self._owners = users.select("id", comparable(F.col("email")).alias("email"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return user_messages(messages, "email").select(*POSITION, "id", comparable(F.col("email")).alias("email"))
+        sent = user_messages(messages, "email").withColumn("email", comparable(F.col("email")))
+        return sent.select(*POSITION, F.unix_micros("msg_ts").alias("micros"), "id", "email")
 
     def update(self, batch: DataFrame, number: int) -> None:
         with scratch_tables(self.spark) as keep:
-            owned = lookup(keep(batch.distinct()), self._emails, ["email"], spread_by=POSITION, how="inner")
+            sent = keep(batch.distinct())
+            owned = lookup(sent, self._emails.matching(sent), ["email"], spread_by=POSITION, how="inner")
             conflicts = keep(owned.where((F.col("n_owners") > 1) | (F.col("id") != F.col("least"))))
             alerts = (
-                lookup(conflicts, self._co_owners, ["id", "email"], spread_by=POSITION)
+                lookup(conflicts, self._co_owners.matching(conflicts), ["id", "email"], spread_by=POSITION)
                 .withColumn("n_others", F.col("n_owners") - F.col("least_other").isNotNull().cast("long"))
                 .withColumn("other_id", F.coalesce("least_other", "least"))
             )
-            self._alerts.write(alerts.join(self._alerts.before(number), list(POSITION), "left_anti"), number)
+            # A redelivery has the time of its original, so only the alerts of the batch's span can be repeated.
+            raised = self._alerts.before(number).where(F.col("micros").between(*span_of(conflicts, "micros")))
+            self._alerts.write(alerts.join(raised, list(POSITION), "left_anti"), number)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("micros")
 
     @cached_property
-    def _emails(self) -> DataFrame:
+    def _emails(self) -> BucketedTable:
         """Each stored email with its number of owners and the least of their ids."""
         per_email = self._owners.groupBy("email")
-        return materialize(per_email.agg(F.count("*").alias("n_owners"), F.min("id").alias("least")))
+        return self._bucketed(per_email.agg(F.count("*").alias("n_owners"), F.min("id").alias("least")), "email")
 
     @cached_property
-    def _co_owners(self) -> DataFrame:
+    def _co_owners(self) -> BucketedTable:
         """Each owner (`id`, `email`) of a shared email with the `least_other` id among its owners."""
-        shared = self._emails.where(F.col("n_owners") > 1)
+        shared = self._emails.read().where(F.col("n_owners") > 1)
         sharing = lookup(self._owners, materialize(shared), ["email"], spread_by=["id"], how="inner")
         later = materialize(sharing.where(F.col("id") != F.col("least")).select("id", "email", "least"))
-        return later.union(later.groupBy("least", "email").agg(F.min("id"))).withColumnRenamed("least", "least_other")
+        co_owners = later.union(later.groupBy("least", "email").agg(F.min("id")))
+        return self._bucketed(co_owners.withColumnRenamed("least", "least_other"), "id")
+
+    def _bucketed(self, rows: DataFrame, key: str) -> BucketedTable:
+        table = BucketedTable(self.spark, fresh_folder(self.spark, "owners"), rows.schema.toNullable(), key)
+        table.append(rows)
+        return table
 
 
 class DeliveryCheck(StreamJob):

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.jobs.saved_counts import SavedCounts, first_valid_messages
-from rollcall.operators.groups import first_per_key, narrowed_to
+from rollcall.operators.groups import first_per_key
 from rollcall.reports.dashboard import COUNTED_FIELDS, count_labels, shown_counts
 from rollcall.schemas import ARRIVAL, INSTANT, LONG, TEXT
 from rollcall.streaming.batches import StreamJob
+from rollcall.workspace import scratch_tables
 
 
 class LiveDashboard(StreamJob):
@@ -20,17 +21,19 @@ class LiveDashboard(StreamJob):
         super().__init__(spark, folder)
         self._counts = SavedCounts(spark, f"{folder}/counts")
         arrival = {"msg_ts": INSTANT, "msg_partition": LONG, "msg_offset": LONG}
-        self._users = self.batch_log("users", id=TEXT, **arrival, **dict.fromkeys(COUNTED_FIELDS, TEXT))
+        self._users = self.keyed_log("users", "id", id=TEXT, **arrival, **dict.fromkeys(COUNTED_FIELDS, TEXT))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.select(*ARRIVAL, "msg_value")
 
     def update(self, batch: DataFrame, number: int) -> None:
-        arrived = self._users.write(first_valid_messages(batch), number)
-        counted = first_per_key(narrowed_to(self._users.before(number), arrived, ["id"]), ["id"], ARRIVAL)
-        to_count = first_per_key(arrived.unionByName(counted), ["id"], ARRIVAL)
-        changes = to_count.withColumn("sign", F.lit(1)).unionByName(counted.withColumn("sign", F.lit(-1)))
-        self._counts.apply(count_labels(changes, F.col("sign")), number)
+        with scratch_tables(self.spark) as keep:
+            arrived = keep(first_valid_messages(batch)).withColumn("batch", F.lit(number))
+            counted = first_per_key(self._users.matching(arrived).where(F.col("batch") < number), ["id"], ARRIVAL)
+            to_count = first_per_key(arrived.unionByName(counted), ["id"], ARRIVAL)
+            changes = keep(to_count.withColumn("sign", F.lit(1)).unionByName(counted.withColumn("sign", F.lit(-1))))
+            self._users.append(changes.where(F.col("batch") == number))
+            self._counts.apply(count_labels(changes, F.col("sign")), number)
 
     def result(self) -> DataFrame:
         return shown_counts(self._counts.read())

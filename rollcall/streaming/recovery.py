@@ -1,19 +1,17 @@
 """Bringing the consumer back after it stopped or crashed."""
 
-import math
-
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.offsets import beyond_positions, committed_positions, scan_condition
-from rollcall.schemas import LONG, POSITION, record
-from rollcall.sources.tables import BatchLog, ParquetTable, save_table
-from rollcall.sources.topics import FolderTopic
+from rollcall.schemas import LONG, MESSAGE, POSITION, record
+from rollcall.sources.quarantine import MessageQuarantine
+from rollcall.sources.tables import MAX_BYTES_PER_BATCH, BatchLog, ParquetTable, save_table, stream_parquet
 from rollcall.sources.users_table import UsersTable
 from rollcall.streaming.batches import run_batches
 from rollcall.streaming.consumer import Consumer
-from rollcall.workspace import materialize
+from rollcall.workspace import materialize, size_of
 
 _PLANNED_STOP = "Planned stop of the recovery drill."
 
@@ -32,7 +30,7 @@ def resume_from_commits(
     reached = BatchLog(spark, f"{state_folder}/reached", record(msg_partition=LONG, msg_offset=LONG))
 
     def load(batch: DataFrame, number: int) -> None:
-        consumer.load(beyond_positions(batch, positions))
+        consumer.load(batch)
         reached.write(batch.groupBy("msg_partition").agg(F.max("msg_offset").alias("msg_offset")), number)
 
     run_batches(stream.where(scan_condition(positions)), load, f"{state_folder}/checkpoint")
@@ -48,16 +46,21 @@ def resume_from_commits(
     )
 
 
-def rehearse_crash(consumer: Consumer, messages: DataFrame, folder: str, n_batches: int = 3, stop_at: int = 1) -> None:
-    """A recovery drill: consume `messages` in batches, crash once, restart from the checkpoint and finish.
+def rehearse_crash(
+    spark: SparkSession, consumer: Consumer, topic_path: str, folder: str, n_batches: int = 3, stop_at: int = 1
+) -> None:
+    """A recovery drill: consume a topic's files in batches, crash once, restart from the checkpoint and finish.
 
-    The crash comes at the worst moment, when batch number `stop_at` is written but its progress isn't saved. Batches
-    are dealt regardless of time and offset, so redeliveries and resends cross them in both directions.
+    The crash comes at the worst moment, when batch number `stop_at` is written but its progress isn't saved. A large
+    topic is read in place, in batches of the usual size at most. Spark never splits a file between batches, so a topic
+    of fewer than `n_batches` files is first dealt into a copy, regardless of time and offset.
     """
-    share = F.pmod(F.monotonically_increasing_id(), F.lit(n_batches))
-    dealt = save_table(messages.withColumn("share", share), f"{folder}/topic", partition_by=["share"])
-    files_per_batch = max(1, math.ceil(len(dealt.inputFiles()) / n_batches))
-    topic = FolderTopic(messages.sparkSession, f"{folder}/topic", files_per_batch=files_per_batch)
+    messages = spark.read.schema(MESSAGE).parquet(topic_path)
+    if len(messages.inputFiles()) < n_batches:
+        topic_path, share = f"{folder}/topic", F.pmod(F.monotonically_increasing_id(), F.lit(n_batches))
+        save_table(messages.withColumn("share", share), topic_path, partition_by=["share"])
+    bytes_per_batch = min(MAX_BYTES_PER_BATCH, size_of(spark, topic_path) // n_batches + 1)
+    stream = stream_parquet(spark, topic_path, MESSAGE, bytes_per_batch=bytes_per_batch)
 
     def load_and_crash(batch: DataFrame, number: int) -> None:
         consumer.load(batch)
@@ -65,11 +68,11 @@ def rehearse_crash(consumer: Consumer, messages: DataFrame, folder: str, n_batch
             raise RuntimeError(_PLANNED_STOP)
 
     try:
-        run_batches(topic.stream(), load_and_crash, f"{folder}/checkpoint")
+        run_batches(stream, load_and_crash, f"{folder}/checkpoint")
     except StreamingQueryException as failure:
         if _PLANNED_STOP not in str(failure):
             raise
-    consumer.consume(topic.stream(), f"{folder}/checkpoint")
+    consumer.consume(stream, f"{folder}/checkpoint")
 
 
 def consumed_users(users: UsersTable) -> DataFrame:
@@ -78,7 +81,7 @@ def consumed_users(users: UsersTable) -> DataFrame:
     return users.read_with_lineage().where(F.col("origin.kind") == "topic").withColumns(position)
 
 
-def message_outcomes(users: UsersTable, quarantine: ParquetTable) -> DataFrame:
+def message_outcomes(users: UsersTable, quarantine: MessageQuarantine) -> DataFrame:
     """What became of each consumed message: 'loaded', 'repeated_id', or 'invalid' and then without an id."""
     loaded = consumed_users(users).select(*POSITION, "id", F.lit("loaded"))
     is_repeat = F.col("reason").isin("repeated_id", "already_stored")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import MICROS_PER_SECOND
-from rollcall.operators.groups import lookup, with_key_values
+from rollcall.operators.groups import lookup, span_of, with_key_values
 from rollcall.operators.responses import request_failed, with_outcome
 from rollcall.schemas import BOOL, DOUBLE, INSTANT, LONG
 from rollcall.sources.service import POLL_BUDGET_SECONDS
@@ -49,6 +49,7 @@ class PollYield(StreamJob):
     """What each polling loop achieved within its time budget, which runs from its first request.
 
     A late request can move that start back, so each batch recounts the polls it touches from their saved requests.
+    Poll ids rise with time, so only the files within the span of the batch's polls are read for that.
     """
 
     def __init__(self, spark: SparkSession, folder: str, budget_seconds: float = POLL_BUDGET_SECONDS):
@@ -66,7 +67,8 @@ class PollYield(StreamJob):
 
     def update(self, batch: DataFrame, number: int) -> None:
         fresh = self._requests.write(batch, number)
-        earlier, touched_polls = self._requests.before(number), fresh.select("poll_id").distinct()
+        earlier = self._requests.before(number).where(F.col("poll_id").between(*span_of(fresh, "poll_id")))
+        touched_polls = fresh.select("poll_id").distinct()
         touched = fresh.unionByName(lookup(earlier, touched_polls, ["poll_id"], spread_by=["request_id"], how="semi"))
         started_at = F.min("requested_at").alias("started_at")
         in_budget = F.unix_micros("requested_at") - F.unix_micros("started_at") <= self._budget_micros

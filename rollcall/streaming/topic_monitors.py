@@ -8,6 +8,7 @@ from rollcall.operators.groups import absent_from, narrowed_to, span_of
 from rollcall.operators.messages import with_user_fields
 from rollcall.schemas import INSTANT, LONG, POSITION, TEXT
 from rollcall.streaming.batches import StreamJob
+from rollcall.workspace import scratch_tables
 
 
 class _MessageMonitor(StreamJob):
@@ -41,19 +42,41 @@ class HourlyTraffic(_MessageMonitor):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._changes = self.batch_log("changes", hour_start=INSTANT, **dict.fromkeys(self._COUNTS, LONG))
+        self._visits = self.keyed_log("visits", "id", id=TEXT, hour_start=INSTANT)
 
     def update(self, batch: DataFrame, number: int) -> None:
-        fresh = self.first_deliveries(batch, number)
-        earlier = narrowed_to(self.seen.before(number), self.seen.at(number), ["id"])
-        visits = (
-            fresh.withColumn("is_fresh", F.lit(True))
-            .unionByName(earlier.withColumn("is_fresh", F.lit(False)))
-            .groupBy("id", utc_hour(F.timestamp_micros("micros")).alias("hour_start"))
+        with scratch_tables(self.spark) as keep:
+            visits = keep(self._with_earlier_visits(self.first_deliveries(batch, number), number))
+            first_seen = visits.where(F.col("id").isNotNull() & ~F.col("was_known"))
+            self._visits.append(first_seen.withColumn("batch", F.lit(number)))
+            self._changes.write(self._count(visits), number)
+
+    def result(self) -> DataFrame:
+        return self._changes.read().groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+
+    def _with_earlier_visits(self, fresh: DataFrame, number: int) -> DataFrame:
+        """One row per id and hour of the batch, and for each id's first earlier hour and those within the batch's span."""
+        delivered, hour = self.seen.at(number), F.col("hour_start")
+        own_hour = utc_hour(F.timestamp_micros("micros")).alias("hour_start")
+        in_span = hour.between(*span_of(delivered.select(own_hour), "hour_start"))
+        earlier = (
+            self._visits.matching(delivered)
+            .where(F.col("batch") < number)
+            .withColumn("first_hour", F.min(hour).over(Window.partitionBy("id")))
+            .where(in_span | (hour == F.col("first_hour")))
+        )
+        return (
+            fresh.select("id", own_hour, F.lit(True).alias("is_fresh"))
+            .union(earlier.select("id", hour, F.lit(False)))
+            .groupBy("id", "hour_start")
             .agg(F.count_if("is_fresh").alias("n_messages"), F.bool_or(~F.col("is_fresh")).alias("was_known"))
         )
+
+    @staticmethod
+    def _count(visits: DataFrame) -> DataFrame:
         # Even a stuck producer has only one row per hour in this window.
         user, hour, is_user = Window.partitionBy("id"), F.col("hour_start"), F.col("id").isNotNull()
-        changes = (
+        return (
             visits.withColumn("is_first", is_user & (hour == F.min(hour).over(user)))
             .withColumn("was_first", is_user & (hour == F.min(F.when(F.col("was_known"), hour)).over(user)))
             .groupBy("hour_start")
@@ -64,10 +87,6 @@ class HourlyTraffic(_MessageMonitor):
                 (F.count_if("is_first") - F.count_if("was_first")).alias("n_new_users"),
             )
         )
-        self._changes.write(changes, number)
-
-    def result(self) -> DataFrame:
-        return self._changes.read().groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
 
 class ResendBursts(_MessageMonitor):

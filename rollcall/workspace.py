@@ -6,22 +6,31 @@ the columns they need, and Spark knows their true size when it chooses a join st
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Writes rows out and returns them as read back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session on one machine may leave it unset. It then gets a temporary folder, which goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollcall-"))
+    own_folder = tempfile.mkdtemp(prefix="rollcall-")
+    file_system, path = _locate(spark, f"file://{own_folder}")
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(path.toString())
     return context.getCheckpointDir()
 
 
@@ -46,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """Provide a function like `materialize` whose tables last only until the block ends."""
     folder = fresh_folder(spark, "scratch")
     try:
@@ -91,6 +100,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def read_note(spark: SparkSession, location: str) -> list[str]:
+    """The whole lines of a small text file; none if it doesn't exist."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return []
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode(errors="replace").split("\n")[:-1]
+
+
+def write_note(spark: SparkSession, location: str, lines: Iterable[str]) -> None:
+    """Write a small text file. A crash may cut it short, so note only what can be worked out again."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

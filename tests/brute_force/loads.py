@@ -1,6 +1,6 @@
 """The jobs that move users, one row at a time."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby
 
@@ -11,9 +11,11 @@ from tests.brute_force.tables import (
     STORED,
     declared,
     firsts,
+    flat,
     folded,
     grouped,
     instant,
+    parse,
     position,
     returns,
     too_long,
@@ -61,12 +63,38 @@ def land_responses(t):
         yield r["request_id"], r["http_status"], r["body"], r["error_text"], outcome, n_results
 
 
-@returns("run_id bigint, n_requests bigint, n_calls bigint, n_failed bigint")
-def fetch_live_profiles(t):
-    for run_id, rows in grouped(t.responses, "run_id").items():
-        if any(run["run_id"] == run_id for run in t.runs):
-            retried = [r for r in rows if r["http_status"] in (None, 429) or r["http_status"] >= 500]
-            yield run_id, len(rows), len(rows) + 2 * len(retried), sum(r["failed"] for r in rows)
+def paced_calls(t):
+    """Each response that a poll reaches in 10 seconds with pauses of 20 ms, with its `call_no` and `start_ms`."""
+    for rows in grouped(t.responses, "poll_id").values():
+        start_ms = 0
+        for call_no, r in enumerate(sorted(rows, key=lambda r: (r["requested_at"], r["request_id"])), 1):
+            if start_ms <= 10_000:
+                yield r | {"call_no": call_no, "start_ms": start_ms}
+            start_ms += max(r["elapsed_ms"] or 0, 0) + 20
+
+
+@returns("request_id bigint, poll_id bigint, call_no bigint, start_ms bigint, id")
+def continuous_producer(t):
+    for r in paced_calls(t):
+        yield r["request_id"], r["poll_id"], r["call_no"], r["start_ms"], None if response_fault(r) else r["id"]
+
+
+def replayed_fetch(t):
+    """Polls whose calls start at least 160 ms apart, and are tried three times after waits of 500 and 1,000 ms."""
+    known, totals = firsts(t.runs, "run_id"), defaultdict(lambda: [0, 0, 0, 0])
+    for rows in grouped((r for r in t.responses if r["run_id"] in known), "poll_id").values():
+        waiting, start = sorted(rows, key=lambda r: (r["requested_at"], r["request_id"]), reverse=True), 0
+        while waiting and start <= 10_000:
+            for attempt in (1, 2, 3):
+                r = waiting.pop()
+                status, end = r["http_status"], start + max(r["elapsed_ms"] or 0, 0)
+                if attempt == 3 or not waiting or (status not in (None, 429) and status < 500):
+                    break
+                start = end + 500 * attempt
+            start = max(end + 20, start + 160)
+            counts = 1, attempt, attempt > 1 and not r["failed"], r["failed"]
+            totals[r["run_id"]] = [total + count for total, count in zip(totals[r["run_id"]], counts)]
+    return [(run_id, *counts) for run_id, counts in totals.items()]
 
 
 @returns("poll_id bigint, started_at timestamp, n_requests bigint, n_over_budget bigint, n_profiles bigint")
@@ -144,6 +172,30 @@ def hourly_cycle(t):
         yield run_id, len(requests[run_id]), published, len(ids) - before, published - len(ids) + before, len(ids)
 
 
+@returns("id, row_no bigint, page_no bigint", declared(DETAILS, typed=True))
+def service_to_dashboard(t):
+    accepted = grouped(t.accepted, "run_id")
+    sent = [user for run in t.runs for user in accepted[run["run_id"]] if not too_long(user)]
+    by_id = [user for _, user in sorted(firsts(t.users + sent).items())]
+    dated, undated = ([u for u in by_id if bool(instant(u["registered_date"])) == known] for known in (True, False))
+    for n, user in enumerate(sorted(dated, key=lambda u: instant(u["registered_date"]), reverse=True) + undated):
+        yield user["id"], n + 1, n // 100 + 1, *values(user, DETAILS, typed=True)
+
+
+@returns(POSITION, "outcome", declared(STORED))
+def replay_quarantine(t):
+    taken = set(firsts(t.users + t.valid_messages))
+    for m in filter(message_fault, t.messages):
+        value = parse(m["msg_value"].decode("latin-1")) if message_fault(m) == "bad_utf8" else m["value"]
+        sent = flat(value[0] if isinstance(value, list) and len(value) == 1 else value)
+        user = {name: sent[name] for name in STORED if not too_long({name: sent[name]})}
+        if user.get("id") is None:
+            yield *position(m), "invalid", *values({}, STORED)
+        else:
+            yield *position(m), "repeated_id" if user["id"] in taken else "loaded", *values(user, STORED)
+            taken.add(user["id"])
+
+
 @returns(POSITION, "readable boolean", declared(FLAT, typed=True))
 def parse_messages(t):
     return [(*position(m), isinstance(m["value"], dict), *values(m, FLAT, typed=True)) for m in t.deliveries]

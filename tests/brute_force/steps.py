@@ -41,9 +41,9 @@ def api_source(t):
     return [values(r, names(RESPONSE)) for r in t.responses]
 
 
-@returns(RESPONSE)
+@returns(RESPONSE, "call_no bigint, start_ms bigint")
 def api_poll_stream(t):
-    return api_source(t)
+    return [values(r, [*names(RESPONSE), "call_no", "start_ms"]) for r in loads.paced_calls(t) if r["call_no"] <= 10]
 
 
 @returns("request_id bigint, uuid, age int")

@@ -61,6 +61,10 @@ DAMAGED_VALUES = [
     b"12",
     b'"text"',
     b'[{"id": "in-array"}]',
+    b' [ {"id": "in-array", "last_name": "Lat\xedn"}\n]\n',
+    b'[{"id": "u5"}]',
+    b'[{"id": "one"}, {"id": "two"}]',
+    b'[[{"id": "nested"}]]',
     b'{"id": "cut-off", "first_na',
     b'{"id": "trailing"} junk',
     b'{"id": "one"}{"id": "two"}',
@@ -300,7 +304,7 @@ def _odd_responses(rng: random.Random, ids: list[str]) -> list[dict]:
             run_id=rng.choice([1, 1, 1, 2, 3, 4, 5, 7, 99]),
             poll_id=(poll := rng.choice([1, 1, 1, 2, 3, 4, 5, 6])),
             requested_at=at(poll * 890 + rng.randrange(14) + rng.choice([0, 0, 1e-6])),
-            elapsed_ms=None if poll == 6 else rng.choice([5, 5, None, rng.randrange(900)]),
+            elapsed_ms=None if poll == 6 else rng.choice([5, -5, None, rng.randrange(900) * 3]),
             http_status=rng.choice([200, 200, 500, 429, None]),
             error_text="timed out" if body is None else None,
         )

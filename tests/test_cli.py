@@ -5,8 +5,10 @@ import json
 import pytest
 
 from rollcall.cli import main
+from rollcall.streaming.polling import ContinuousProducer
 from tests.brute_force import Tables, reports
 from tests.comparing import assert_same_rows, rows_of
+from tests.crashing import crash_after
 from tests.made_up import profile, response, stored, user, write_table
 
 
@@ -59,6 +61,28 @@ def test_every_loader_fills_a_database_alike(run, tmp_path):
         assert run(f"dashboard {table} --output @report_{n}").where("section = 'total'").first().n_users == 3
 
 
+def test_cycle_loads_a_database_once_however_often_it_runs(spark, run, tmp_path):
+    responses = [response(n, profile(f"0123456789u{n % 3}", city=f"City {n}")) for n in range(5)]
+    responses.append(response(5, profile("0123456789long", city="x" * 251)))
+    write_table(tmp_path / "landed/part.parquet", "api_responses", responses)
+    table = "--jdbc-url jdbc:derby:@database;create=true --users @ledger"
+    for n in range(2):
+        report = run(f"cycle --run-id 1 --responses @landed --topic-folder @topic --state @state {table} --output @{n}")
+        assert rows_of(report) == [(1, 6, 6, 3, 3, 3)]
+    assert ("loaded", 1) in rows_of(run(f"replay --state @state {table} --output @replayed"))
+
+    run(f"dashboard {table} --save @dashboard")
+    listed = [(f"u{n}", f"1 Elm St, City {n}, Shire, Landia") for n in range(3)] + [("long", None)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/dashboard/listing").select("id", "address"), listed)
+
+
+def test_polling_publishes_until_it_is_stopped(spark, run, tmp_path):
+    (tmp_path / "service").write_text(json.dumps({"results": [profile("0123456789only")]}))
+    with crash_after(3, (ContinuousProducer, "update")):
+        run("poll --url file://@service --workers 2 --max-calls 4 --attempts 1 --topic-folder @topic --state @state")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/topic").groupBy("run_id").count(), [(0, 8), (1, 8), (2, 8)])
+
+
 def test_upkeep_commands_build_on_each_others_copies(run, tmp_path):
     write_table(tmp_path / "v0/part.parquet", "stored_users", [stored("a", post_code=None), stored("b")])
     (tmp_path / "snapshot.json").write_text(json.dumps([user("a", post_code=77), user("unsent")]))

@@ -8,16 +8,18 @@ import pytest
 
 from rollcall.jobs import loading, maintenance, producer
 from rollcall.jobs.cycle import IngestCycle
-from rollcall.jobs.end_to_end import responses_to_yearly_report
+from rollcall.jobs.end_to_end import responses_to_yearly_report, save_dashboard
+from rollcall.jobs.replay import replay_quarantine
 from rollcall.jobs.saved_counts import SavedCounts, refresh_counts
 from rollcall.plans.targets import table_starting_as
 from rollcall.schemas import MESSAGE, TYPED_USER
 from rollcall.sources.dataset import Dataset
+from rollcall.sources.quarantine import MessageQuarantine
 from rollcall.sources.snapshots import read_snapshot
 from rollcall.sources.tables import BatchLog, ParquetTable
 from rollcall.sources.topics import FolderTopic
 from rollcall.sources.users_table import UsersTable
-from rollcall.streaming.consumer import Consumer, message_quarantine
+from rollcall.streaming.consumer import Consumer
 from tests.brute_force import Tables, loads, reports
 from tests.brute_force.tables import FLAT, STORED, firsts, instant, position, values
 from tests.comparing import assert_same_rows, rows_of
@@ -111,7 +113,7 @@ def test_loading_responses_again_changes_no_count(spark, data, t, tmp_path):
 
 def test_cycle_keeps_its_snapshot_until_the_ingest_succeeds(spark, data, t, tmp_path):
     users = table_starting_as(data.users(), str(tmp_path))
-    cycle = IngestCycle(FolderTopic(spark, f"{tmp_path}/topic"), users, str(tmp_path))
+    cycle = IngestCycle(spark, FolderTopic(spark, f"{tmp_path}/topic"), users, str(tmp_path))
     first_run = data.runs().where(f"run_id = {t.runs[0]['run_id']}")
 
     with crash_after(1, (Consumer, "load")):
@@ -123,13 +125,42 @@ def test_cycle_keeps_its_snapshot_until_the_ingest_succeeds(spark, data, t, tmp_
     assert_same_rows(cycle.report(), loads.hourly_cycle(t))
 
 
+def test_restarted_replay_adds_nobody_twice_and_keeps_the_bytes_of_the_rest(spark, data, t, tmp_path):
+    consumer = Consumer(table_starting_as(data.users(), str(tmp_path)), MessageQuarantine(spark, f"{tmp_path}/refused"))
+    consumer.load(data.messages())
+    with crash_after(1, (UsersTable, "add")):
+        replay_quarantine(consumer.quarantine, consumer.users, f"{tmp_path}/outcomes")
+    outcomes = replay_quarantine(consumer.quarantine, consumer.users, f"{tmp_path}/outcomes")
+
+    raw, expected = {position(m): m["msg_value"] for m in t.messages}, list(loads.replay_quarantine(t))
+    assert_same_rows(outcomes, [(*row, None if row[2] == "loaded" else raw[row[:2]]) for row in expected])
+    before = [values(user, STORED) for user in firsts(t.users + t.valid_messages).values()]
+    assert_same_rows(consumer.users.read(), before + [row[3:] for row in expected if row[2] == "loaded"])
+
+
+def test_saved_figures_and_listing_show_the_same_table(data, t, tmp_path):
+    figures, listing = save_dashboard(table_starting_as(data.users(), str(tmp_path)), f"{tmp_path}/dashboard")
+    assert_same_rows(figures, reports.dashboard_report(t))
+    assert_same_rows(listing, reports.page_user_listing(t))
+
+
+def test_offsets_stay_unique_after_an_empty_and_a_crashed_publish(spark, data, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    producer.backfill_topic(data.users(), topic)
+    producer.backfill_topic(data.users().limit(0), topic)
+    with crash_after(1, (ParquetTable, "append")):
+        producer.backfill_topic(data.users(), topic)
+    producer.backfill_topic(data.users(), topic)
+    assert topic.read().select("msg_partition", "msg_offset").distinct().count() == 3 * data.users().count()
+
+
 def test_second_upsert_changes_nothing(spark, data, t, tmp_path):
-    quarantine = message_quarantine(spark, f"{tmp_path}/quarantine")
+    quarantine = MessageQuarantine(spark, f"{tmp_path}/quarantine")
     once = maintenance.upsert_latest_profiles(data.users(), data.messages(), f"{tmp_path}/once", quarantine)
     twice = maintenance.upsert_latest_profiles(once, data.messages(), f"{tmp_path}/twice", quarantine)
     assert_same_rows(twice, [(*row[:-1], "unchanged") for row in rows_of(once)])
     invalid = [(*position(m), loads.message_fault(m)) for m in t.messages if loads.message_fault(m)]
-    assert_same_rows(quarantine.read().drop("id", "msg_value"), invalid)
+    assert_same_rows(quarantine.read().select("msg_partition", "msg_offset", "reason"), invalid)
 
 
 def test_a_job_refuses_to_overwrite_its_own_source(spark, data, t, tmp_path):
@@ -184,4 +215,4 @@ def test_refreshed_counts_equal_a_recount_after_a_stop_and_a_repeat(spark, data,
 
     recount: dict[str, Counter] = reports.sections(firsts(t.users + t.valid_messages).values())
     expected = [(section, *row) for section, counts in recount.items() for row in reports.ranked(counts)]
-    assert_same_rows(SavedCounts(spark, f"{tmp_path}/counts").read().drop("n_added"), expected)
+    assert_same_rows(SavedCounts(spark, f"{tmp_path}/counts").read(), expected)

@@ -11,22 +11,27 @@ from rollcall.operators.offsets import committed_positions
 from rollcall.operators.users import with_typed_dates
 from rollcall.plans.targets import relational_table, table_starting_as
 from rollcall.schemas import COMMIT, DETAIL_FIELDS, POSITION, TYPED_USER
+from rollcall.sources.buckets import BucketedTable
 from rollcall.sources.database import DatabaseTable, DatabaseUsers
 from rollcall.sources.dataset import Dataset
-from rollcall.sources.tables import ParquetTable
+from rollcall.sources.quarantine import MessageQuarantine
+from rollcall.sources.service import CallPolicy, PollPlan, RecordedService
+from rollcall.sources.snapshots import read_snapshot
+from rollcall.sources.tables import BatchLog, ParquetTable
 from rollcall.sources.topics import FolderTopic
 from rollcall.sources.users_table import UsersTable
 from rollcall.streaming import recovery
 from rollcall.streaming.archive import TopicArchive
 from rollcall.streaming.checks import DeliveryCheck, EmailConflicts
-from rollcall.streaming.consumer import Consumer, message_quarantine
+from rollcall.streaming.consumer import Consumer
 from rollcall.streaming.live_dashboard import LiveDashboard
+from rollcall.streaming.polling import ContinuousProducer
 from rollcall.streaming.service_monitors import FailureRate, PollYield
 from rollcall.streaming.topic_monitors import HourlyTraffic, ResendBursts
 from tests.brute_force import EXPECTED, Tables, loads
 from tests.comparing import assert_same_rows, rows_of
 from tests.crashing import crash_after
-from tests.made_up import at, frame, message, user, write_table
+from tests.made_up import at, frame, message, response, user, write_table
 
 JOBS = {
     "archive_topic": (TopicArchive, ["topic_messages"]),
@@ -80,6 +85,27 @@ def test_job_survives_restarts_and_a_replayed_batch(request, spark, feed, tmp_pa
     assert_same_rows(restart(), EXPECTED[name][1](feed.tables))
 
 
+@pytest.mark.parametrize("last_step", [(BatchLog, "write"), (FolderTopic, "publish")])
+def test_restarted_producer_repeats_no_landed_call_and_no_message(spark, feed, tmp_path, last_step):
+    topic, service = FolderTopic(spark, f"{tmp_path}/topic"), RecordedService(feed.whole.responses())
+    job = ContinuousProducer(spark, f"{tmp_path}/job", service, PollPlan(), CallPolicy(workers=3), topic)
+    polls = feed.arrived.stream("api_responses").select("poll_id")
+
+    write_table(Path(feed.arrived.path("api_responses"), "first.parquet"), "api_responses", [response(0, None)])
+    with crash_after(1, last_step):
+        job.run(polls)
+    landed = job.landing.at(0).inputFiles()
+    for part in range(3):
+        feed.deliver(part)
+
+    expected = list(loads.continuous_producer(feed.tables))
+    assert_same_rows(job.run(polls).select("request_id", "poll_id", "call_no"), [row[:3] for row in expected])
+    assert job.landing.at(0).inputFiles() == landed
+    ids = [row[-1:] for row in expected if row[-1] is not None]
+    assert_same_rows(user_messages(topic.read()).select("id"), ids)
+    assert_same_rows(read_snapshot(spark, job.snapshots_path).select("id"), ids)
+
+
 def test_late_message_joins_two_bursts(spark, tmp_path):
     job, topic = ResendBursts(spark, str(tmp_path / "job")), FolderTopic(spark, str(tmp_path / "topic"))
     write_table(tmp_path / "topic/0.parquet", "topic_messages", [message(s, user("a"), s) for s in (0, 1, 601, 602)])
@@ -97,7 +123,7 @@ def test_archive_can_be_replayed_as_a_topic(spark, feed, tmp_path):
 
 def test_consumer_keeps_the_earliest_message_whichever_batch_brings_it(spark, feed, tmp_path):
     users = UsersTable(spark, str(tmp_path / "db/users"), TYPED_USER)
-    consumer = Consumer(users, message_quarantine(spark, str(tmp_path / "quarantine")))
+    consumer = Consumer(users, MessageQuarantine(spark, str(tmp_path / "quarantine")))
     for part in range(3):
         users.register("late_arrivals.users", str(tmp_path / "db"))
         feed.deliver(part)
@@ -112,7 +138,7 @@ def test_consumer_keeps_the_earliest_message_whichever_batch_brings_it(spark, fe
 def test_small_batch_is_judged_against_a_much_larger_table(spark, tmp_path, without_broadcasts):
     users = UsersTable(spark, f"{tmp_path}/users")
     users.add(spark.range(100_000).selectExpr("CAST(id AS STRING) AS id"))
-    consumer = Consumer(users, message_quarantine(spark, f"{tmp_path}/quarantine"))
+    consumer = Consumer(users, MessageQuarantine(spark, f"{tmp_path}/quarantine"))
     batch = frame(spark, "topic_messages", [message(n, user(str(99_990 + n))) for n in range(20)])
     assert users.holders(user_messages(batch)).count() < 1_000
 
@@ -122,7 +148,7 @@ def test_small_batch_is_judged_against_a_much_larger_table(spark, tmp_path, with
 
 
 def test_consumer_carries_on_in_a_compacted_table(spark, feed, tmp_path):
-    users, quarantine = UsersTable(spark, f"{tmp_path}/users", TYPED_USER), message_quarantine(spark, f"{tmp_path}/q")
+    users, quarantine = UsersTable(spark, f"{tmp_path}/users", TYPED_USER), MessageQuarantine(spark, f"{tmp_path}/q")
     for part in range(3):
         feed.deliver(part)
         Consumer(users, quarantine).consume(feed.arrived.stream("topic_messages"), f"{tmp_path}/checkpoint")
@@ -131,43 +157,47 @@ def test_consumer_carries_on_in_a_compacted_table(spark, feed, tmp_path):
     assert_same_rows(recovery.message_outcomes(users, quarantine), loads.ingest_crash_recovery(feed.tables))
 
 
-def test_database_consumer_is_independent_of_batches(spark, feed, tmp_path):
+def test_database_consumer_is_independent_of_batches_and_never_reads_the_table(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.delattr(DatabaseTable, "read")
     table = relational_table(spark, str(tmp_path))
     table.append(feed.whole.users())
-    consumer = Consumer(DatabaseUsers(table, str(tmp_path / "ledger")), message_quarantine(spark, str(tmp_path / "q")))
+    consumer = Consumer(DatabaseUsers(table, str(tmp_path / "ledger")), MessageQuarantine(spark, str(tmp_path / "q")))
     for part in range(3):
         feed.deliver(part)
         consumer.consume(feed.arrived.stream("topic_messages"), str(tmp_path / "checkpoint"))
     consumer.load(feed.whole.messages())
+    monkeypatch.undo()
 
     assert_same_rows(with_typed_dates(table.read()), loads.ingest_topic_to_database(feed.tables))
-    refused = [row[:-1] for row in loads.quarantine_messages(feed.tables)]
-    assert_same_rows(consumer.quarantine.read().drop("msg_value"), refused)
+    assert_same_rows(consumer.quarantine.read().drop("msg_ts"), loads.quarantine_messages(feed.tables))
 
 
 @pytest.mark.parametrize(
-    "target, n_writes", [("files", n) for n in (1, 2, 3, 4)] + [("database", n) for n in (3, 4, 5)]
+    "target, n_writes", [("files", n) for n in (1, 2, 3, 4, 5)] + [("database", n) for n in (3, 4, 5)]
 )
 def test_consumer_survives_a_crash_between_any_two_writes(spark, tmp_path, target, n_writes):
     if target == "files":
         users = UsersTable(spark, str(tmp_path / "users"))
     else:
         users = DatabaseUsers(relational_table(spark, str(tmp_path)), str(tmp_path / "ledger"))
-    consumer = Consumer(users, message_quarantine(spark, str(tmp_path / "quarantine")))
-    consumer.load(frame(spark, "topic_messages", [message(1, user("a", first_name="Later"), seconds=9)]))
+    consumer = Consumer(users, MessageQuarantine(spark, str(tmp_path / "quarantine")))
+    displaced = message(1, user("a", first_name="Later"), seconds=9)
+    consumer.load(frame(spark, "topic_messages", [displaced]))
     late = [message(2, user("a", first_name="Earlier")), message(3, user("b")), message(4, b"damaged")]
 
-    with crash_after(n_writes, (ParquetTable, "append"), (DatabaseTable, "append"), (DatabaseTable, "replace")):
+    appends = [(table, "append") for table in (ParquetTable, BucketedTable, DatabaseTable)]
+    with crash_after(n_writes, *appends, (DatabaseTable, "replace")):
         consumer.load(frame(spark, "topic_messages", late))
     consumer.load(frame(spark, "topic_messages", late))
 
     assert_same_rows(users.read().select("id", "first_name"), [("a", "Earlier"), ("b", "Ana")])
-    assert_same_rows(consumer.quarantine.read().select("msg_offset", "reason"), [(1, "repeated_id"), (4, "not_object")])
+    refused = [(1, "repeated_id", displaced["msg_value"]), (4, "not_object", b"damaged")]
+    assert_same_rows(consumer.quarantine.read().select("msg_offset", "reason", "msg_value"), refused)
 
 
 def test_positions_are_saved_only_after_the_write(spark, feed, tmp_path):
     users = table_starting_as(feed.whole.users(), str(tmp_path))
-    consumer = Consumer(users, message_quarantine(spark, str(tmp_path / "quarantine")))
+    consumer = Consumer(users, MessageQuarantine(spark, str(tmp_path / "quarantine")))
     new_commits = ParquetTable(spark, str(tmp_path / "commits"), COMMIT)
     topic = FolderTopic(spark, f"{feed.whole.folder}/topic_messages.parquet", files_per_batch=2)
 
