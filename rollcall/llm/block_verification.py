@@ -62,15 +62,15 @@ def verify_blocks(
         tiles = (
             lookup(sides, grids, ["block"], spread_by=["doc_id"], how="inner")
             .withColumn("row", _dealt("n_rows", to_all=~is_left))
-            .withColumn("column", _dealt("n_parts", to_all=is_left))
+            .withColumn("column", _dealt("n_parts", to_all=is_left, own=F.col("part")))
         )
         compared = compared.unionByName(compare(tiles, "block", "row", "column").select(*compared.columns))
     return compared.select(F.col("label").alias("a"), F.col("root").alias("b"), "doc_id", "n_links")
 
 
-def _dealt(n_parts: str, to_all: Column) -> Column:
-    """A row for the one part that the text's id hashes to, or for every part."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col(n_parts))
+def _dealt(n_parts: str, to_all: Column, own: Column | None = None) -> Column:
+    """A row for every part, or only for the text's `own`, by default the one that its id hashes to."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col(n_parts)) if own is None else own
     return F.explode(F.when(to_all, F.sequence(F.lit(0), F.col(n_parts) - 1)).otherwise(F.array(own)))
 
 
