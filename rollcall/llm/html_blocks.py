@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 # Tags by how they treat text: they break it into blocks, hold no markup, show no prose, or have no content at all.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td "
-    "tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
 _RAW_TAGS = "iframe noembed noframes noscript script style textarea title".split()
 _SILENT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())

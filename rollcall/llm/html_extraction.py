@@ -60,7 +60,8 @@ class BlockCosts:
         last_of_kind = {}
         for number, block in enumerate(blocks):
             if number:
-                yield number - 1, number, self.adjacency * 2 / max(2, block.element.steps_to(blocks[number - 1].element))
+                steps = block.element.steps_to(blocks[number - 1].element)
+                yield number - 1, number, self.adjacency * 2 / max(2, steps)
             kind = block.element.parent, block.element.tag
             if kind in last_of_kind:
                 yield last_of_kind[kind], number, self.kinship

@@ -32,6 +32,7 @@ _ANCESTOR_SHARES = (1.0, 0.5, 0.25)
 _NAMED_FACTOR = 3
 _TITLED_FACTOR = 3
 _MAX_STEPS_TO_TITLE = 3
+_MIN_PARAGRAPHS = 3
 
 
 class Regions:
@@ -40,61 +41,76 @@ class Regions:
     def __init__(self, page: Page):
         self._page = page
         self._names = {element: _names(element) for element in page.elements}
-        self._titled = _with_ancestors(page, {block.element for block in page.blocks if block.element.tag == "h1"})
         self._named = {element for element, names in self._names.items() if not names.isdisjoint(_ARTICLE)}
+        self._titles = {block.element for block in page.blocks if block.element.tag == "h1"}
+        self._containers: dict[Element, Element] = {}
+        for element in page.elements:
+            is_container = element.tag in _CONTAINER_TAGS or (element.tag == "section" and element.attributes)
+            self._containers[element] = element if is_container else self._containers[element.parent]
+
         self.furniture = self._furniture()
+        self._titles -= self.furniture
+        self._prose = Counter()
+        for block in page.blocks:
+            if block.element not in self.furniture:
+                self._prose[self._containers[block.element]] += block.plain_length
         container = self._main_container()
         self.is_named = container in self._named
-        self.main = _with_descendants(page, {container})
-        if container and container not in self._titled:
+        self.main = self._body_of(container)
+        if container and self.main.isdisjoint(self._titles):
             self.main.update(self._title_before(container))
 
     def _furniture(self) -> set[Element]:
-        """Elements named as furniture and all in them, but neither an article's own header nor a wrapper of the page."""
+        """Elements named as furniture and all in them, but not the article's own header or what wraps it."""
         page, lengths = self._page, Counter()
         for block in page.blocks:
             lengths[block.element] += block.plain_length
         for element in reversed(page.elements):
             lengths[element.parent] += lengths[element]
         wrappers = _with_ancestors(page, {element for element in page.elements if element.tag == "main"})
-        wrappers.update(element for element in self._titled if lengths[element] > lengths[None] / 2)
-        in_article = _with_descendants(page, {element for element in self._named if element.tag in _ARTICLE})
+        for element in _with_ancestors(page, self._titles):
+            if element.tag == "article" or lengths[element] > lengths[None] / 2:
+                wrappers.add(element)
+        in_article = _with_descendants(page, {element for element in self._named if element.tag == "article"})
 
         def is_furniture(element: Element, names: set[str]) -> bool:
-            if not names.isdisjoint(_HEADERS) and element not in in_article:
+            belongs_to_article = element in in_article or not self._named.isdisjoint([element, element.parent])
+            if not names.isdisjoint(_HEADERS) and not (belongs_to_article and "main" not in names):
                 return True
             return not names.isdisjoint(_FURNITURE) and element not in wrappers
 
         return _with_descendants(page, {own for own, names in self._names.items() if is_furniture(own, names)})
 
     def _main_container(self) -> Element | None:
-        """The container with the most prose, widened to the article that it is part of."""
-        prose, credits = Counter(), Counter()
-        containers = {}
-        for element in self._page.elements:
-            is_container = element.tag in _CONTAINER_TAGS or (element.tag == "section" and element.attributes)
-            containers[element] = element if is_container else containers[element.parent]
-        for block in self._page.blocks:
-            if block.element not in self.furniture:
-                prose[containers[block.element]] += block.plain_length
-        for container, length in prose.items():
+        """The container with the most prose, widened to the article that it is part of unless it has the title."""
+        credits = Counter()
+        for container, length in self._prose.items():
             for share, ancestor in zip(_ANCESTOR_SHARES, _lineage(container)):
                 credits[ancestor] += share * length
-
         in_named = _with_descendants(self._page, self._named)
-        headed = {containers[block.element] for block in self._page.blocks if block.element.tag == "h1"}
+        titled = {self._containers[title] for title in self._titles}
 
         def merit(element: Element) -> float:
-            return credits[element] * _NAMED_FACTOR ** (element in in_named) * _TITLED_FACTOR ** (element in headed)
+            return credits[element] * _NAMED_FACTOR ** (element in in_named) * _TITLED_FACTOR ** (element in titled)
 
         best = max(credits, key=merit, default=None)
         around = [element for element in _lineage(best) if element in self._named]
-        return next((element for element in around if element.tag == "article"), around[0] if around else best)
+        fallback = around[0] if around and best not in titled else best
+        return next((element for element in around if element.tag == "article"), fallback)
+
+    def _body_of(self, container: Element | None) -> set[Element]:
+        """All in the container. But if it has no name and paragraphs of its own, the boxes in it are something else."""
+        inside = _with_descendants(self._page, {container})
+        own_blocks = (block for block in self._page.blocks if self._containers[block.element] is container)
+        if container in self._named or sum(block.element.tag == "p" for block in own_blocks) < _MIN_PARAGRAPHS:
+            return inside
+        boxes = {own for own in inside - {container} if self._containers[own] is own and own.tag in ("div", "section")}
+        return inside - _with_descendants(self._page, boxes)
 
     def _title_before(self, container: Element) -> list[Element]:
         """The last top heading before the container, if it stands close by."""
         earlier = takewhile(lambda block: block.element not in self.main, self._page.blocks)
-        headings = [block.element for block in earlier if block.element.tag == "h1"]
+        headings = [block.element for block in earlier if block.element in self._titles]
         return [heading for heading in headings[-1:] if heading.steps_to(container) <= _MAX_STEPS_TO_TITLE]
 
 

@@ -27,6 +27,11 @@ LAYOUTS = {
     "nameless": f"""<div class=x1>{LINKS}</div><div class=x2>We use cookies.</div><div class=x3><div class=x4>
         <h1>{TITLE}</h1>{BODY}</div><div class=x5>{f"<div><a href=/u>Reader</a><p>{CHATTER}</div>" * 4}</div></div>
         <div class=x6>All rights reserved.</div>""",
+    "flat": f"""<body><div>{LINKS}</div><div>We use cookies.</div><h1>{TITLE}</h1>{BODY}
+        <div><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div><div>All rights reserved.</div>""",
+    "named wrapper": f"""<div id=content><div><h1>{TITLE}</h1>{BODY}</div><div><h3>More</h3><p>{CHATTER}</div></div>""",
+    "own header": f"""<div class=main-header>Our site.</div><div class=post><header><h1>{TITLE}</h1></header>
+        <div>{BODY}</div></div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{BODY}<tr><td colspan=2>All rights reserved.</table>""",
     "in a form": f"""<form id=page><div id=menu>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div></form>""",
     "sections": f"""<article><h1>{TITLE}</h1><div><p>{FIRST}</div><div><ul><li>Short</ul></div><div>{SECOND}</div>
@@ -60,8 +65,8 @@ def test_neighbours_rescue_a_block_that_the_classifier_rejects():
 
 def test_markup_goes_and_references_are_decoded_once():
     page = f"""<!DOCTYPE html><title>Tab</title><ARTICLE><p title="a > b">one<b>two</b><br>3 &lt; 4 < 5 &amp;lt;&nbsp;
-        &#x1F600;&#{"9" * 5_000};<script>var end = "</p></article>";</script><!-- <p>no --><span hidden>no<span>no</span>
-        no</span><svg><text>no</text></svg><svg/> end<style>p {{}}</STYLE><p>last <a href="cut off"""
+        &#x1F600;&#{"9" * 5_000};<script>var end = "</p></article>";</script><!-- <p>no --><span hidden>no
+        <span>no</span>no</span><svg><text>no</text></svg><svg/> end<style>p {{}}</STYLE><p>last <a href="cut off"""
     assert content_blocks(page) == ["onetwo 3 < 4 < 5 &lt; 😀� end", "last"]
 
 
@@ -76,7 +81,8 @@ def test_any_soup_of_markup_is_read():
 
 def test_odd_rows_and_no_rows(spark):
     deep, long = "<div>" * 20_000 + f"<p>{FIRST}", "<article>" + "<p>Word.</p><p><a href=/>Link</a> text." * 10_000
-    rows = [(1, None, "old"), (None, "", None), (2, deep, "old"), (2, deep, "old"), (3, long, ""), (4, f"<nav>{LINKS}", "")]
+    rows = [(1, None, "old"), (None, "", None), (2, deep, "old"), (2, deep, "old"), (3, long, "")]
+    rows.append((4, f"<nav>{LINKS}", ""))
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
     expected = [(1, ""), (None, ""), (2, FIRST), (2, FIRST), (3, " ".join(["Word. Link text."] * 10_000)), (4, "")]
     assert_same_rows(extract_main_text(pages, separator=" "), expected)
