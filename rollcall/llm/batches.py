@@ -17,10 +17,10 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *cuts.tolist(), len(sizes)] if len(sizes) else [])
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 2**21, column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about `n_bytes` of text, which bounds the arrays that a task makes from them."""
     for batch in batches:
-        for start, stop in stretches(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES, n_bytes):
+        for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, n_bytes):
             yield batch.slice(start, stop - start)
 
 

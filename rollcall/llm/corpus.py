@@ -53,6 +53,12 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The key and the text of each row, in the types that Python tasks expect."""
+    keyed = docs.select(*document_key(), readable_text().alias("text"))
+    return keyed.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def join_marks(docs: DataFrame, marks: DataFrame, how: str, weight: Column | None = None) -> DataFrame:
     """Join a corpus to a written table of narrow `marks` that has the columns of `DOCUMENT_KEY`.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import in_slices
-from rollcall.llm.corpus import DOCUMENT_KEY, document_key, join_marks, readable_text
+from rollcall.llm.corpus import DOCUMENT_KEY, join_marks, keyed_texts, readable_text
 from rollcall.llm.edit_matching import EditMatcher
 from rollcall.operators.ordered import range_slices, with_preceding
 from rollcall.workspace import materialize
@@ -47,7 +47,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     blocked = materialize(placed.select(*order, F.floor(F.zeroifnull("before") / rule.block_chars).alias("block")))
     blocks = [row.block for row in blocked.select("block").distinct().collect()]
 
-    texts = docs.select(*document_key(), readable_text().alias("text")).withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = keyed_texts(docs)
     found = (_search_block(texts, blocked.where(F.col("block") == block), rule) for block in blocks)
     return reduce(DataFrame.unionByName, found, docs.sparkSession.createDataFrame([], _LEAK).limit(0))
 
@@ -77,7 +77,8 @@ def _comparable(text: str) -> str:
 
 
 def _search_block(texts: DataFrame, block: DataFrame, rule: LeakRule) -> DataFrame:
-    items = [(row.item_id, text) for row in block.collect() if len(text := _comparable(row.text)) >= rule.min_item_chars]
+    compared = ((row.item_id, _comparable(row.text)) for row in block.collect())
+    items = [(item_id, text) for item_id, text in compared if len(text) >= rule.min_item_chars]
     # A worker keeps a broadcast value from task to task, and with it the index that it has built.
     per_worker = texts.sparkSession.sparkContext.broadcast({"items": items})
 

@@ -45,7 +45,8 @@ def exact_duplicate_groups(
     suspects = materialize(suspects.select(*DOCUMENT_KEY, "hash").distinct())
 
     texts = docs.select("doc_id", "text")
-    contents = join_marks(texts, suspects, "inner").select(texts["doc_id"], "text_hash", "hash", content.alias("content"))
+    reread = join_marks(texts, suspects, "inner")
+    contents = reread.select(texts["doc_id"], "text_hash", "hash", content.alias("content"))
     classes = contents.groupBy("hash", "content").agg(chosen, F.count("*").alias("group_size"))
     verdicts = materialize(
         classes.groupBy("hash").agg(

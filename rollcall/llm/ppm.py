@@ -72,16 +72,15 @@ def _fallbacks(trie: DataFrame) -> DataFrame:
     )
     linked = trie.withColumn("suffix", _last_bytes("gram", F.col("order"))).join(shorter, ["suffix", "order"], "left")
     excluded = F.sum(F.when(F.col("n") > 0, F.col("shorter.n")).otherwise(0)).over(_same_context())
-    narrowed = linked.withColumns(
-        {"total_left": F.col("shorter.total") - excluded, "distinct_left": F.col("shorter.distinct") - F.col("distinct")}
-    )
+    total_left, distinct_left = F.col("shorter.total") - excluded, F.col("shorter.distinct") - F.col("distinct")
+    narrowed = linked.withColumns({"total_left": total_left, "distinct_left": distinct_left})
     uniform = -F.log10(N_SYMBOLS - F.col("distinct"))
     fallback = F.when(F.col("order") == 0, uniform).otherwise(_log10_choice("shorter.n", "total_left", "distinct_left"))
     return narrowed.where(F.col("n") == 0).select("gram", "order", fallback.alias("fallback"))
 
 
 def _log10_choice(n: str, total: str, distinct: str) -> Column:
-    """Of a byte seen `n` times, or else of the escape, which counts once per distinct byte. An empty context is free."""
+    """Of a byte seen `n` times, or else of the escape, which counts once per distinct byte, if there is any."""
     weight = F.when(F.col(n) > 0, F.col(n)).otherwise(F.col(distinct))
     return F.when(F.col(distinct) > 0, F.log10(weight / (F.col(total) + F.col(distinct)))).otherwise(0.0)
 

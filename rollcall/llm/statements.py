@@ -1,4 +1,4 @@
-"""The results of the corpus queries that SQL can state, as DuckDB SQL over a view `documents`. Tests compare the two."""
+"""The results of the corpus queries that SQL can state, as DuckDB SQL over a view `documents`."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
@@ -12,8 +12,9 @@ WINDOW equal AS (PARTITION BY content)
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))]
+    ) AS shingle
     FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents)
     WHERE len(words) > 0
 ), sized AS (

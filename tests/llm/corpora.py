@@ -39,7 +39,8 @@ def ascii_words(text: str | None) -> list[str]:
 
 
 def recorded(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def stated(statement: str, folder: str) -> list[tuple]:

@@ -53,7 +53,8 @@ def test_matcher_agrees_with_dynamic_programming(error_rate):
 FIRST, SECOND = prose(1, 40), prose(2, 25)
 ITEMS = [(1, FIRST), (1, FIRST), (2, SECOND), (None, prose(3, 20)), (3, None), (4, " "), (5, "ka lo")]
 ROWS = [(1, f"{prose(4, 200_000)} {FIRST.upper().replace(' ', '  ')}"), (2, f"{SECOND[:50]}##{SECOND[52:]}\n{FIRST}")]
-ROWS += [(3, FIRST[:150]), (4, None), (5, ""), (6, "ka lo"), (7, SECOND), (7, SECOND), (None, prose(3, 20)), (None, "x")]
+ROWS += [(3, FIRST[:150]), (4, None), (5, ""), (6, "ka lo"), (7, SECOND), (7, SECOND)]
+ROWS += [(None, prose(3, 20)), (None, "x")]
 
 
 @pytest.mark.parametrize("block_chars", [200, 1_000_000])

@@ -39,7 +39,8 @@ def spans_of(spark, texts):
 
 def test_known_forms_are_placed_by_code_point(spark):
     chance = random.Random(0)
-    parts = ["Token", "API_key", "secret", "ſecret", "=", ": ", '"', " ", "😀", "é", "\n", "AKIA", "Q7" * 7, "0a1b" * 2, "x"]
+    parts = ["Token", "API_key", "secret", "ſecret", "=", ": ", '"', " ", "😀", "é", "\n"]
+    parts += ["AKIA", "Q7" * 7, "0a1b" * 2, "x"]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
     texts += [None, "", "token=secret: abcdefghijklmnop", "😀 password=0123456789abcdef00\n" * 20_000]
     for text, spans in zip(texts, spans_of(spark, texts)):
@@ -47,9 +48,9 @@ def test_known_forms_are_placed_by_code_point(spark):
 
 
 def test_statistics_of_random_tokens_are_standard_normal(spark):
-    tokens = [(n, random_token(encoding, 80, n), encoding) for encoding in ("hex", "base36", "base62") for n in range(500)]
-    tested = corpus(spark, tokens).select("source", run_battery(F.col("text")).alias("tests")).select("source", "tests.*")
-    rows = tested.collect()
+    tokens = [(n, random_token(name, 80, n), name) for name in ("hex", "base36", "base62") for n in range(500)]
+    tested = corpus(spark, tokens).select("source", run_battery(F.col("text")).alias("tests"))
+    rows = tested.select("source", "tests.*").collect()
     assert sum(row.source == row.encoding for row in rows) >= 0.99 * len(rows)
     for name in ("uniformity", "runs", "serial"):
         assert statistics.mean(row[name] for row in rows) == pytest.approx(0, abs=0.1)

@@ -34,7 +34,7 @@ def test_scan_is_exact_for_a_machine_that_never_forgets():
 
 def test_contractions_special_tokens_and_composed_characters():
     chance = random.Random(0)
-    parts = [*"''''sStrevlmd  \n\t!.1²ΣİßǅЖ漢😀̸́\xa0\x85\x1c\0​ <>", "the", "ing", "</w>", "하"]
+    parts = [*"''''sStrevlmd  \n\t!.1²ΣİßǅЖ漢😀\u0301\u0338\xa0\x85\x1c\0\u200b <>", "the", "ing", "</w>", "하"]
     parts += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
     assert_counts_match(["".join(chance.choices(parts, k=chance.randint(0, 150))) for _ in range(3_000)])
 
@@ -46,8 +46,8 @@ def test_characters_of_every_script():
 
 
 def test_words_of_the_vocabulary_run_together():
-    chance = random.Random(1)
-    stems = sorted(token.removesuffix("</w>") for token in Tokenizer.from_file(str(FILE)).get_vocab() if token.isascii())
+    chance, vocabulary = random.Random(1), Tokenizer.from_file(str(FILE)).get_vocab()
+    stems = sorted(token.removesuffix("</w>") for token in vocabulary if token.isascii())
     assert_counts_match(["".join(chance.choices(stems, k=6)) for _ in range(3_000)])
 
 
@@ -71,5 +71,6 @@ def test_other_kinds_of_tokenizers_are_refused(spark):
 
 def test_query(spark, datasets):
     ids, texts = zip(*recorded(datasets["sample"], "documents", "doc_id", "text"))
-    expected = [(n, len(text.encode()), count, count > 2_048) for n, text, count in zip(ids, texts, library_counts(texts))]
+    counts = library_counts(texts)
+    expected = [(n, len(text.encode()), count, count > 2_048) for n, text, count in zip(ids, texts, counts)]
     assert_same_rows(queries.token_counts(spark, datasets["sample"]), expected)
