@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before kept, and the fo
 of null, empty and repeated rows; every stage leaves an empty corpus empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm.decontamination import drop_leaks
@@ -14,7 +16,7 @@ from rollcall.llm.mixing import mix_sources
 from rollcall.llm.quality import drop_low_quality, fit_quality_rules
 from rollcall.llm.queries import STANDARD_MIXTURE, read_table
 from rollcall.llm.segment_index import Similarity
-from rollcall.workspace import materialize
+from rollcall.workspace import materialize, scratch_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +57,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix made from the folder's `documents`. Each stage's result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_tables(spark) as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into a training mix.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
