@@ -34,8 +34,8 @@ def mend_messages(messages: DataFrame) -> DataFrame:
 def replay_quarantine(quarantine: MessageQuarantine, users: UserStore, outcomes_path: str) -> DataFrame:
     """Append the earliest mended message of each id that `users` lack, and write what became of every invalid message.
 
-    The `outcome` is 'loaded', 'repeated_id' or still 'invalid', and all but the loaded keep their `msg_value`. No stored
-    user changes, and a second or restarted replay adds nobody twice and gives the same outcomes.
+    The `outcome` is 'loaded', 'repeated_id' or still 'invalid', and all but the loaded keep their `msg_value`. No
+    stored user changes, and a second or restarted replay adds nobody twice and gives the same outcomes.
     """
     mended = mend_messages(quarantine.read().where(~F.col("reason").isin(*_VALID_BUT_REFUSED)))
     claims = mended.withColumns({"reason": table_fault(), "origin": origin("mended", *ARRIVAL)})
@@ -45,4 +45,5 @@ def replay_quarantine(quarantine: MessageQuarantine, users: UserStore, outcomes_
     with scratch_tables(mended.sparkSession) as keep:
         judged = judge_claims(claims, users.holders, keep, earlier_displaces=False)
         users.add(judged.where("is_new"))
-        return save_table(judged.select(*POSITION, outcome.alias("outcome"), *TABLE_FIELDS, unloaded_value), outcomes_path)
+        outcomes = judged.select(*POSITION, outcome.alias("outcome"), *TABLE_FIELDS, unloaded_value)
+        return save_table(outcomes, outcomes_path)

@@ -43,8 +43,8 @@ def train_country_model(users: DataFrame, max_labelled_users: int = 500_000) ->
     share = min(1.0, 2 * (max_labelled_users + 100) / max(1, labelled.count()))
     sample = labelled.where(F.col("ticket") <= share * 2**63).orderBy("ticket").limit(max_labelled_users)
     return (
-        sample.select(F.col("known_country").alias("country"), "ticket", F.posexplode("values").alias("feature", "value"))
-        .groupBy("country", "feature", "value")
+        sample.select("known_country", "ticket", F.posexplode("values").alias("feature", "value"))
+        .groupBy(F.col("known_country").alias("country"), "feature", "value")
         .agg(F.count("*").alias("n_users"), F.max("ticket").alias("last_ticket"))
     )
 

@@ -24,9 +24,8 @@ class EmailConflicts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
-        self._alerts = self.batch_log(
-            "alerts", msg_partition=LONG, msg_offset=LONG, micros=LONG, id=TEXT, email=TEXT, n_others=LONG, other_id=TEXT
-        )
+        message = {"msg_partition": LONG, "msg_offset": LONG, "micros": LONG}
+        self._alerts = self.batch_log("alerts", **message, id=TEXT, email=TEXT, n_others=LONG, other_id=TEXT)
         self._owners = users.select("id", comparable(F.col("email")).alias("email"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:

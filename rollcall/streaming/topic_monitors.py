@@ -55,7 +55,7 @@ class HourlyTraffic(_MessageMonitor):
         return self._changes.read().groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
 
     def _with_earlier_visits(self, fresh: DataFrame, number: int) -> DataFrame:
-        """One row per id and hour of the batch, and for each id's first earlier hour and those within the batch's span."""
+        """One row per id and hour of the batch, with each id's first earlier hour and those in the batch's span."""
         delivered, hour = self.seen.at(number), F.col("hour_start")
         own_hour = utc_hour(F.timestamp_micros("micros")).alias("hour_start")
         in_span = hour.between(*span_of(delivered.select(own_hour), "hour_start"))

@@ -84,7 +84,7 @@ def test_country_model_places_users_that_it_never_saw(spark, datasets):
 @pytest.mark.parametrize("max_labelled_users", [2_000, 500_000])
 def test_country_model_learns_any_number_of_countries(spark, max_labelled_users):
     phones = [f"{n:09b}".replace("1", "-") for n in range(400)]
-    rows = [stored(str(n), address=f"1 Elm St, Ton, Shire, Land {n % 400}", phone=phones[n % 400]) for n in range(4_000)]
+    rows = [stored(str(n), address=f"1 Elm St, Ton, Shire, L{n % 400}", phone=phones[n % 400]) for n in range(4_000)]
     users = frame(spark, "stored_users", rows)
     model = train_country_model(users, max_labelled_users)
     assert model.where("feature = 0").groupBy().sum("n_users").first()[0] == min(max_labelled_users, len(rows))
