@@ -3,9 +3,9 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import takewhile
+from itertools import dropwhile, takewhile
 
-from rollcall.llm.html_blocks import Element, Page
+from rollcall.llm.html_blocks import BLOCK_TAGS, Element, Page
 
 # Tags, and words in class, id and role attributes, that name the furniture of a page, its headers, or its article.
 _FURNITURE = frozenset(
@@ -25,12 +25,14 @@ _ARTICLE = frozenset("article main content post entry story".split())
 # A class such as has-sidebar or tag-social describes the element's state or topic, not its role.
 _STATE_CLASS = re.compile(r"\S*(?<![A-Za-z])(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_CONTAINER_TAGS = frozenset("html body main article div td center".split())
+_PAGE_TAGS = frozenset(["html", "body"])
+_CONTAINER_TAGS = _PAGE_TAGS | {"main", "article", "div", "td", "center"}
 
-# Text counts fully for its container and less for the two above, more so if they are named as the article or titled.
+# Text counts fully for its container and less for the two above. It counts for more where the container is named as
+# the article, holds the title, or holds the lead, which is the first long block after the title.
 _ANCESTOR_SHARES = (1.0, 0.5, 0.25)
-_NAMED_FACTOR = 3
-_TITLED_FACTOR = 3
+_NAMED_FACTOR, _TITLED_FACTOR, _LEAD_FACTOR = 3, 3, 1.45
+_MIN_LEAD_CHARS = 80
 _MAX_STEPS_TO_TITLE = 3
 _MIN_PARAGRAPHS = 3
 
@@ -42,14 +44,9 @@ class Regions:
         self._page = page
         self._names = {element: _names(element) for element in page.elements}
         self._named = {element for element, names in self._names.items() if not names.isdisjoint(_ARTICLE)}
-        self._titles = {block.element for block in page.blocks if block.element.tag == "h1"}
-        self._containers: dict[Element, Element] = {}
-        for element in page.elements:
-            is_container = element.tag in _CONTAINER_TAGS or (element.tag == "section" and element.attributes)
-            self._containers[element] = element if is_container else self._containers[element.parent]
-
+        self._containers = _containers(page)
         self.furniture = self._furniture()
-        self._titles -= self.furniture
+        self._titles = _headings(page, "h1") - self.furniture or _headings(page, "h2") - self.furniture
         self._prose = Counter()
         for block in page.blocks:
             if block.element not in self.furniture:
@@ -68,7 +65,7 @@ class Regions:
         for element in reversed(page.elements):
             lengths[element.parent] += lengths[element]
         wrappers = _with_ancestors(page, {element for element in page.elements if element.tag == "main"})
-        for element in _with_ancestors(page, self._titles):
+        for element in _with_ancestors(page, _headings(page, "h1")):
             if element.tag == "article" or lengths[element] > lengths[None] / 2:
                 wrappers.add(element)
         in_article = _with_descendants(page, {element for element in self._named if element.tag == "article"})
@@ -89,9 +86,13 @@ class Regions:
                 credits[ancestor] += share * length
         in_named = _with_descendants(self._page, self._named)
         titled = {self._containers[title] for title in self._titles}
+        after_title = dropwhile(lambda block: block.element not in self._titles, self._page.blocks)
+        long = (block.element for block in after_title if block.plain_length >= _MIN_LEAD_CHARS)
+        lead = next((own for own in long if own not in self.furniture and own not in self._titles), None)
 
         def merit(element: Element) -> float:
-            return credits[element] * _NAMED_FACTOR ** (element in in_named) * _TITLED_FACTOR ** (element in titled)
+            opening = _TITLED_FACTOR if element in titled else _LEAD_FACTOR ** (element is self._containers.get(lead))
+            return credits[element] * _NAMED_FACTOR ** (element in in_named) * opening
 
         best = max(credits, key=merit, default=None)
         around = [element for element in _lineage(best) if element in self._named]
@@ -99,12 +100,18 @@ class Regions:
         return next((element for element in around if element.tag == "article"), fallback)
 
     def _body_of(self, container: Element | None) -> set[Element]:
-        """All in the container. But if it has no name and paragraphs of its own, the boxes in it are something else."""
-        inside = _with_descendants(self._page, {container})
+        """All in the container and in its siblings of the same class, over which an article may be split.
+
+        But if the container has no name and paragraphs of its own, the boxes in it are something else.
+        """
+        parts = {container}
+        if container and container.tag != "article" and container.attributes.get("class"):
+            parts.update(own for own in self._prose if _kind(own) == _kind(container))
+        inside = _with_descendants(self._page, parts)
         own_blocks = (block for block in self._page.blocks if self._containers[block.element] is container)
         if container in self._named or sum(block.element.tag == "p" for block in own_blocks) < _MIN_PARAGRAPHS:
             return inside
-        boxes = {own for own in inside - {container} if self._containers[own] is own and own.tag in ("div", "section")}
+        boxes = {own for own in inside - parts if self._containers[own] is own and own.tag in ("div", "section")}
         return inside - _with_descendants(self._page, boxes)
 
     def _title_before(self, container: Element) -> list[Element]:
@@ -115,13 +122,34 @@ class Regions:
 
 
 def _names(element: Element) -> set[str]:
-    if not element.attributes or element.tag in ("html", "body"):
+    if not element.attributes or element.tag in _PAGE_TAGS:
         return {element.tag}
     given = " ".join(element.attributes.get(attribute, "") for attribute in ("class", "id", "role")).split()
     roles = (name for name in given if not _STATE_CLASS.match(name))
     return {element.tag, *(word.lower() for name in roles for word in _NAME_WORD.findall(name))}
 
 
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.attributes.get("class")
+
+
+def _headings(page: Page, tag: str) -> set[Element]:
+    return {block.element for block in page.blocks if block.element.tag == tag}
+
+
+def _containers(page: Page) -> dict[Element, Element]:
+    """The container that each element is or lies in. A series of like divs that hold only text are paragraphs."""
+    parents = {element.parent for element in page.elements if element.tag in BLOCK_TAGS}
+    leaves = {block.element for block in page.blocks if block.element.tag == "div"} - parents
+    n_alike = Counter(_kind(leaf) for leaf in leaves if leaf.parent.tag not in _PAGE_TAGS)
+    containers = {}
+    for element in page.elements:
+        is_box = element.tag in _CONTAINER_TAGS or (element.tag == "section" and element.attributes)
+        is_paragraph = element in leaves and n_alike[_kind(element)] > 1
+        containers[element] = element if is_box and not is_paragraph else containers[element.parent]
+    return containers
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element

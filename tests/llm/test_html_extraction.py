@@ -32,6 +32,10 @@ LAYOUTS = {
     "named wrapper": f"""<div id=content><div><h1>{TITLE}</h1>{BODY}</div><div><h3>More</h3><p>{CHATTER}</div></div>""",
     "own header": f"""<div class=main-header>Our site.</div><div class=post><header><h1>{TITLE}</h1></header>
         <div>{BODY}</div></div>""",
+    "only divs": f"""<div>{LINKS}</div><div><div>{TITLE}</div><div>{FIRST}</div><div>Short</div><div>{SECOND}</div>
+        </div><div>All rights reserved.</div>""",
+    "split": f"""<div><h2>{TITLE}</h2></div><div class=k><p>{FIRST}</div><div class=z>Buy now!</div>
+        <div class=k><p>Short<p>{SECOND}</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{BODY}<tr><td colspan=2>All rights reserved.</table>""",
     "in a form": f"""<form id=page><div id=menu>{LINKS}</div><div><h1>{TITLE}</h1>{BODY}</div></form>""",
     "sections": f"""<article><h1>{TITLE}</h1><div><p>{FIRST}</div><div><ul><li>Short</ul></div><div>{SECOND}</div>
