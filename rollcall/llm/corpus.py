@@ -60,13 +60,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_marks(docs: DataFrame, marks: DataFrame, how: str, weight: Column | None = None) -> DataFrame:
-    """Join a corpus to a written table of narrow `marks` that has the columns of `DOCUMENT_KEY`.
+    """Join a corpus, or only its keys, to a written table of narrow `marks` that has the columns of `DOCUMENT_KEY`.
 
     Few marks are broadcast, so that the texts stay where they are; a mark counts as `weight` rows, by default one.
     Many marks meet the texts in a hash join, which spares sorting them.
     """
     n_rows = marks.agg(F.count("*") if weight is None else F.sum(weight)).first()[0] or 0
-    same = docs["doc_id"].eqNullSafe(marks["doc_id"]) & (F.xxhash64(docs["text"]) == marks["text_hash"])
+    text_hash = F.xxhash64(docs["text"]) if "text" in docs.columns else docs["text_hash"]
+    same = docs["doc_id"].eqNullSafe(marks["doc_id"]) & (text_hash == marks["text_hash"])
     return docs.join(marks.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash"), same, how)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.batches import in_slices
-from rollcall.llm.corpus import DOCUMENT_KEY, join_marks, keyed_texts, readable_text
+from rollcall.llm.corpus import DOCUMENT_KEY, document_key, join_marks, keyed_texts, readable_text
 from rollcall.llm.edit_matching import EditMatcher
 from rollcall.operators.ordered import range_slices, with_preceding
 from rollcall.workspace import materialize
@@ -61,9 +61,9 @@ def report_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRul
     """
     leak_list = F.sort_array(F.collect_set(F.struct("item_id", "distance"))).alias("leaks")
     marks = materialize(find_leaks(docs, benchmark, rule).groupBy(*DOCUMENT_KEY).agg(leak_list))
-    texts = docs.select("doc_id", "text")
-    return join_marks(texts, marks, "left", weight=F.size("leaks")).select(
-        texts["doc_id"], F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
+    keys = docs.select(*document_key())
+    return join_marks(keys, marks, "left", weight=F.size("leaks")).select(
+        keys["doc_id"], F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
     )
 
 
