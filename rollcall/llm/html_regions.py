@@ -20,7 +20,8 @@ _FURNITURE = frozenset(
     """.split()
 )
 _HEADERS = frozenset(["header", "head"])
-_ARTICLE = frozenset("article main content post entry story".split())
+_ARTICLE = frozenset(["article", "post", "entry", "story"])
+_MAIN = _ARTICLE | {"main", "content"}
 
 # A class such as has-sidebar or tag-social describes the element's state or topic, not its role.
 _STATE_CLASS = re.compile(r"\S*(?<![A-Za-z])(?:has|with|no|is|tag|category)[-_]\S*")
@@ -43,7 +44,7 @@ class Regions:
     def __init__(self, page: Page):
         self._page = page
         self._names = {element: _names(element) for element in page.elements}
-        self._named = {element for element, names in self._names.items() if not names.isdisjoint(_ARTICLE)}
+        self._named = {element for element, names in self._names.items() if names & _MAIN}
         self._containers = _containers(page)
         self.furniture = self._furniture()
         self._titles = _headings(page, "h1") - self.furniture or _headings(page, "h2") - self.furniture
@@ -71,10 +72,9 @@ class Regions:
         in_article = _with_descendants(page, {element for element in self._named if element.tag == "article"})
 
         def is_furniture(element: Element, names: set[str]) -> bool:
-            belongs_to_article = element in in_article or not self._named.isdisjoint([element, element.parent])
-            if not names.isdisjoint(_HEADERS) and not (belongs_to_article and "main" not in names):
+            if names & _HEADERS and not (names & _ARTICLE or element in in_article or element.parent in self._named):
                 return True
-            return not names.isdisjoint(_FURNITURE) and element not in wrappers
+            return bool(names & _FURNITURE) and element not in wrappers
 
         return _with_descendants(page, {own for own, names in self._names.items() if is_furniture(own, names)})
 
@@ -86,6 +86,7 @@ class Regions:
                 credits[ancestor] += share * length
         in_named = _with_descendants(self._page, self._named)
         titled = {self._containers[title] for title in self._titles}
+        titled.update(element for element in self._named if element.tag == "article")
         after_title = dropwhile(lambda block: block.element not in self._titles, self._page.blocks)
         long = (block.element for block in after_title if block.plain_length >= _MIN_LEAD_CHARS)
         lead = next((own for own in long if own not in self.furniture and own not in self._titles), None)
