@@ -2,7 +2,8 @@
 
 A corpus is a DataFrame with an integer `doc_id` and a string `text`. Other columns may have any name: operators that
 report on documents ignore them, and operators that return documents pass them through. Throughout, a null text counts
-as empty, and a word is a run of characters other than ASCII white space.
+as empty, and a word is a run of characters other than ASCII white space. A row's key is its `doc_id` with the
+`text_hash` of its text, which names it even where ids are null or repeat.
 """
 
 import sys

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.groups import lookup
+from rollcall.workspace import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,6 +72,19 @@ def join_marks(docs: DataFrame, marks: DataFrame, how: str, weight: Column | Non
     return docs.join(marks.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash"), same, how)
 
 
+def drop_copies(docs: DataFrame, verdicts: DataFrame, is_copy: Column) -> DataFrame:
+    """`docs` without the rows whose verdict, which has their key, `is_copy`. Of repeated rows, one stays at most."""
+    marks = materialize(
+        verdicts.groupBy(*DOCUMENT_KEY)
+        .agg(F.bool_or(is_copy).alias("is_copy"), F.count("*").alias("n_rows"))
+        .where(F.col("is_copy") | (F.col("n_rows") > 1))
+    )
+    kept, repeated = join_marks(docs, marks, "left_anti"), marks.where(~F.col("is_copy"))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(join_marks(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def join_narrow(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import DOCUMENT_KEY, document_key, join_marks, join_narrow, whole_text
+from rollcall.llm.corpus import DOCUMENT_KEY, document_key, drop_copies, join_marks, join_narrow, whole_text
 from rollcall.workspace import materialize
 
 TextFunction = Callable[[Column], Column]
@@ -25,7 +25,7 @@ def exact_duplicate_groups(
     keep: Literal["smallest", "largest"] = "smallest",
     digest: TextFunction = sha256,
 ) -> DataFrame:
-    """For each row: `doc_id`, the `keep_id` and `group_size` of its group of equal texts, `kept`, and its `digest`.
+    """For each row: its key, the `keep_id` and `group_size` of its group of equal texts, `kept`, and its `digest`.
 
     Texts are equal if their bytes are after `normalize`. They are grouped by the first 128 bits of `digest`. Only texts
     whose hash is shared are read again and compared, and each task sends one copy of each, so a text that fills a third
@@ -65,9 +65,14 @@ def exact_duplicate_groups(
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return grouped.select(
-        "doc_id",
+        *DOCUMENT_KEY,
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "digest",
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `exact_duplicate_groups` keeps; repeated ones only once."""
+    return drop_copies(docs, exact_duplicate_groups(docs, **settings), ~F.col("kept"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.block_verification import verify_blocks
-from rollcall.llm.corpus import DOCUMENT_KEY, document_key, join_marks, readable_text
+from rollcall.llm.corpus import DOCUMENT_KEY, drop_copies, join_marks, keyed_texts
 from rollcall.llm.segment_index import Similarity, candidate_blocks, possibly_linked, summarize_sets
 from rollcall.operators.components import connected_components
 from rollcall.operators.groups import lookup
@@ -28,16 +28,14 @@ def jaccard_components(
     gets its component. Rows with a null id link with nothing and get a null component. Other columns are ignored, and
     an empty corpus gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = docs.select(*document_key(), readable_text().alias("text"))
+    texts = keyed_texts(docs)
     summaries = materialize(summarize_sets(texts, similarity))
     suspects = materialize(possibly_linked(texts, summaries, similarity))
 
     first = F.min(F.struct(*DOCUMENT_KEY, "n_shingles")).alias("first")
     classes = suspects.groupBy("set_hash").agg(first, F.count("*").alias("copies"))
     classes = materialize(classes.select("set_hash", "first.*", "copies"))
-    chosen = join_marks(docs, classes, "left_semi").select("doc_id", readable_text().alias("text"))
-    chosen = materialize(chosen.distinct())
+    chosen = materialize(keyed_texts(join_marks(docs, classes, "left_semi")).drop("text_hash").distinct())
 
     candidates = materialize(candidate_blocks(chosen, similarity).join(classes.drop("set_hash", "text_hash"), "doc_id"))
     verified = verify_blocks(candidates, chosen, similarity, count_links, part_shingles)
@@ -59,14 +57,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that are equal in id and text, one stays.
     """
-    is_copy = ~F.col("component_id").eqNullSafe(F.col("doc_id"))
-    marks = materialize(
-        jaccard_components(docs, similarity)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.bool_or(is_copy).alias("is_copy"), F.count("*").alias("n_rows"))
-        .where(F.col("is_copy") | (F.col("n_rows") > 1))
-    )
-    kept, repeated = join_marks(docs, marks, "left_anti"), marks.where(~F.col("is_copy"))
-    if repeated.isEmpty():
-        return kept
-    return kept.union(join_marks(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return drop_copies(docs, jaccard_components(docs, similarity), ~F.col("component_id").eqNullSafe(F.col("doc_id")))

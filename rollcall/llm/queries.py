@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A to Z. The largest id of a group stays."""
     groups = exact_duplicate_groups(read_table(spark, folder, "documents"), normalize=lower_ascii, keep="largest")
-    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

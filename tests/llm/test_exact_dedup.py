@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import corpus as shared
 from rollcall.llm import queries, statements
-from rollcall.llm.exact_dedup import exact_duplicate_groups, sha256
+from rollcall.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, sha256
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import corpus, prose, stated
 
@@ -30,13 +30,21 @@ def colliding(text):
 @pytest.mark.parametrize(("keep", "choose", "digest"), [("smallest", min, sha256), ("largest", max, colliding)])
 def test_groups_hold_equal_bytes_whatever_the_hash(spark, keep, choose, digest):
     groups = exact_duplicate_groups(corpus(spark, ROWS), normalize=shared.lower_ascii, keep=keep, digest=digest)
-    assert_same_rows(groups.drop("digest"), expected_groups(ROWS, choose))
+    assert_same_rows(groups.drop("text_hash", "digest"), expected_groups(ROWS, choose))
 
 
 def test_a_hot_group_without_broadcasts(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(shared, "MAX_BROADCAST_ROWS", 0)
     rows = [(n, "hot" if n % 2 else f"text {n // 6}") for n in range(16_000)] + [(None, "hot")]
-    assert_same_rows(exact_duplicate_groups(corpus(spark, rows)).drop("digest"), expected_groups(rows, min))
+    groups = exact_duplicate_groups(corpus(spark, rows))
+    assert_same_rows(groups.drop("text_hash", "digest"), expected_groups(rows, min))
+
+
+def test_one_row_of_each_text_stays_with_all_its_columns(spark):
+    docs = corpus(spark, [(2, "a"), (1, "a"), (1, "a"), (3, "A"), (4, None), (5, ""), (None, "b")])
+    kept = drop_exact_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "a"), (3, "A"), (4, None), (None, "b")])
 
 
 def test_empty_corpus(spark):
