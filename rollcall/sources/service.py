@@ -100,6 +100,11 @@ class CallPolicy:
         if self.requests_per_second is not None and self.requests_per_second <= 0:
             raise ValueError("The rate limit must be positive.")
 
+    @property
+    def spacing_ms(self) -> float:
+        """The least time between the starts of two calls of one worker."""
+        return 1000 * self.workers / self.requests_per_second if self.requests_per_second else 0
+
 
 @dataclass(frozen=True)
 class PollPlan:
@@ -154,9 +159,9 @@ class RecordedService:
     def deal(self, polls: DataFrame, plan: PollPlan, policy: CallPolicy) -> DataFrame:
         order = ["requested_at", "request_id"]
         recorded = self.responses.select(*RESPONSE.names).where(F.col("poll_id").between(*span_of(polls, "poll_id")))
-        if plan.pause_ms >= 1:
-            # The pauses alone use up the budget before any later row. Spark drops those before it shuffles a long poll.
-            reachable = (int(plan.budget_seconds * 1000 / plan.pause_ms) + 2) * policy.attempts
+        if (gap_ms := max(policy.spacing_ms, min(plan.pause_ms, 1000 * policy.backoff_seconds))) >= 1:
+            # The waits alone use up the budget before any later row. Spark drops those before it shuffles a long poll.
+            reachable = int(1000 * plan.budget_seconds / gap_ms) + 1 + policy.attempts
             placed = recorded.withColumn("place", F.row_number().over(Window.partitionBy("poll_id").orderBy(*order)))
             recorded = placed.where(F.col("place") <= reachable).drop("place")
         due = recorded.join(polls, "poll_id", "left_semi")
@@ -172,8 +177,7 @@ class Caller:
 
     def __init__(self, transport: Transport, policy: CallPolicy, worker: int = 0, clock: Clock | None = None):
         self._transport, self._policy, self._clock = transport, policy, clock or Clock()
-        self._spacing = 1000 * policy.workers / policy.requests_per_second if policy.requests_per_second else 0
-        self._next_call_at = self._clock.now() + self._spacing * worker / policy.workers
+        self._next_call_at = self._clock.now() + policy.spacing_ms * worker / policy.workers
 
     def answer(self, requests: Iterator[dict]) -> dict | None:
         """The response row of the last attempt, each of which takes one of `requests`; None if there was none.
@@ -206,7 +210,7 @@ class Caller:
     def _call(self, request: dict) -> dict:
         self._wait_until(self._next_call_at)
         requested_at, started = datetime.now(timezone.utc), self._clock.now()
-        self._next_call_at = started + self._spacing
+        self._next_call_at = started + self._policy.spacing_ms
         try:
             response = self._transport(request)
         except Exception as error:

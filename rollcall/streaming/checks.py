@@ -13,7 +13,7 @@ from rollcall.operators.snapshots import user_records
 from rollcall.schemas import LONG, POSITION, TEXT
 from rollcall.sources.buckets import BucketedTable
 from rollcall.streaming.batches import StreamJob
-from rollcall.workspace import fresh_folder, materialize, scratch_tables
+from rollcall.workspace import materialize, scratch_folder, scratch_tables
 
 
 class EmailConflicts(StreamJob):
@@ -65,7 +65,7 @@ class EmailConflicts(StreamJob):
         return self._bucketed(co_owners.withColumnRenamed("least", "least_other"), "id")
 
     def _bucketed(self, rows: DataFrame, key: str) -> BucketedTable:
-        table = BucketedTable(self.spark, fresh_folder(self.spark, "owners"), rows.schema.toNullable(), key)
+        table = BucketedTable(self.spark, scratch_folder(self.spark), rows.schema.toNullable(), key)
         table.append(rows)
         return table
 

@@ -45,13 +45,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rollcall-{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which lasts until the application ends."""
+    folder = ensure_folder(spark, fresh_folder(spark, "scratch"))
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them read back from a table that lasts until the application ends."""
-    folder = fresh_folder(rows.sparkSession, "scratch")
-    kept = _write_and_read(rows, folder)
-    file_system, path = _locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(path)
-    return kept
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager

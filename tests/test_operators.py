@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import bloom, groups
 from rollcall.operators.components import connected_components
+from rollcall.operators.offsets import beyond_positions, scan_condition
 from rollcall.operators.ordered import collapse_runs, counter_slices, number_rows, summarize_exactly, with_preceding
 from rollcall.operators.sizing import is_broadcastable
 from rollcall.operators.typos import similar_text_pairs
@@ -121,6 +122,12 @@ def test_quantiles_are_exact_across_slices(skewed, without_broadcasts):
     assert_same_rows(summarize_exactly(rows, "key", "x", {"least": 0.0, "p30": 0.3, "greatest": 1.0}), expected)
 
 
+def test_scan_condition_covers_every_partition(spark):
+    positions = spark.range(0, 600, 2).selectExpr("id AS msg_partition", "id % 5 AS committed_offset")
+    messages = spark.range(3_600).selectExpr("id DIV 6 AS msg_partition", "id % 6 AS msg_offset")
+    assert_same_rows(messages.where(scan_condition(positions)), rows_of(beyond_positions(messages, positions)))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = list(zip(chain, chain[1:])) + [(1_500, leaf) for leaf in range(1_000, 1_200)]
