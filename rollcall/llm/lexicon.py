@@ -21,7 +21,6 @@ from rollcall.workspace import materialize
 # Takes texts and returns a list of one or more units for each.
 Cutter = Callable[[pa.Array], pa.ListArray]
 
-_SLICE_BYTES = 2**22
 _ENTRY_BYTES = 32
 _LEVELS_PER_DOUBLING = 4
 
@@ -36,10 +35,10 @@ class Lexicon:
 
 
 def count_units(texts: DataFrame, cut: Cutter, unit_type: str) -> DataFrame:
-    """Each `unit` of the `text` column, with `n_all` occurrences and `n_train` of them in rows that aren't `held_out`."""
+    """Each `unit` of the texts, with `n_all` occurrences and `n_train` of them in rows that aren't `held_out`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _SLICE_BYTES):
+        for batch in in_slices(batches):
             units = cut(batch["text"])
             coded = units.flatten().dictionary_encode()
             codes, n_units = coded.indices.to_numpy(), len(coded.dictionary)
@@ -70,7 +69,7 @@ def sum_unit_values(texts: DataFrame, lexicons: Sequence[Lexicon], broadcast_byt
     schema = StructType(fields)
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, _SLICE_BYTES):
+        for batch in in_slices(batches):
             columns = batch.drop_columns("text").columns
             for cut, head in zip(cutters, shared_heads.value):
                 columns += _sums_and_rest(cut(batch["text"]), head)
@@ -104,8 +103,17 @@ def _commonest(table: DataFrame, n_bytes: int) -> Column:
 def _sums_and_rest(units: pa.ListArray, head: pa.Table) -> list[pa.Array]:
     """Per list: the sum of each value over the units that `head` has, and the units that it lacks."""
     flat, starts = units.flatten(), offsets_of(units.value_lengths().to_numpy())[:-1]
-    places = pc.index_in(flat, head["unit"]).fill_null(len(head)).to_numpy()
-    is_rare = places == len(head)
-    sums = [np.add.reduceat(np.append(column.to_numpy(), 0.0)[places], starts) for column in head.columns[1:]]
+    coded = flat.dictionary_encode()
+    codes, n_codes = coded.indices.to_numpy(), len(coded.dictionary)
+    # The head is looked up among the slice's units, which are fewer and so need the smaller hash table.
+    head_codes = pc.index_in(head["unit"], coded.dictionary).fill_null(n_codes).to_numpy()
+
+    def per_unit(values: np.ndarray) -> np.ndarray:
+        by_code = np.zeros(n_codes + 1, values.dtype)
+        by_code[head_codes] = values
+        return by_code[codes]
+
+    sums = [np.add.reduceat(per_unit(column.to_numpy()), starts) for column in head.columns[1:]]
+    is_rare = ~per_unit(np.ones(len(head), bool))
     rest = pa.ListArray.from_arrays(offsets_of(np.add.reduceat(is_rare, starts, dtype=np.int32)), flat.filter(is_rare))
     return [*map(pa.array, sums), rest]
