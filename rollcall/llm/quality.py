@@ -3,6 +3,8 @@
 Statistics and rules are both column expressions, so scoring runs no Python and shuffles nothing.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from rollcall.operators.parsing import computed_once
 _STRETCH = 200
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of doubles that describe the whole of `text` without regard to its language. Shares of nothing are 0."""
+def text_statistics(text: Column, names: Collection[str] = ()) -> Column:
+    """A struct of doubles that describe the whole of `text` in any language: those in `names`, by default all.
+
+    Shares of nothing are 0.
+    """
 
     def count(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
@@ -45,7 +50,7 @@ def text_statistics(text: Column) -> Column:
             "distinct_line_share": variety(lines),
             "closed_line_share": ratio(F.size(F.filter(lines, lambda line: line.endswith("."))), n_lines),
         }
-        return F.struct(*(value.alias(name) for name, value in statistics.items()))
+        return F.struct(*(value.alias(name) for name, value in statistics.items() if name in (names or statistics)))
 
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
@@ -92,7 +97,7 @@ def score_quality(docs: DataFrame, rules: RuleEnsemble, name: str = "score") ->
     Rows are scored independently, so null ids and repeated rows pass through, and an empty corpus stays empty.
     """
     statistics = unused_name(docs, f"{name.lower()}_statistics")
-    described = computed_once(docs, statistics, text_statistics(whole_text()))
+    described = computed_once(docs, statistics, text_statistics(whole_text(), rules.features))
     return described.withColumn(name, rules.probability(F.col(statistics))).drop(statistics)
 
 

@@ -44,6 +44,10 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
+    @property
+    def features(self) -> set[str]:
+        return {condition.feature for rule in self.weights for condition in rule}
+
     def probability(self, features: Column) -> Column:
         """The ensemble as an expression over a struct of features."""
         terms = (F.when(_fires(rule, features), weight).otherwise(0.0) for rule, weight in self.weights.items())
