@@ -71,8 +71,9 @@ def value_text(value: Column, source: Column, path: str) -> Column:
     """The variant that stands at `path` in the JSON text `source`, as `parse_object` would read it into a text field.
 
     A variant drops the zero of 7.0 and sorts the keys of an object, so those rare values are read from `source` again.
+    It may be null where there are none.
     """
-    is_plain = F.schema_of_variant(value).isin(*_PLAIN_TYPES)
+    is_plain = source.isNull() | F.schema_of_variant(value).isin(*_PLAIN_TYPES)
     return F.when(is_plain, value.cast("string")).when(value.isNotNull(), F.get_json_object(source, f"${path}"))
 
 

@@ -1,4 +1,4 @@
-"""Queries whose answer is random, estimated or learned keep the bounds that they promise."""
+"""Queries whose answer is random, estimated, learned or beyond SQL keep what they promise."""
 
 import json
 import math
@@ -15,12 +15,14 @@ from rollcall.plans.catalog import all_queries
 from rollcall.reports import dashboard, estimates
 from rollcall.sources.dataset import Dataset
 from tests.brute_force import EXPECTED, Tables
+from tests.brute_force.loads import replayed_fetch
 from tests.brute_force.steps import flatten_contacts
 from tests.brute_force.tables import DETAILS, FLAT, STORED, country, firsts, grouped, instant, values, year
 from tests.comparing import assert_same_rows, rows_of
 
 # A column without a type is text.
 COLUMNS = {
+    "fetch_live_profiles": "run_id bigint, n_requests bigint, n_calls bigint, n_recovered bigint, n_failed bigint",
     "collect_contacts": f"request_id bigint, {', '.join(FLAT[:7])}",
     "generate_id": "request_id bigint, id",
     "encode_json": "request_id bigint, msg_value binary",
@@ -62,6 +64,11 @@ def test_every_query_has_a_test():
     assert set(all_queries()) <= {*EXPECTED, *(name.removeprefix("test_") for name in globals())}
 
 
+def test_fetch_live_profiles(t, result):
+    assert_same_rows(result, replayed_fetch(t))
+    assert not t.responses or sum(n_recovered for *_, n_recovered, _ in result) > 0
+
+
 def test_collect_contacts(t, result):
     assert_same_rows([(row[0], *row[2:]) for row in result], flatten_contacts(t))
     test_generate_id(t, [row[:2] for row in result])
