@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.block_verification import verify_blocks
-from rollcall.llm.corpus import DOCUMENT_KEY, drop_copies, join_marks, keyed_texts
+from rollcall.llm.corpus import DOCUMENT_KEY, drop_copies, join_marks, join_narrow, keyed_texts
 from rollcall.llm.segment_index import Similarity, candidate_blocks, possibly_linked, summarize_sets
 from rollcall.operators.components import connected_components
-from rollcall.operators.groups import lookup
 from rollcall.workspace import materialize
 
 
@@ -47,8 +46,8 @@ def jaccard_components(
         outcomes = outcomes.join(partners, "doc_id", "left")
         reported.append((F.zeroifnull("n_partners") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"))
 
-    per_class = outcomes.drop(*DOCUMENT_KEY, "n_shingles")
-    per_id = lookup(suspects.select("doc_id", "set_hash"), per_class, ["set_hash"], spread_by=["doc_id"])
+    per_class = materialize(outcomes.drop(*DOCUMENT_KEY, "n_shingles"))
+    per_id = join_narrow(suspects.select("doc_id", "set_hash"), per_class, ["set_hash"], spread_by=["doc_id"])
     return summaries.drop("set_hash").join(per_id, "doc_id", "left").select(*reported)
 
 

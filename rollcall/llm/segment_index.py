@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from rollcall.llm.batches import concatenated_ranges, in_slices, offsets_of
+from rollcall.llm.corpus import join_narrow
 from rollcall.llm.shingles import hashed_shingles, scramble
 from rollcall.operators.groups import lookup, with_shared_key
 from rollcall.workspace import materialize
@@ -138,10 +139,11 @@ def candidate_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     probes = materialize(_allocate(entries))
     probed = probes.groupBy("signature").agg(F.max("unit").alias("unit"), F.min("doc_id").alias("leader"))
     listed = lookup(entries, probed, ["signature"], spread_by=["doc_id"], how="inner")
-    found = materialize(listed.where(~F.col("is_deletion") | (F.col("unit") == 2)).select("doc_id", "leader").distinct())
+    is_reached = ~F.col("is_deletion") | (F.col("unit") == 2)
+    found = materialize(listed.where(is_reached).select("doc_id", "leader").distinct())
 
     blocks = found.groupBy("doc_id").agg(F.min("leader").alias("block")).withColumnRenamed("doc_id", "leader")
-    members = lookup(found, blocks, ["leader"], spread_by=["doc_id"], how="inner")
+    members = join_narrow(found, materialize(blocks), ["leader"], spread_by=["doc_id"], how="inner")
     # A set that probes no list has no partner, and the one whose cheapest lists are longest lies amid its group.
     probers = probes.groupBy("doc_id").agg(F.sum("cost").alias("centrality"))
     return members.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")).join(probers, "doc_id")
@@ -180,7 +182,7 @@ def _allocate(entries: DataFrame) -> DataFrame:
 
 
 def _entries(texts: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
-    """The `signature` of each segment of each set in each of its bands, or else those of its one-deletion neighbours."""
+    """The `signature` of each segment of each set in each of its bands, or those of its one-deletion neighbours."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
