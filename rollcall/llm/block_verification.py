@@ -2,24 +2,27 @@
 
 A block that is too large for one tile is cut into parts, and its most central text, the hub, joins every part. Texts
 that link up with the hub in their part are one component, so a tight group of any size is settled in one round. Only
-the strays that don't are then compared with the other parts.
+the strays that don't are then compared with the other parts, unless the shingles that they alone have rule out any
+link. That settles the pages of one template, which are all alike and yet not alike enough, without comparing them.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.batches import offsets_of
+from rollcall.llm.batches import in_slices, offsets_of
 from rollcall.llm.segment_index import Similarity
-from rollcall.llm.shingles import numbered_shingles
+from rollcall.llm.shingles import hashed_shingles, numbered_shingles
 from rollcall.operators.groups import lookup, with_shared_key
 from rollcall.workspace import materialize
 
 # What a text weighs in a tile at least, which bounds the number of short texts too.
 _MIN_WEIGHT = 500
 
-_MEMBER = ("block", "n_parts", "part", "doc_id", "weight", "copies", "earlier_blocks")
+_MEMBER = ("block", "n_parts", "part", "doc_id", "n_shingles", "weight", "copies", "earlier_blocks")
 
 
 def verify_blocks(
@@ -55,9 +58,9 @@ def verify_blocks(
     compared = compare(parts, "block", "part")
 
     split = compared.where(F.col("n_parts") > 1).select(*_MEMBER, F.col("root").alias("label"), "with_hub")
-    strays = split.where(~F.col("with_hub"))
+    strays, partners = _unsettled(split, texts, similarity)
     if not strays.isEmpty():
-        sides = strays.withColumn("side", F.lit("left")).union(split.withColumn("side", F.lit("right")))
+        sides = strays.withColumn("side", F.lit("left")).union(partners.withColumn("side", F.lit("right")))
         grids, is_left = strays.groupBy("block").agg(n_parts.alias("n_rows")), F.col("side") == "left"
         tiles = (
             lookup(sides, grids, ["block"], spread_by=["doc_id"], how="inner")
@@ -68,6 +71,51 @@ def verify_blocks(
     return compared.select(F.col("label").alias("a"), F.col("root").alias("b"), "doc_id", "n_links")
 
 
+def _unsettled(members: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The strays that may link with another member of their block, and the members that may link with such a stray.
+
+    The private shingles of two texts are in their union, but not in their intersection. So a text links with none of
+    some others if it falls short even of one that has all its shared shingles and the fewest private ones among them.
+    """
+
+    def in_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+        return lookup(rows, materialize(blocks), ["block"], spread_by=["doc_id"], how="inner")
+
+    def within_reach(rows: DataFrame, others: DataFrame) -> DataFrame:
+        fewest = others.groupBy("block").agg(F.min("n_private").alias("fewest"))
+        overlap, union = F.col("n_shingles") - F.col("n_private"), F.col("n_shingles") + F.col("fewest")
+        return in_blocks(rows, fewest).where(similarity.links(overlap, union)).drop("fewest")
+
+    is_stray = ~F.col("with_hub")
+    if members.where(is_stray).isEmpty():
+        return members.limit(0), members.limit(0)
+    involved = in_blocks(members, members.where(is_stray).select("block").distinct())
+    private = _count_private(texts.join(involved.select("doc_id").distinct(), "doc_id"), similarity.n_words)
+    involved = materialize(involved.join(private, "doc_id", "left").fillna(0, ["n_private"]))
+    strays = materialize(within_reach(involved.where(is_stray), involved))
+    return strays.select(*members.columns), within_reach(involved, strays).select(*members.columns)
+
+
+def _count_private(texts: DataFrame, n_words: int) -> DataFrame:
+    """For each `doc_id` that has any, the `n_private` shingles that no other text has. Collisions only lower it."""
+
+    def owned_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            sets = hashed_shingles(batch["text"], n_words)
+            owners = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in sets])
+            shingles, places, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": owners[places], "n_texts": counts})
+
+    return (
+        texts.mapInArrow(owned_shingles, "shingle long, doc_id long, n_texts long")
+        .groupBy("shingle")
+        .agg(F.sum("n_texts").alias("n_texts"), F.min("doc_id").alias("doc_id"))
+        .where(F.col("n_texts") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_private"))
+    )
+
+
 def _dealt(n_parts: str, to_all: Column, own: Column | None = None) -> Column:
     """A row for every part, or only for the text's `own`, by default the one that its id hashes to."""
     own = F.pmod(F.xxhash64("doc_id"), F.col(n_parts)) if own is None else own

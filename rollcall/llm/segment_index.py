@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -63,7 +63,7 @@ class Similarity:
         if self.n_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
 
-    def links(self, overlap: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def links(self, overlap: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         return overlap * self.threshold.denominator >= union * self.threshold.numerator
 
     def bands(self, size: int) -> list[Band]:
