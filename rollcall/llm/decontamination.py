@@ -4,21 +4,24 @@ The benchmark is a DataFrame with an integer `item_id` and a `text`. It is index
 block is broadcast for one scan of the corpus, so searching shuffles no document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rollcall.llm.batches import in_slices
-from rollcall.llm.corpus import DOCUMENT_KEY, document_key, join_marks, keyed_texts, readable_text
+from rollcall.llm.corpus import DOCUMENT_KEY, document_key, join_marks, readable_text
 from rollcall.llm.edit_matching import EditMatcher
 from rollcall.operators.ordered import range_slices, with_preceding
 from rollcall.workspace import materialize
 
 _LEAK = "doc_id long, text_hash long, item_id long, distance long"
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -28,28 +31,35 @@ class LeakRule:
     Both are compared in lower case, with each run of white space as one space. Some stretch of the document must then
     be within `error_rate` character edits per character of the whole item. Items of fewer than `min_item_chars` would
     occur by chance, and never count. `block_chars` bounds the item text in one index, and changes no result.
+
+    With `passage_chars`, a passage of that length is enough, which suits long items of which only a part may leak.
+    Passages overlap by half, so every excerpt of one and a half times their length holds one. They make an index up to
+    three times as large.
     """
 
     error_rate: float = 0.1
     min_item_chars: int = 20
     block_chars: int = 1_000_000
+    passage_chars: int | None = None
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1 or self.min_item_chars < 1 or self.block_chars < 1:
             raise ValueError("The error rate must be at least 0 and below 1, and the sizes must be positive.")
+        if self.passage_chars is not None and self.passage_chars < self.min_item_chars:
+            raise ValueError("A passage must be at least as long as the shortest item that counts.")
+
+    def patterns(self, item: str) -> list[str]:
+        """What to search for: the item, and its passages if it is longer than one."""
+        length = self.passage_chars
+        if length is None or len(item) <= length:
+            return [item]
+        starts = [*range(0, len(item) - length, (length + 1) // 2), len(item) - length]
+        return [item, *(item[start : start + length] for start in starts)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each row of `docs` and item that it holds: the document's key, `item_id` and the edit `distance`."""
-    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text")).distinct()
-    order = ["item_id", "text"]
-    placed = with_preceding(range_slices(items, order), "before", "sum", F.length("text"), keys=[], order=order)
-    blocked = materialize(placed.select(*order, F.floor(F.zeroifnull("before") / rule.block_chars).alias("block")))
-    blocks = [row.block for row in blocked.select("block").distinct().collect()]
-
-    texts = keyed_texts(docs)
-    found = (_search_block(texts, blocked.where(F.col("block") == block), rule) for block in blocks)
-    return reduce(DataFrame.unionByName, found, docs.sparkSession.createDataFrame([], _LEAK).limit(0))
+    return _leaks_of(docs, _blocks(benchmark, rule), rule)
 
 
 def report_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -68,32 +78,75 @@ def report_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRul
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `report_leaks` finds clean."""
-    return join_marks(docs, find_leaks(docs, benchmark, rule), "left_anti")
+    """The rows of `docs`, with all their columns, that `report_leaks` finds clean.
+
+    The first block filters the rows as they are read. So a benchmark of one block costs one scan and no join, however
+    many documents leak.
+    """
+    blocks = _blocks(benchmark, rule)
+    if not blocks:
+        return docs
+    with _search(blocks[0], rule) as leaks:
+        kept = docs.where(F.size(leaks) == 0)
+    return join_marks(kept, _leaks_of(docs, blocks[1:], rule), "left_anti") if blocks[1:] else kept
+
+
+def _blocks(benchmark: DataFrame, rule: LeakRule) -> list[DataFrame]:
+    items = benchmark.select(F.col("item_id").cast("long"), readable_text().alias("text")).distinct()
+    order = ["item_id", "text"]
+    placed = with_preceding(range_slices(items, order), "before", "sum", F.length("text"), keys=[], order=order)
+    blocked = materialize(placed.select(*order, F.floor(F.zeroifnull("before") / rule.block_chars).alias("block")))
+    return [blocked.where(F.col("block") == block) for (block,) in sorted(blocked.select("block").distinct().collect())]
+
+
+def _leaks_of(docs: DataFrame, blocks: Sequence[DataFrame], rule: LeakRule) -> DataFrame:
+    found = docs.sparkSession.createDataFrame([], _LEAK).limit(0)
+    for block in blocks:
+        with _search(block, rule) as leaks:
+            searched = docs.select(*document_key(), leaks.alias("leaks"))
+            found = found.unionByName(materialize(searched.select(*DOCUMENT_KEY, F.inline("leaks"))))
+    return found
 
 
 def _comparable(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _search_block(texts: DataFrame, block: DataFrame, rule: LeakRule) -> DataFrame:
+@contextmanager
+def _search(block: DataFrame, rule: LeakRule) -> Iterator[Column]:
+    """Provide an expression for the (`item_id`, `distance`) of each item of the block that a row's text holds."""
     compared = ((row.item_id, _comparable(row.text)) for row in block.collect())
     items = [(item_id, text) for item_id, text in compared if len(text) >= rule.min_item_chars]
     # A worker keeps a broadcast value from task to task, and with it the index that it has built.
-    per_worker = texts.sparkSession.sparkContext.broadcast({"items": items})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = per_worker.value
-        item_ids, patterns = zip(*kept["items"])
-        if "matcher" not in kept:
-            kept["matcher"] = EditMatcher(patterns, [int(len(pattern) * rule.error_rate) for pattern in patterns])
-        for batch in in_slices(batches):
-            if found := kept["matcher"].search([_comparable(text) for text in batch["text"].to_pylist()]):
-                keys = batch.drop_columns("text").take([row for row, _ in found])
-                named = keys.append_column("item_id", pa.array([item_ids[index] for _, index in found], pa.int64()))
-                yield named.append_column("distance", pa.array(found.values(), pa.int64()))
-
-    searched = texts.mapInArrow(search, _LEAK)
-    leaks = materialize(searched) if items else searched.limit(0)
-    per_worker.unpersist()
-    return leaks
+    per_worker = block.sparkSession.sparkContext.broadcast(_ItemIndex(items, rule))
+
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def leaks(texts: pa.Array) -> pa.Array:
+        slices = in_slices([pa.record_batch({"text": texts})])
+        return pa.array([own for rows in slices for own in per_worker.value.leaks(rows["text"].to_pylist())], _LEAKS)
+
+    try:
+        yield leaks(readable_text()) if items else F.array().cast(from_arrow_type(_LEAKS))
+    finally:
+        per_worker.unpersist()
+
+
+class _ItemIndex:
+    """The items of one block, which are indexed when they are first searched for."""
+
+    def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
+        self._item_ids, self._error_rate = [item_id for item_id, _ in items], rule.error_rate
+        self._patterns = [(item, own) for item, (_, text) in enumerate(items) for own in rule.patterns(text)]
+
+    def leaks(self, texts: Sequence[str]) -> list[list[tuple[int | None, int]]]:
+        """For each text, the id of each item that it holds, and the least distance of any of that item's patterns."""
+        distances = [{} for _ in texts]
+        for (row, pattern), distance in self._matcher.search([_comparable(text) for text in texts]).items():
+            item, _ = self._patterns[pattern]
+            distances[row][item] = min(distance, distances[row].get(item, distance))
+        return [[(self._item_ids[item], distance) for item, distance in own.items()] for own in distances]
+
+    @cached_property
+    def _matcher(self) -> EditMatcher:
+        patterns = [pattern for _, pattern in self._patterns]
+        return EditMatcher(patterns, [int(len(pattern) * self._error_rate) for pattern in patterns])

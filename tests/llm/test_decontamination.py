@@ -5,8 +5,9 @@ import pytest
 from rollcall.llm import queries
 from rollcall.llm.decontamination import LeakRule, drop_leaks, report_leaks
 from rollcall.llm.edit_matching import EditMatcher
+from rollcall.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import corpus, prose, recorded
+from tests.llm.corpora import corpus, plan_of, prose, recorded
 
 
 def distance_by_table(pattern, text):
@@ -65,13 +66,31 @@ def test_report_is_the_same_for_any_blocks(spark, block_chars):
     assert_same_rows([(n, flag, list(map(tuple, own))) for n, flag, own in report.collect()], expected)
 
 
-def test_dropping_keeps_clean_rows_and_all_columns(spark):
+@pytest.mark.parametrize("block_chars", [200, 1_000_000])
+def test_dropping_keeps_clean_rows_and_all_columns(spark, block_chars):
     docs = corpus(spark, ROWS)
-    kept = drop_leaks(docs, benchmark_of(spark, ITEMS))
+    kept = drop_leaks(docs, benchmark_of(spark, ITEMS), LeakRule(block_chars=block_chars))
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [*ROWS[2:6], ROWS[-1]])
 
 
+def test_dropping_by_one_block_is_one_scan_without_a_join(spark):
+    plan = plan_of(drop_leaks(materialize(corpus(spark, ROWS[1:])), benchmark_of(spark, ITEMS)))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_passages_catch_any_long_enough_excerpt_of_an_item(spark):
+    item = prose(5, 200, words_per_line=200)
+    excerpts = [(start, f"#{item[start : start + 150]}#") for start in range(0, len(item) - 149, 7)]
+    rows = [*excerpts, (-1, item), (-2, item[-100:-50] + "##" + item[-48:]), (-3, item[300:380]), (-4, prose(6, 200))]
+    report = report_leaks(corpus(spark, rows), benchmark_of(spark, [(9, item)]), LeakRule(passage_chars=100))
+    expected = [(start, [(9, 0)]) for start, _ in excerpts] + [(-1, [(9, 0)]), (-2, [(9, 2)]), (-3, []), (-4, [])]
+    assert_same_rows([(n, list(map(tuple, own))) for n, _, own in report.collect()], expected)
+    with pytest.raises(ValueError):
+        LeakRule(passage_chars=5)
+
+
 def test_empty_tables(spark):
     assert drop_leaks(corpus(spark, ROWS), benchmark_of(spark, [])).count() == len(ROWS)
     assert drop_leaks(corpus(spark, ROWS), benchmark_of(spark, [(1, None)])).count() == len(ROWS)
