@@ -103,8 +103,8 @@ def _leaks_of(docs: DataFrame, blocks: Sequence[DataFrame], rule: LeakRule) -> D
     found = docs.sparkSession.createDataFrame([], _LEAK).limit(0)
     for block in blocks:
         with _search(block, rule) as leaks:
-            searched = docs.select(*document_key(), leaks.alias("leaks"))
-            found = found.unionByName(materialize(searched.select(*DOCUMENT_KEY, F.inline("leaks"))))
+            # From a named column of leaks, Spark would infer a filter that searches a second time.
+            found = found.unionByName(materialize(docs.select(*document_key(), F.inline(leaks))))
     return found
 
 

@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from rollcall.llm import queries
-from rollcall.llm.decontamination import LeakRule, drop_leaks, report_leaks
+from rollcall.llm import decontamination, queries
+from rollcall.llm.decontamination import LeakRule, drop_leaks, find_leaks, report_leaks
 from rollcall.llm.edit_matching import EditMatcher
 from rollcall.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
@@ -80,6 +80,11 @@ def test_dropping_by_one_block_is_one_scan_without_a_join(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_each_text_is_searched_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: rows)
+    assert plan_of(find_leaks(corpus(spark, ROWS[1:]), benchmark_of(spark, ITEMS))).count("ArrowEvalPython") == 1
+
+
 def test_passages_catch_any_long_enough_excerpt_of_an_item(spark):
     item = prose(5, 200, words_per_line=200)
     excerpts = [(start, f"#{item[start : start + 150]}#") for start in range(0, len(item) - 149, 7)]
