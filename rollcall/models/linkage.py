@@ -5,6 +5,9 @@ one household, or two strangers; without the middle class, relatives would pass
 is measured on random pairs, and the other two classes are fitted by expectation maximisation.
 """
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,7 +16,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import comparable, digits
 from rollcall.operators.groups import with_shared_key
-from rollcall.operators.ordered import range_slices, with_preceding
+from rollcall.operators.sizing import shuffle_partitions
+from rollcall.operators.typos import ROWS_PER_TILE
 from rollcall.schemas import DOUBLE, TEXT, record
 from rollcall.workspace import materialize
 
@@ -35,20 +39,19 @@ _MAX_TYPOS = 2
 _FITTING_STEPS = 100
 
 
-def duplicate_scores(users: DataFrame) -> DataFrame:
+def duplicate_scores(users: DataFrame, rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """For similar registrations `id_a` < `id_b`: how each field compares, and the `probability` of being one person.
 
-    Within each block, users are sorted in four ways: by first and by last name, each read forwards and backwards, and
-    then by their other fields. Every user is paired with the neighbours in each order, who are the members most alike
-    wherever a typo falls. So ids decide no pair between different records, and the pairs grow in step with the users
-    however large a block is. Spark counts the patterns of comparison; the fit sees only those 2 x 4 ** 5 counts.
+    Every two users who share one of the `BLOCKS` are scored, once, so a block of n users gives n * (n - 1) / 2 rows.
+    Large blocks are dealt into tiles of about `rows_per_tile` users, which shares their pairs among many tasks and
+    changes no result. Spark counts the patterns of comparison; the fit sees only those 2 x 4 ** 5 counts.
     """
     values = {name: comparable(F.col(name)) for name in (*COMPARED_FIELDS, "post_code")}
     cleaned = materialize(users.withColumns(values | {"phone": digits(F.col("phone"))}).select("id", *values))
     n_users = cleaned.count()
     records = cleaned.select("id", F.struct("id", *COMPARED_FIELDS).alias("record"))
 
-    similar = materialize(_compare(_similar_pairs(cleaned, records)))
+    similar = materialize(_compare(_similar_pairs(cleaned, rows_per_tile)))
     patterns = similar.groupBy(*COMPARED_FIELDS).count().toPandas()
     chance_patterns = _compare(_random_pairs(records, n_users)).groupBy(*COMPARED_FIELDS).count().toPandas()
     patterns["probability"] = fit_probabilities(patterns, chance_patterns, n_users * (n_users - 1) / 2)
@@ -90,23 +93,27 @@ def _likelihoods(indicators: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.exp((indicators * np.log(shares)).sum(axis=(1, 2)))
 
 
-def _similar_pairs(cleaned: DataFrame, records: DataFrame) -> DataFrame:
-    keys = (F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(i), *names)) for i, names in enumerate(BLOCKS))
-    blocked = cleaned.select("id", F.explode(F.array(*keys)).alias("block")).where(F.col("block").isNotNull())
-    members = with_shared_key(blocked, ["block"], spread_by=["id"]).join(records, "id")
+def _similar_pairs(cleaned: DataFrame, rows_per_tile: int) -> DataFrame:
+    """All records `a` and `b` that share a block. Only the first block that they share gives the pair."""
+    hashes = (F.when(F.concat(*names).isNotNull(), F.xxhash64(*names)) for names in BLOCKS)
+    blocked = cleaned.select("id", F.posexplode(F.array(*hashes)).alias("kind", "block")).dropna(subset="block")
+    records = cleaned.select("id", F.struct(*cleaned.columns).alias("record"))
+    members = materialize(with_shared_key(blocked, ["block", "kind"], spread_by=["id"]).join(records, "id"))
 
-    fields = [F.coalesce(f"record.{name}", F.lit("")) for name in COMPARED_FIELDS]
-    leads = [*fields[:2], *map(F.reverse, fields[:2])]
-    # The details follow the names in turn, so that among namesakes each detail has an order in which it comes first.
-    details = [fields[2 + turn :] + fields[2 : 2 + turn] for turn in range(len(leads))]
-    spellings = (F.concat_ws("\0", lead, *fields[:2], *rest) for lead, rest in zip(leads, details))
-    listed = materialize(members.select("block", "id", "record", F.posexplode(F.array(*spellings)).alias("way", "key")))
+    n_tiles = F.ceil(F.col("n_rows") / rows_per_tile)
+    tile, keys = F.pmod(F.xxhash64("id"), n_tiles), ["block", "kind", "low_tile", "high_tile"]
+    low = members.select("block", "kind", tile, F.explode(F.sequence(tile, n_tiles - 1)), "record").toDF(*keys, "low")
+    high = members.select("block", "kind", F.explode(F.sequence(F.lit(0), tile)), tile, "record").toDF(*keys, "high")
+    # Few rows make many pairs, so the number of tasks is fixed rather than left to follow the size of the input.
+    low, high = (side.repartition(shuffle_partitions(cleaned), *keys) for side in (low, high))
 
-    order = ["key", "id"]
-    sliced = range_slices(listed, ["block", "way", *order])
-    linked = with_preceding(sliced, "before", "max", F.struct(*order, "record"), keys=["block", "way"], order=order)
-    pair = (F.least("record", "before.record").alias("a"), F.greatest("record", "before.record").alias("b"))
-    return linked.where(F.col("before").isNotNull()).select(*pair).distinct()
+    shared = (reduce(and_, (F.col(f"low.{name}") == F.col(f"high.{name}") for name in names)) for names in BLOCKS)
+    return (
+        low.join(high, keys)
+        .where((F.col("low_tile") < F.col("high_tile")) | (F.col("low.id") < F.col("high.id")))
+        .where(F.col("kind") == F.coalesce(*(F.when(is_shared, kind) for kind, is_shared in enumerate(shared))))
+        .select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b"))
+    )
 
 
 def _random_pairs(records: DataFrame, n_users: int) -> DataFrame:

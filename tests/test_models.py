@@ -1,17 +1,18 @@
 """The models recover what was planted in made-up users."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from rollcall.models.country import predict_countries, train_country_model
 from rollcall.models.forecast import forecast_registrations
-from rollcall.models.linkage import duplicate_scores
+from rollcall.models.linkage import BLOCKS, duplicate_scores
 from rollcall.models.outliers import unusual_profiles
 from rollcall.models.segments import segment_users
 from rollcall.sources.dataset import Dataset
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import frame, stored
 
 
@@ -65,6 +66,39 @@ def test_duplicates_meet_although_others_share_all_their_blocks(spark):
     assert np.mean([scores[f"b{n}", f"d{n}"] > 0.5 for n in range(60)]) >= 0.95
 
 
+def pairs_in_blocks(users: list[dict]) -> list[tuple[str, str]]:
+    keyed = sorted((user["id"], [tuple(user[name] for name in names) for names in BLOCKS]) for user in users)
+    return [
+        (id_a, id_b)
+        for (id_a, keys_a), (id_b, keys_b) in combinations(keyed, 2)
+        if any(a == b and None not in a for a, b in zip(keys_a, keys_b))
+    ]
+
+
+def test_all_users_of_a_hot_phone_are_compared_and_only_duplicates_score_high(spark):
+    rng = random.Random(2)
+    users = [stranger(rng, f"a{n}") | ({"phone": "5550000"} if n < 600 else {}) for n in range(1_800)]
+    for n in range(0, 1_800, 10):
+        # Made-up typos at both ends of a name, which set it far from the original in any sort order.
+        name = rng.choice(["first_name", "last_name"])
+        moved = {"address": stranger(rng, "")["address"]} if rng.random() < 0.3 else {}
+        email = rng.choice([users[n]["email"], None])
+        users.append(users[n] | moved | {"id": f"b{n}", name: f"z{users[n][name][1:-1]}z", "email": email})
+
+    scored = rows_of(duplicate_scores(frame(spark, "stored_users", users)).select("id_a", "id_b", "probability"))
+    assert_same_rows([row[:2] for row in scored], pairs_in_blocks(users))
+    likely = [id_a[1:] == id_b[1:] for id_a, id_b, probability in scored if probability > 0.5]
+    assert sum(likely) >= 0.95 * 180 and np.mean(likely) >= 0.95
+
+
+def test_tiles_give_each_pair_of_a_block_once(spark, without_broadcasts):
+    rng = random.Random(3)
+    names = sorted({name for block in BLOCKS for name in block})
+    users = [stored(f"u{n}", **{name: rng.choice(["1", "2", "3", None]) for name in names}) for n in range(100)]
+    scored = duplicate_scores(frame(spark, "stored_users", users), rows_per_tile=4)
+    assert_same_rows(scored.select("id_a", "id_b"), pairs_in_blocks(users))
+
+
 def test_junk_profiles_rank_first(spark):
     rng = random.Random(0)
     junk = {"first_name": "x" * 200, "phone": "call me", "gender": "asdf", "email": "a@junk.example"}
