@@ -14,7 +14,7 @@ from rollcall.llm.jaccard_join import drop_near_duplicates
 from rollcall.llm.line_dedup import remove_repeated_lines
 from rollcall.llm.mixing import mix_sources
 from rollcall.llm.quality import drop_low_quality, fit_quality_rules
-from rollcall.llm.queries import STANDARD_MIXTURE, read_table
+from rollcall.llm.queries import STANDARD_LEAK_RULE, STANDARD_MIXTURE, read_table
 from rollcall.llm.segment_index import Similarity
 from rollcall.workspace import materialize, scratch_tables
 
@@ -36,8 +36,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
-    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the benchmark, or a passage of one."""
+    return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"), STANDARD_LEAK_RULE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

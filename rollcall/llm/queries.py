@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.corpus import in_fold, lower_ascii
-from rollcall.llm.decontamination import report_leaks
+from rollcall.llm.decontamination import LeakRule, report_leaks
 from rollcall.llm.exact_dedup import exact_duplicate_groups
 from rollcall.llm.html_extraction import extract_main_text
 from rollcall.llm.jaccard_join import jaccard_components
@@ -21,6 +21,7 @@ from rollcall.llm.token_counts import count_tokens
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2_048
 STANDARD_MIXTURE = Mixture(repeating_weights([1, 2, 3]), share=1.0, max_repeats=3)
+STANDARD_LEAK_RULE = LeakRule(passage_chars=100)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,8 +76,9 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """The benchmark items that each document holds with at most one edit in ten characters."""
-    return report_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """The benchmark items that each document holds, whole or by a passage, with at most one edit in ten characters."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return report_leaks(docs, benchmark, STANDARD_LEAK_RULE)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
