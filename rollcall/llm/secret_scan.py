@@ -45,7 +45,7 @@ def find_secrets(
     docs: DataFrame,
     *,
     patterns: Sequence[SecretPattern] = KNOWN_FORMS,
-    min_length: int = 20,
+    min_length: int = 16,
     min_effect: float = 0.9,
     false_discovery_rate: float = 0.05,
 ) -> DataFrame:

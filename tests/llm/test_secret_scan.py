@@ -65,6 +65,16 @@ def test_random_tokens_are_found_and_more_surely_the_longer_they_are(spark):
     assert hits.count(40) >= 0.97 * 200
 
 
+def test_short_random_keys_are_found_and_short_names_are_not(spark):
+    lengths = range(16, 20)
+    cases = [(length, name, n) for length in lengths for name in ("base32", "upper_hex") for n in range(50)]
+    names = ["getUserSettings2", "release-2024-notes", "Internationalize", "/usr/lib/python3", "MAX_RETRY_COUNT_2"]
+    found = spans_of(spark, [f"é key {random_token(name, length, n)} end" for length, name, n in cases] + names)
+    hits = [length for (length, _, _), spans in zip(cases, found) if ("random", 6, 6 + length) in spans]
+    assert all(hits.count(length) >= 60 for length in lengths)
+    assert found[len(cases) :] == [[]] * len(names)
+
+
 def test_long_ordinary_tokens_are_left_alone(spark):
     tokens = [
         "Donaudampfschifffahrtsgesellschaft",
