@@ -41,7 +41,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with the counts and a checksum of those of a known form."""
+    """Each document's secrets as `kind:start:end`, with the counts and a checksum of those of a known form.
+
+    The span of a known form is its whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
@@ -49,7 +52,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_secrets(read_table(spark, folder, "documents")).select(
+    return find_secrets(read_table(spark, folder, "documents"), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in KNOWN_FORMS),
         F.sha2(listed(F.filter("spans", lambda span: span["kind"] != RANDOM_KIND)), 256).alias("base_sha256"),

@@ -38,7 +38,7 @@ KNOWN_FORMS = (
 
 RANDOM_KIND = "random"
 
-_MATCHES = "array<struct<start:int,end:int,value:string>>"
+_MATCHES = "array<struct<start:int,end:int,value:string,match_start:int>>"
 
 
 def find_secrets(
@@ -48,6 +48,7 @@ def find_secrets(
     min_length: int = 16,
     min_effect: float = 0.9,
     false_discovery_rate: float = 0.05,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """For each row: `doc_id` and its `spans`, as (`kind`, `start`, `end`) by start and then in the order of `patterns`.
 
@@ -56,6 +57,9 @@ def find_secrets(
     pattern gave takes the tests of `rollcall.llm.randomness`. Those that pass, at the `false_discovery_rate` among the
     runs of their document, are spans of the kind `random`.
 
+    A pattern's span covers the secret alone. With `whole_matches` it covers all that the pattern matched, so that an
+    assignment starts at its name. The same secrets are found either way.
+
     Null and empty texts have no spans, and long texts are scanned whole. Rows are scanned independently, so null ids
     and repeated rows pass through. Other columns are ignored, and an empty corpus gives an empty result.
     """
@@ -63,7 +67,8 @@ def find_secrets(
     kinds = F.lit([pattern.kind for pattern in patterns] + [RANDOM_KIND])
 
     def ranked(matches: Column, rank: int) -> Column:
-        return F.transform(matches, lambda m: F.struct(m["start"], F.lit(rank), m["end"]))
+        start = "match_start" if whole_matches and rank < len(patterns) else "start"
+        return F.transform(matches, lambda m: F.struct(m[start].alias("start"), F.lit(rank), m["end"]))
 
     def named(span: Column) -> Column:
         return F.struct(kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
@@ -85,16 +90,21 @@ def find_secrets(
 
 
 def _matches(text: Column, pattern: SecretPattern) -> Column:
-    """The `start`, `end` and `value` of each secret of one pattern.
+    """The `start`, `end` and `value` of each secret of one pattern, and the `match_start` of its whole match.
 
     Spark gives no positions for matches, so they are added up from the lengths of the matches and the gaps between.
     """
 
-    def locate(values: Column) -> Column:
-        whole = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else values
+    def place(values: Column, whole: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(values))
         ends = bind(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)), _running_totals)
-        located = F.zip_with(ends, values, lambda end, value: F.struct(end - F.length(value), end, value))
+        return F.transform(
+            ends, lambda end, i: F.struct(end - F.length(values[i]), end, values[i], end - F.length(whole[i]))
+        )
+
+    def locate(values: Column) -> Column:
+        whole = F.regexp_extract_all(text, F.lit(pattern.regex), 0) if pattern.group else values
+        located = bind(whole, lambda matched: place(values, matched))
         return F.when(F.size(values) > 0, located.cast(_MATCHES)).otherwise(F.array().cast(_MATCHES))
 
     matches = bind(F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group), locate)
@@ -115,7 +125,8 @@ def _except(matches: Column, known: Column) -> Column:
     """The `matches` that aren't `known`. It sorts them together, since `array_except` compares all pairs of structs."""
 
     def flagged(some: Column, is_new: bool) -> Column:
-        return F.transform(some, lambda match: F.struct(match.alias("match"), F.lit(is_new).alias("is_new")))
+        secrets = F.transform(some, lambda match: match.dropFields("match_start"))
+        return F.transform(secrets, lambda match: F.struct(match.alias("match"), F.lit(is_new).alias("is_new")))
 
     def new_only(both: Column) -> Column:
         return F.filter(both, lambda own, i: own["is_new"] & ~own["match"].eqNullSafe(F.get(both, i - 1)["match"]))

@@ -18,9 +18,9 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(
 FORMS = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, min_length) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -106,7 +106,7 @@ def test_null_ids_repeats_and_no_rows(spark):
 
 def test_query_runs_without_python_or_shuffle(spark, datasets):
     def summary(doc_id, text):
-        spans = known_spans(text)
+        spans = known_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in FORMS)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
@@ -114,3 +114,22 @@ def test_query_runs_without_python_or_shuffle(spark, datasets):
     result = queries.secret_spans(spark, datasets["sample"])
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
     assert_same_rows(result, [summary(*row) for row in recorded(datasets["sample"], "documents", "doc_id", "text")])
+
+
+def test_query_reports_assignments_from_their_names_on(spark, tmp_path):
+    # The keys are made up for the test.
+    key = random_token("base62", 40, 0)
+    cases = [
+        ("😀 password=0123456789abcdef", (1, 0, 1), "assign:2:27,hex:11:27", ""),
+        ('"API_Key" : "AKIAQ7Q7Q7Q7Q7Q7Q7"', (1, 1, 0), "assign:1:31,access:13:31", ""),
+        ("0123456789abcdeapikey=twelve_chars", (1, 0, 1), "hex:0:16,assign:15:34", ""),
+        ("password = elevenchars", (0, 0, 0), "", ""),
+        (f"token: {key} or {key}", (1, 0, 0), "assign:0:47", ",random:51:91"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    corpus(spark, enumerate(text for text, *_ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(known.encode()).hexdigest(), known + added, added.count("random"))
+        for doc_id, (_, counts, known, added) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
