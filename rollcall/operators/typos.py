Rule out names within their postcode before shuffling segments

Symptom: similar_name_pairs wrote 433 MB of shuffle for 0.04 GB of users.
Evidence: Every user was split into six segments before the first join, so id and name crossed the network six times (2,881,050 rows, 201 MB), and users with equal names kept all their segments through every later step.
Fix: Users are shuffled once by postcode and screened there, and only the distinct names of those left go on to the segment joins; a hot postcode is spread over tasks and passed on whole, and no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 880 -> 738 s, shuffle 3.02 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.48 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 271 -> 109 MB; at 6 GB of input CPU 3863 -> 2261 s, shuffle 38.28 -> 11.62 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 3.69 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 931 -> 727 s, shuffle 4.29 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.63 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 306 -> 134 MB.

@@ -4,10 +4,10 @@ An edit inserts, deletes or replaces one code point, so two such texts agree on
 that comes after it. The search closes in on that place: first by segments, with hashes, and then place by place.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.groups import lookup, with_shared_key
+from rollcall.operators.groups import lookup, salts_per_key, with_shared_key
 from rollcall.operators.sizing import shuffle_partitions
 from rollcall.workspace import materialize
 
@@ -23,21 +23,19 @@ def similar_text_pairs(rows: DataFrame, block: str, text: str, rows_per_tile: in
     Distinct texts are matched first and only then expanded to their rows. The rows of a very common text are dealt
     into tiles, so that many tasks share the pairs that it is part of.
     """
-    segments = _shared_segments(rows.select("id", block, text).toDF("id", "block", "text"))
-    # All rows with one text have the same segments left, so counting any of these counts the rows.
-    by_text = segments.groupBy("text", "block", "shorter", "start", "end").agg(F.count("*").alias("n_rows"))
-    repeated = by_text.where(F.col("n_rows") > 1).select("block", "text", "n_rows", "text", "n_rows")
-    matches = materialize(_one_edit_pairs(by_text).union(repeated).distinct())
+    suspects = materialize(_suspects(rows.select("id", block, text).toDF("id", "block", "text")))
+    texts = materialize(suspects.groupBy("text", "block").agg(F.count("*").alias("n_ids")))
+    repeated = texts.where(F.col("n_ids") > 1).select("block", "text", "n_ids", "text", "n_ids")
+    matches = materialize(_one_edit_pairs(_shared_segments(texts)).distinct().union(repeated))
 
     def n_tiles(side: str) -> Column:
         return F.ceil(F.col(f"n_{side}") / rows_per_tile)
 
     matched = matches.select("text_a", "block", "n_a").union(matches.select("text_b", "block", "n_b")).distinct()
-    suspects = segments.select(F.col("text").alias("text_a"), "block", "id")
+    suspects_a = suspects.withColumnRenamed("text", "text_a")
     members = materialize(
-        lookup(suspects, matched, ["text_a", "block"], spread_by=["id"], how="inner")
+        lookup(suspects_a, matched, ["text_a", "block"], spread_by=["id"], how="inner")
         .select("text_a", "block", F.pmod(F.xxhash64("id"), n_tiles("a")).alias("tile_a"), F.col("id").alias("id_a"))
-        .distinct()
     )
     a_keys, b_keys = ["text_a", "block", "tile_a"], ["text_b", "block", "tile_b"]
     return (
@@ -56,28 +54,58 @@ def similar_text_pairs(rows: DataFrame, block: str, text: str, rows_per_tile: in
     )
 
 
-def _shared_segments(rows: DataFrame) -> DataFrame:
-    """Each row's segments (`start`, `end`) outside which another row of its block may have the same text.
+def _suspects(rows: DataFrame) -> DataFrame:
+    """The distinct rows that may have a partner: those that share a segment, and all those of a hot block.
 
-    Segments divide the `shorter` text of a pair. Each text takes part both as the shorter and as the longer one.
+    Rows are shuffled by block before they are split into segments, so each is sent only once. A hot block is too large
+    for one task. It is dealt into parts, which are passed on whole.
     """
-    text, shorter, start, end, piece = map(F.col, ("text", "shorter", "start", "end", "piece"))
-    segments = rows.withColumn("shorter", F.explode(F.array(F.length(text), F.length(text) - 1))).where(shorter >= 0)
-    segments = segments.withColumns({"start": F.lit(0), "end": shorter})
+    # A block's task sorts its segments, so it is their number that makes a block hot.
+    once_per_segment = rows.select("block", F.explode(F.sequence(F.lit(1), F.lit(2 * _SPLITS[0]))))
+    salts = salts_per_key(once_per_segment, ["block"])
+    n_parts = F.lit(1) if salts is None else salts
+    parts = rows.withColumn("part", F.pmod(F.xxhash64("id"), n_parts))
+    # A block that isn't hot may fill half a shuffle partition, so twice the partitions leave room for it.
+    together = parts.repartition(2 * shuffle_partitions(rows), "block", "part")
+    return (
+        _split(_whole_segments(together), _SPLITS[0])
+        .withColumn("n_alike", F.count("*").over(Window.partitionBy("hash", "block", "part")))
+        .where((F.col("n_alike") > 1) | (n_parts > 1))
+        .select(*rows.columns)
+        .distinct()
+    )
+
+
+def _shared_segments(texts: DataFrame) -> DataFrame:
+    """Each distinct text's segments (`start`, `end`) outside which another text of its block may be the same."""
+    segments = _whole_segments(texts)
     for most_pieces in _SPLITS:
-        n_pieces = F.greatest(F.least(end - start, F.lit(most_pieces)), F.lit(1))
-        lower, upper = (start + ((end - start) * n / n_pieces).cast("int") for n in (piece, piece + 1))
-        hashed = (
-            segments.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-            .withColumns({"start": lower, "end": upper})
-            .withColumn("hash", F.xxhash64("block", shorter, start, F.left(text, start), F.right(text, shorter - end)))
-        )
-        segments = materialize(with_shared_key(hashed, ["hash"], spread_by=["id"]).select(*segments.columns))
+        shared = with_shared_key(_split(segments, most_pieces), ["hash"], spread_by=["text"])
+        segments = materialize(shared.select(*segments.columns))
     return segments
 
 
+def _whole_segments(rows: DataFrame) -> DataFrame:
+    """Segments that span all of the `shorter` text of a pair. Each text takes part as the shorter and as the longer."""
+    length, shorter = F.length("text"), F.col("shorter")
+    sides = rows.withColumn("shorter", F.explode(F.array(length, length - 1))).where(shorter >= 0)
+    return sides.withColumns({"start": F.lit(0), "end": shorter})
+
+
+def _split(segments: DataFrame, most_pieces: int) -> DataFrame:
+    """Cut each segment into even pieces, each with a `hash` of its block and of the text outside it."""
+    text, shorter, start, end, piece = map(F.col, ("text", "shorter", "start", "end", "piece"))
+    n_pieces = F.greatest(F.least(end - start, F.lit(most_pieces)), F.lit(1))
+    lower, upper = (start + ((end - start) * n / n_pieces).cast("int") for n in (piece, piece + 1))
+    return (
+        segments.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+        .withColumns({"start": lower, "end": upper})
+        .withColumn("hash", F.xxhash64("block", shorter, start, F.left(text, start), F.right(text, shorter - end)))
+    )
+
+
 def _one_edit_pairs(segments: DataFrame) -> DataFrame:
-    """The pairs of texts, each with its number of rows, that are exactly one edit apart within these segments.
+    """The pairs of texts, each with its number of ids, that are exactly one edit apart within these segments.
 
     Cutting one code point or none out of both texts at the place of the edit leaves the same rest. That is an equality
     join whose matches are all results, so no size of block wastes any work. A pair may be found more than once.
@@ -89,7 +117,7 @@ def _one_edit_pairs(segments: DataFrame) -> DataFrame:
         segments.withColumn("place", F.explode(F.sequence(F.col("start") + 1, F.col("end") + 1)))
         .withColumn("width", F.explode(F.sequence(F.length(text) - F.col("shorter"), F.lit(1))))
         .withColumn("rest", F.overlay(text, F.lit(""), place, width))
-        .select(*keys, F.substr(text, place, width).alias("cut"), "n_rows")
+        .select(*keys, F.substr(text, place, width).alias("cut"), "n_ids")
         .hint("merge")
     )
     text_a, text_b = (F.overlay("rest", f"cut_{side}", place, F.lit(0)).alias(f"text_{side}") for side in "ab")
